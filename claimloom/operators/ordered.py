@@ -35,14 +35,18 @@ def _sliced(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return stored.withColumn(_SLICE, F.shiftright(_ROW, _ROW_BITS).cast("int"))
 
 
-def with_position(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in `order`, as a first column `name`. One count per slice is collected."""
+def with_position(frame: DataFrame, order: Sequence[Column | str], name: str, out_of: str | None = None) -> DataFrame:
+    """Number all rows from 1 in `order`, as a first column `name`; `out_of` names a column for their total.
+
+    One count per slice is collected.
+    """
     rows = _sliced(frame, order)
     sizes = dict(rows.groupBy(_SLICE).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
     start_of_slice = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[F.col(_SLICE)]
     position = start_of_slice + F.col(_ROW).bitwiseAND((1 << _ROW_BITS) - 1)
-    return rows.select(position.alias(name), "*").drop(_ROW, _SLICE)
+    numbered = rows.select(position.alias(name), "*").drop(_ROW, _SLICE)
+    return numbered.withColumn(out_of, F.lit(sum(sizes.values()))) if out_of else numbered
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.operators.ordered import group_sum, running_sum, scan
@@ -13,9 +13,15 @@ from claimloom.operators.ordered import group_sum, running_sum, scan
 OCCURRENCES = "occurrences"
 
 
-def cumulative_histogram(frame: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Each group's different values with their `occurrences`, ready to be aggregated by `quantile`."""
+def cumulative_histogram(frame: DataFrame, by: Sequence[str], value: str, *, few_values: bool = False) -> DataFrame:
+    """Each group's different values with their `occurrences`, ready to be aggregated by `quantile`.
+
+    Pass `few_values` if the values come from a small range, such as days; a plain window then does.
+    """
     histogram = frame.groupBy(*by, value).agg(F.count("*").alias(OCCURRENCES))
+    if few_values:
+        group, count = Window.partitionBy(*by), F.sum(OCCURRENCES)
+        return histogram.withColumns({"_up_to": count.over(group.orderBy(value)), "_all": count.over(group)})
     return scan(histogram, by, [value], _up_to=running_sum(F.col(OCCURRENCES)), _all=group_sum(F.col(OCCURRENCES)))
 
 

@@ -120,12 +120,15 @@ def build_claims(inputs: ClaimInputs) -> DataFrame:
 
 
 def matched_invoices(inputs: ClaimInputs) -> DataFrame:
-    """Each invoice whose lines would reach claims, once, with its encounter and the `copies` of each line."""
-    listings = inputs.provider_rows.groupBy("invoiceprovider").agg(F.count("*").alias("_listings"))
-    holdings = inputs.card_rows.groupBy("member_id").agg(F.count("*").alias("_holdings"))
+    """Each invoice whose lines would reach claims, once, with its encounter and the `copies` of each line.
+
+    That number is the provider's `listings` on the board times the member's `holdings` of cards.
+    """
+    listings = inputs.provider_rows.groupBy("invoiceprovider").agg(F.count("*").alias("listings"))
+    holdings = inputs.card_rows.groupBy("member_id").agg(F.count("*").alias("holdings"))
     visits = join_summary(inputs.invoice_rows, listings, ["invoiceprovider"]).join(inputs.encounter_rows, "encounter_id")
     invoices = join_summary(visits, holdings, ["member_id"])
-    return invoices.withColumn("copies", F.col("_listings") * F.col("_holdings")).drop("_listings", "_holdings")
+    return invoices.withColumn("copies", F.col("listings") * F.col("holdings"))
 
 
 def claimed_invoices(inputs: ClaimInputs) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from claimloom.sinks.folders import hadoop_path
 
@@ -42,3 +42,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = f"{new_folder(spark)}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_measured(frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
+    """Like `materialize`, with aggregates of all rows taken in the same pass. Without rows they may be None."""
+    observation = Observation()
+    stored = materialize(frame.observe(observation, *[figure.alias(name) for name, figure in figures.items()]))
+    return stored, dict.fromkeys(figures) | observation.get

@@ -54,9 +54,9 @@ def marking_writer(frame: DataFrame) -> DataFrameWriter:
     return frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
-def replace_parquet(frame: DataFrame, folder: str) -> DataFrame:
+def replace_parquet(frame: DataFrame, folder: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the Parquet table in `folder` and return it as read back."""
-    replacing_writer(frame, folder).parquet(folder)
+    replacing_writer(frame, folder).parquet(folder, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
