@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The kinds of service that an invoice can be for.
+SERVICE_TYPES = ("OUTPATIENT", "INPATIENT", "PHARMACY", "LABORATORY", "DENTAL", "OPTICAL")
+
 
 def non_empty(text: Column) -> Column:
     """The text, or null if it is empty."""

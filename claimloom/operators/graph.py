@@ -63,7 +63,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     stored, found = materialize_measured(start, **totals)
 
     while found["score"] and found.get("moved", 1.0) > tolerance:
-        scores = before = stored.withColumn("score", F.col("score") / found["score"])
+        scores = before = stored.select("node", "jumping", (F.col("score") / found["score"]).alias("score"))
         received = (found["jump"] / found["score"] + F.sum(F.col("score") * F.col("share"))).alias("score")
         for _ in range(_STEPS_PER_JOB):
             scores = links.join(scores.hint("shuffle_hash"), "node").groupBy(F.col("target").alias("node")).agg(received)

@@ -63,7 +63,8 @@ def provider_mismatches(spark: SparkSession, source: Location) -> DataFrame:
     return mismatches(store.read("invoices"), store.read("invoice_lines"), store.read("encounters"))
 
 
-def _copies_of_originals(invoices: DataFrame) -> DataFrame:
+def copies_of_originals(invoices: DataFrame) -> DataFrame:
+    """Each `invoice_id` that repeats the encounter, provider and amount of an earlier `original_id`."""
     group = ["encounter_id", "provider", "amount"]
     candidates = invoices.select(
         F.col("id").alias("invoice_id"), "encounter_id", "provider", cents("invoiced_amount").alias("amount"), "invoice_date"
@@ -81,7 +82,7 @@ def resubmissions(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     Lines are compared exactly, as tallies of each kind of line. Every tally of a copy looks up its
     twin in the original, so an original's lines are not repeated for each of its copies.
     """
-    copies = materialize(_copies_of_originals(invoices))
+    copies = materialize(copies_of_originals(invoices))
     involved = stack([copies.select("invoice_id"), copies.select(F.col("original_id").alias("invoice_id"))])
     tally = ["name", "quantity", "price", "count"]
     tallies = materialize(lines.join(involved, "invoice_id", "left_semi").groupBy("invoice_id", *tally[:-1]).count())

@@ -17,8 +17,8 @@ from claimloom.sources.stores import Location, open_target
 OUTCOMES = ("no_invoice", "no_encounter", "no_card", "no_provider", "kept")
 
 
-def invoice_outcomes(inputs: ClaimInputs) -> DataFrame:
-    """For each `invoice_id`, the first join that its lines would fail, or 'kept'."""
+def join_outcomes(inputs: ClaimInputs) -> DataFrame:
+    """Each `invoice_id` with its amount and its `outcome`: the first join that its lines would fail, or 'kept'."""
     holders = inputs.card_rows.select("member_id", F.lit(True).alias("has_card")).distinct()
     listed = inputs.provider_rows.select("invoiceprovider", F.lit(True).alias("listed")).distinct()
     invoices = join_summary(inputs.invoice_rows, listed, ["invoiceprovider"], "left")
@@ -31,13 +31,13 @@ def invoice_outcomes(inputs: ClaimInputs) -> DataFrame:
             "kept": F.lit(True),
         }
     )
-    return linked.select(F.col("invoiceid").alias("invoice_id"), outcome.alias("outcome"))
+    return linked.select(F.col("invoiceid").alias("invoice_id"), "invoiced_amount", outcome.alias("outcome"))
 
 
 def claims_join_losses(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Count the lines and money that never reach claims, by reason, and replace `lost_lines` with those lines."""
     inputs = ClaimInputs.read(spark, source)
-    outcomes = materialize(invoice_outcomes(inputs))
+    outcomes = materialize(join_outcomes(inputs).drop("invoiced_amount"))
     outcome = {"outcome": F.coalesce("outcome", F.lit("no_invoice"))}
 
     lines = inputs.lines.join(outcomes, "invoice_id", "left").withColumns(outcome)

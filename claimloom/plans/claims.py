@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from claimloom.operators.joins import join_summary
 from claimloom.scratch import materialize
 from claimloom.sources.board import lookup_for_joins
-from claimloom.sources.stores import Location, open_store
+from claimloom.sources.stores import Location, open_store, open_target
 
 # The columns of the claims table in order, grouped by source, each with its name in that source.
 INVOICE_COLUMNS = {
@@ -158,3 +158,9 @@ def weighted_parts(inputs: ClaimInputs, columns: Sequence[str]) -> list[tuple[Da
 def read_claims(spark: SparkSession, source: Location) -> DataFrame:
     """The claims table computed straight from the sources, without storing anything."""
     return build_claims(ClaimInputs.read(spark, source))
+
+
+def stored_claims(spark: SparkSession, source: Location, target: Location | None, refresh: bool = True) -> DataFrame:
+    """The `claims` table in the target. It is first rebuilt from the source, unless `refresh` is off."""
+    store = open_target(spark, target, source)
+    return store.replace("claims", read_claims(spark, source)) if refresh else store.load("claims")

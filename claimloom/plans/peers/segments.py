@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.text import category
+from claimloom.functions.text import SERVICE_TYPES, category
 from claimloom.scratch import materialize, materialize_measured
 from claimloom.sources.stores import Location, open_store
 
-SERVICE_TYPES = ("OUTPATIENT", "INPATIENT", "PHARMACY", "LABORATORY", "DENTAL", "OPTICAL")
-
 # k-means can end with an empty segment; it is then started again from the next seed.
 _SEEDS = range(42, 62)
 
@@ -24,7 +23,8 @@ def service_mix(invoices: DataFrame) -> DataFrame:
 
 
 def _cluster(mixes: DataFrame, segments: int) -> DataFrame:
-    k_means = KMeans(k=segments, featuresCol="shares", weightCol="count", predictionCol="segment", tol=0.0, maxIter=300)
+    mixes = mixes.withColumn("features", array_to_vector(F.col("shares")))
+    k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=0.0, maxIter=300)
     for seed in _SEEDS:
         model = k_means.setSeed(seed).fit(mixes)
         if all(model.summary.clusterSizes):

@@ -42,11 +42,11 @@ def _smallest_first(*columns: str) -> list[Column]:
     return [part for name in columns for part in (F.col(name).isNull(), F.col(name))]
 
 
-def one_row_per_line(inputs: ClaimInputs) -> DataFrame:
-    """For each line its preferred claims row, with the number of rows it stands for as `copies`.
+def preferred_headers(inputs: ClaimInputs) -> DataFrame:
+    """For each invoice the preferred one of its claim headers, with the number it stands for as `copies`.
 
     An active card is preferred, then the highest card number, then the smallest remaining values.
-    A line's rows are all combinations of cards and board entries, so the best of each is chosen
+    The headers are all combinations of cards and board entries, so the best of each is chosen
     before the join and the copies are never produced.
     """
     highest_card_first = [F.col("parquetsid").isNull(), F.bitwise_not("parquetsid")]
@@ -56,8 +56,12 @@ def one_row_per_line(inputs: ClaimInputs) -> DataFrame:
     entries = first_per_key(inputs.provider_rows, ["invoiceprovider"], entry_order, F.count("*").alias("listings"))
 
     visits = join_summary(inputs.invoice_rows, entries, ["invoiceprovider"]).join(inputs.encounter_rows, "encounter_id")
-    lines = inputs.line_rows.join(join_summary(visits, cards, ["member_id"]), "invoiceid")
-    return lines.select(*CLAIM_COLUMNS, (F.col("holdings") * F.col("listings")).alias("copies"))
+    return join_summary(visits, cards, ["member_id"]).withColumn("copies", F.col("holdings") * F.col("listings"))
+
+
+def one_row_per_line(inputs: ClaimInputs) -> DataFrame:
+    """For each line its preferred claims row, with the number of rows it stands for as `copies`."""
+    return inputs.line_rows.join(preferred_headers(inputs), "invoiceid").select(*CLAIM_COLUMNS, "copies")
 
 
 def claims_one_row_per_line(spark: SparkSession, source: Location) -> DataFrame:

@@ -14,6 +14,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Streams forget no key, so their state lives on disk, and each batch saves only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # JSON that repeats a key is still valid JSON.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -28,8 +33,8 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def build_session(name: str = "claimloom") -> SparkSession:
-    """A session for running jobs; master, memory and parallelism come from spark-submit."""
-    return prepare(SparkSession.builder.appName(name).getOrCreate())
+    """A session for running jobs, without a web page; master, memory and parallelism come from spark-submit."""
+    return prepare(SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate())
 
 
 def side_by_side(spark: SparkSession, step: Callable, arguments: Iterable) -> list:

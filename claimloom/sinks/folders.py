@@ -29,6 +29,19 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return len(_matches(spark, pattern)) > 0
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    file_system, path = hadoop_path(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
+def next_version(spark: SparkSession, folder: str) -> str:
+    """A path in `folder` named by a number above all that are there, finished or not."""
+    names = [path.rpartition("/")[2] for path in find(spark, f"{folder}/[0-9]*")]
+    number = max((int(name.partition(".")[0]) for name in names), default=0) + 1
+    return f"{folder}/{number:010d}"
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as a full URI, so that two spellings of one folder compare equal."""
     file_system, path = hadoop_path(spark, location)

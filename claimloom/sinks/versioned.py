@@ -2,29 +2,30 @@
 
 Every write goes to a new numbered folder and counts only once Spark has marked it complete, so a
 stopped job leaves the previous state in place. A `full` folder holds the whole table. A `patch`
-folder holds only the keys that changed, which keeps the cost of a change proportional to its size.
-Nothing is ever removed here; `superseded` lists what a retention job may expire. One job at a time
-may write a table.
+folder holds only the keys that changed, which keeps the cost of a change proportional to its size,
+and a `merged` folder stands for all patches before it. Nothing is ever removed here; `superseded`
+lists what a retention job may expire. One job at a time may write a table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimloom.operators.frames import empty_frame, last_per_key
+from claimloom.operators.frames import empty_frame, last_per_key, stack
 from claimloom.operators.joins import join_summary
-from claimloom.sinks.folders import find, marking_writer
+from claimloom.sinks.folders import find, marking_writer, next_version, size_in_bytes
 
-# Readers merge the patches, so beyond this many they are folded into a new full version.
+# Readers have to combine the patches, so beyond this many they are merged. The whole table is
+# written again only once they amount to this share of it.
 MAX_PATCHES = 16
+MAX_PATCH_SHARE = 0.25
 
 _REMOVED = "_removed"
-_PATCH = "_patch"
+_VERSION = "_version"
 
 
 class VersionedTable:
@@ -42,15 +43,12 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been written yet."""
-        versions = self._live_versions()
-        if not versions:
-            return empty_frame(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(versions[0])
-        if len(versions) == 1:
-            return rows
-        patches = self._newest_patch_rows(versions[1:])
-        untouched = join_summary(rows, patches.select(self.key).distinct(), self.key, "left_anti", nulls_equal=True)
-        return untouched.unionByName(patches.where(~F.col(_REMOVED)).drop(_REMOVED)).select(self.schema.names)
+        return self._current(lambda rows: rows)
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys. Few keys are found by a scan, without shuffling the table."""
+        keys = keys.select(self.key).distinct()
+        return self._current(lambda rows: join_summary(rows, keys, self.key, "left_semi", nulls_equal=True))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
@@ -58,46 +56,66 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> DataFrame:
         """Replace the rows of every key in `rows`, and return them as stored. Keys only in `remove` lose theirs."""
-        versions = self._live_versions()
-        if not versions:
+        if not self.exists():
             return self.replace(rows)
-        patch = rows.select(*self.schema.names, F.lit(False).alias(_REMOVED))
+        parts = [rows.select(*self.schema.names, F.lit(False).alias(_REMOVED))]
         if remove is not None:
-            patch = patch.unionByName(remove.select(*self.key, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
-        stored = self._write(patch, "patch")
-        if len(versions) > MAX_PATCHES:
-            self.replace(self.read())
+            parts.append(remove.select(*self.key, F.lit(True).alias(_REMOVED)))
+        stored = self._write(stack(parts), "patch")
+        self._limit_patches()
         return stored.where(~F.col(_REMOVED)).drop(_REMOVED)
 
     def merge(self, rows: DataFrame, keep_greatest: Sequence[Column | str]) -> DataFrame:
         """For each key in `rows`, keep the greatest of its rows there and in the table; return those kept."""
-        if self.exists():
-            keys = rows.select(self.key).distinct()
-            rows = rows.unionByName(join_summary(self.read(), keys, self.key, "left_semi", nulls_equal=True))
-        return self.upsert(last_per_key(rows, self.key, keep_greatest))
+        return self.upsert(last_per_key(stack([rows, self.lookup(rows)]), self.key, keep_greatest))
 
     def superseded(self) -> list[str]:
-        """Folders older than the current full version, which no new reader needs."""
+        """The folders that no new reader needs: older versions, and what stopped jobs left before the newest."""
         live = self._live_versions()
-        return [folder for folder in find(self.spark, f"{self.folder}/[0-9]*") if live and folder < live[0]]
+        folders = find(self.spark, f"{self.folder}/[0-9]*")
+        return [folder for folder in folders if live and folder < live[-1] and folder not in live]
 
     def _live_versions(self) -> list[str]:
-        complete = [marker.rpartition("/")[0] for marker in find(self.spark, f"{self.folder}/[0-9]*/_SUCCESS")]
-        full = [position for position, folder in enumerate(complete) if folder.endswith(".full")]
-        return complete[full[-1] :] if full else []
+        live = []
+        for marker in find(self.spark, f"{self.folder}/[0-9]*/_SUCCESS"):
+            folder = marker.removesuffix("/_SUCCESS")
+            still_needed = {"full": [], "merged": live[:1], "patch": live}[folder.rpartition(".")[2]]
+            live = [*still_needed, folder]
+        return live
+
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        versions = self._live_versions()
+        if not versions:
+            return empty_frame(self.spark, self.schema)
+        rows = narrow(self.spark.read.schema(self.schema).parquet(versions[0]))
+        if len(versions) == 1:
+            return rows
+        changes = self._newest([narrow(self._patch(folder)) for folder in versions[1:]])
+        untouched = join_summary(rows, changes.select(self.key).distinct(), self.key, "left_anti", nulls_equal=True)
+        return stack([untouched, changes.where(~F.col(_REMOVED))]).select(self.schema.names)
 
-    def _newest_patch_rows(self, folders: list[str]) -> DataFrame:
-        schema = StructType(list(self.schema)).add(_REMOVED, "boolean")
-        patches = [self.spark.read.schema(schema).parquet(folder) for folder in folders]
+    def _patch(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(StructType(list(self.schema)).add(_REMOVED, "boolean")).parquet(folder)
+
+    def _newest(self, patches: list[DataFrame]) -> DataFrame:
+        """Each key's rows in the last of the patches that has any."""
         if len(patches) == 1:
             return patches[0]
-        rows = reduce(DataFrame.union, (patch.withColumn(_PATCH, F.lit(n)) for n, patch in enumerate(patches)))
-        newest = rows.groupBy(self.key).agg(F.max(_PATCH).alias(_PATCH))
-        return join_summary(rows, newest, [*self.key, _PATCH], "left_semi", nulls_equal=True).drop(_PATCH)
+        rows = stack(patch.withColumn(_VERSION, F.lit(number)) for number, patch in enumerate(patches))
+        newest = rows.groupBy(self.key).agg(F.max(_VERSION).alias(_VERSION))
+        return join_summary(rows, newest, [*self.key, _VERSION], "left_semi", nulls_equal=True).drop(_VERSION)
+
+    def _limit_patches(self) -> None:
+        full, *patches = self._live_versions()
+        if len(patches) <= MAX_PATCHES:
+            return
+        patch_bytes = sum(size_in_bytes(self.spark, folder) for folder in patches)
+        if patch_bytes > MAX_PATCH_SHARE * size_in_bytes(self.spark, full):
+            self.replace(self.read())
+        else:
+            self._write(self._newest([self._patch(folder) for folder in patches]), "merged")
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        names = [folder.rpartition("/")[2] for folder in find(self.spark, f"{self.folder}/[0-9]*")]
-        number = max((int(name.partition(".")[0]) for name in names), default=0) + 1
-        folder = f"{self.folder}/{number:010d}.{kind}"
+        folder = f"{next_version(self.spark, self.folder)}.{kind}"
         marking_writer(rows).parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)

@@ -67,13 +67,13 @@ class FolderStore(Store):
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         return replace_parquet(rows, self.path(f"{name}.parquet"))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A source table as a stream of the files that are there now or arrive later."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
+        """A source table as a stream of its present and future files, checked like `read` against the first."""
+        # By default Spark passes over a new file whose time stamp is a week behind the others.
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         # Written as a glob, the path may be a single file as well as a folder.
-        return reader.parquet(self.path(f"{{{name}}}.parquet"))
+        files = reader.schema(self.load(name).schema).parquet(self.path(f"{{{name}}}.parquet"))
+        return conform(files, SCHEMAS[name], name)
 
 
 class CatalogStore(Store):
@@ -94,10 +94,6 @@ class CatalogStore(Store):
         rows.write.mode("overwrite").saveAsTable(f"{self.database}.{name}")
         return self.load(name)
 
-    def drop(self, name: str) -> None:
-        """Take the table out of the catalog, if it is there."""
-        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", args={"table": f"{self.database}.{name}"})
-
 
 class JdbcStore(Store):
     """Tables of a relational database, read in parallel by ranges of `id` and written in batches.
