@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,9 +29,11 @@ def text_fields(text: Column) -> Column:
     return F.coalesce(parse_whole(text, "map<string,string>"), F.create_map().cast("map<string,string>"))
 
 
-def typed_fields(text: Column) -> Column:
-    """An object's top-level keys, mapped to variants; null if the text is no JSON object."""
-    return parse_whole(text, "map<string,variant>")
+def typed_fields(text: Column, only: Sequence[str] | None = None) -> Column:
+    """An object's top-level keys, or `only` some, with their values as variants; null if the text is no object."""
+    if only is None:
+        return parse_whole(text, "map<string,variant>")
+    return parse_whole(text, f"struct<{', '.join(f'{key}: variant' for key in only)}>")
 
 
 def json_type(value: Column) -> Column:
@@ -42,9 +46,9 @@ def json_type(value: Column) -> Column:
     )
 
 
-def string_value(value: Column) -> Column:
-    """A variant's text if it is a JSON string; otherwise null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def text_of(value: Column, *types: str) -> Column:
+    """A variant as text if it has one of the SQL `types`; otherwise null."""
+    return F.when(F.schema_of_variant(value).isin(*types), value.cast("string"))
 
 
 def integer_member(value: Column, key: str) -> Column:

@@ -28,8 +28,8 @@ def _frequent_items(contents: DataFrame, min_together: int) -> DataFrame:
     by_size = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
     largest = contents.withColumn("by_size", by_size).where(F.col("by_size") < min_together)
     rests = largest.groupBy("item").agg(F.collect_list("basket").alias("rests_in"))
-    items = support.join(rests, "item", "left")
-    return items.withColumns({"rests_in": F.coalesce("rests_in", F.array()), "item_no": F.monotonically_increasing_id()})
+    items = support.join(rests, "item", "left").withColumn("rests_in", F.coalesce("rests_in", F.array()))
+    return items.withColumn("item_no", F.monotonically_increasing_id())
 
 
 def meetings(contents: DataFrame, items: DataFrame, lane_size: int) -> DataFrame:

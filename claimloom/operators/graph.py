@@ -66,7 +66,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         scores = before = stored.select("node", "jumping", (F.col("score") / found["score"]).alias("score"))
         received = (found["jump"] / found["score"] + F.sum(F.col("score") * F.col("share"))).alias("score")
         for _ in range(_STEPS_PER_JOB):
-            scores = links.join(scores.hint("shuffle_hash"), "node").groupBy(F.col("target").alias("node")).agg(received)
+            passed_on = links.join(scores.hint("shuffle_hash"), "node")
+            scores = passed_on.groupBy(F.col("target").alias("node")).agg(received)
         compared = scores.join(before.withColumnRenamed("score", "before"), "node")
         stored, found = materialize_measured(compared, moved=F.sum(F.abs(F.col("score") - F.col("before"))), **totals)
     return stored.select("node", (F.col("score") / found["score"]).alias("score"))

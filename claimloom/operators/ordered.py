@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from claimloom.scratch import materialize
+from claimloom.scratch import materialize_measured
 
 # monotonically_increasing_id() holds the partition in its upper bits and the row in these lower ones.
 _ROW_BITS = 33
@@ -29,10 +29,14 @@ def index_in_partition() -> Column:
     return F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
 
 
-def _sliced(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _sliced(frame: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int, int]:
+    """The stored rows with their slice, the number of rows and the number of the last slice."""
     ranged = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-    stored = materialize(ranged.withColumn(_ROW, F.monotonically_increasing_id()))
-    return stored.withColumn(_SLICE, F.shiftright(_ROW, _ROW_BITS).cast("int"))
+    slice_no = F.shiftright(_ROW, _ROW_BITS).cast("int")
+    stored, found = materialize_measured(
+        ranged.withColumn(_ROW, F.monotonically_increasing_id()), rows=F.count("*"), last=F.max(slice_no)
+    )
+    return stored.withColumn(_SLICE, slice_no), found["rows"] or 0, found["last"] or 0
 
 
 def with_position(frame: DataFrame, order: Sequence[Column | str], name: str, out_of: str | None = None) -> DataFrame:
@@ -40,13 +44,13 @@ def with_position(frame: DataFrame, order: Sequence[Column | str], name: str, ou
 
     One count per slice is collected.
     """
-    rows = _sliced(frame, order)
-    sizes = dict(rows.groupBy(_SLICE).count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    rows, count, last_slice = _sliced(frame, order)
+    sizes = dict(rows.groupBy(_SLICE).count().collect()) if last_slice else {}
+    starts = accumulate((sizes.get(number, 0) for number in range(last_slice)), initial=1)
     start_of_slice = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[F.col(_SLICE)]
     position = start_of_slice + F.col(_ROW).bitwiseAND((1 << _ROW_BITS) - 1)
     numbered = rows.select(position.alias(name), "*").drop(_ROW, _SLICE)
-    return numbered.withColumn(out_of, F.lit(sum(sizes.values()))) if out_of else numbered
+    return numbered.withColumn(out_of, F.lit(count)) if out_of else numbered
 
 
 @dataclass(frozen=True)
@@ -102,12 +106,14 @@ def following(column: str) -> Step:
 
 def scan(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], **steps: Step) -> DataFrame:
     """Add one column per step, computed over the groups `by` in an `order` that has no ties."""
-    rows = _sliced(frame, [*by, *order])
+    rows, _, last_slice = _sliced(frame, [*by, *order])
 
     in_part = Window.partitionBy(_SLICE, *by).orderBy(_ROW)
     own = rows.withColumns(
         {_PART: F.first(_ROW).over(in_part)} | {name: step.within_part(in_part) for name, step in steps.items()}
     )
+    if not last_slice:
+        return own.select(*frame.columns, *[step.combine(F.col(n), F.lit(None)).alias(n) for n, step in steps.items()])
 
     parts = rows.groupBy(_SLICE, *by).agg(
         F.min(_ROW).alias(_PART), *[step.part_summary.alias(name) for name, step in steps.items()]

@@ -10,6 +10,7 @@ from claimloom.functions.money import LINE_VALUE, cents, line_value
 from claimloom.operators.frames import first_per_key, stack
 from claimloom.operators.joins import join_summary
 from claimloom.operators.rules import first_that_applies
+from claimloom.plans.invoices import line_totals, with_visit
 from claimloom.scratch import materialize
 from claimloom.sources.stores import Location, open_store
 
@@ -19,9 +20,8 @@ TOLERANCE = "0.01"
 
 def reconcile(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     """The invoices that have no lines, no amount, or an amount over or under the sum of their lines."""
-    billed = lines.groupBy("invoice_id").agg(F.count("*").alias("lines"), F.sum(line_value()).alias("line_total"))
     stated = invoices.select(F.col("id").alias("invoice_id"), "provider", cents("invoiced_amount").alias("amount"))
-    compared = stated.join(billed, "invoice_id", "left").fillna(0, ["lines", "line_total"])
+    compared = stated.join(line_totals(lines), "invoice_id", "left").fillna(0, ["lines", "line_total"])
     difference = (F.col("amount") - F.col("line_total")).cast(LINE_VALUE)
     tolerance = F.lit(TOLERANCE).cast(LINE_VALUE)
     problem = first_that_applies(
@@ -32,43 +32,41 @@ def reconcile(invoices: DataFrame, lines: DataFrame) -> DataFrame:
             "under": difference < -tolerance,
         }
     )
-    return compared.select(
-        "invoice_id", "provider", problem.alias("problem"), "lines", "amount", "line_total", difference.alias("difference")
-    ).dropna(subset="problem")
+    figures = ["lines", "amount", "line_total", difference.alias("difference")]
+    return compared.select("invoice_id", "provider", problem.alias("problem"), *figures).dropna(subset="problem")
 
 
 def invoice_line_reconciliation(spark: SparkSession, source: Location) -> DataFrame:
     """Find invoices whose stated amount does not agree with the sum of their lines."""
-    store = open_store(spark, source)
-    return reconcile(store.read("invoices"), store.read("invoice_lines"))
+    return reconcile(*open_store(spark, source).read_all("invoices", "invoice_lines"))
 
 
 def mismatches(invoices: DataFrame, lines: DataFrame, encounters: DataFrame) -> DataFrame:
     """Lines, invoices and money per combination of invoice, line and encounter provider that disagree."""
     providers = ["invoice_provider", "line_provider", "encounter_provider"]
-    visits = encounters.select(F.col("id").alias("encounter_id"), F.col("provider").alias("encounter_provider"))
-    headers = invoices.join(visits, "encounter_id", "left").select(
+    headers = with_visit(invoices, encounters, "left").select(
         F.col("id").alias("invoice_id"), F.col("provider").alias("invoice_provider"), "encounter_provider"
     )
     billed = lines.withColumnRenamed("provider", "line_provider").join(headers, "invoice_id")
     # greatest and least pass over nulls, so they differ only if two known providers do.
-    return billed.where(F.greatest(*providers) != F.least(*providers)).groupBy(providers).agg(
-        F.count("*").alias("lines"), F.count_distinct("invoice_id").alias("invoices"), F.sum(line_value()).alias("line_value")
+    mismatching = billed.where(F.greatest(*providers) != F.least(*providers))
+    return mismatching.groupBy(providers).agg(
+        F.count("*").alias("lines"),
+        F.count_distinct("invoice_id").alias("invoices"),
+        F.sum(line_value()).alias("line_value"),
     )
 
 
 def provider_mismatches(spark: SparkSession, source: Location) -> DataFrame:
     """Find billing in which the invoice, its lines and its encounter name different providers."""
-    store = open_store(spark, source)
-    return mismatches(store.read("invoices"), store.read("invoice_lines"), store.read("encounters"))
+    return mismatches(*open_store(spark, source).read_all("invoices", "invoice_lines", "encounters"))
 
 
 def copies_of_originals(invoices: DataFrame) -> DataFrame:
     """Each `invoice_id` that repeats the encounter, provider and amount of an earlier `original_id`."""
     group = ["encounter_id", "provider", "amount"]
-    candidates = invoices.select(
-        F.col("id").alias("invoice_id"), "encounter_id", "provider", cents("invoiced_amount").alias("amount"), "invoice_date"
-    ).dropna(subset=group)
+    rounded = invoices.withColumn("amount", cents("invoiced_amount"))
+    candidates = rounded.select(F.col("id").alias("invoice_id"), *group, "invoice_date").dropna(subset=group)
     earliest = [F.col("invoice_date").isNull(), "invoice_date", "invoice_id"]
     originals = first_per_key(candidates, group, earliest, F.count("*").alias("sent")).where(F.col("sent") > 1)
     originals = originals.withColumnsRenamed({"invoice_id": "original_id", "invoice_date": "original_date"})
@@ -88,8 +86,8 @@ def resubmissions(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     tallies = materialize(lines.join(involved, "invoice_id", "left_semi").groupBy("invoice_id", *tally[:-1]).count())
     of_originals = tallies.withColumnRenamed("invoice_id", "original_id")
 
-    twins = of_originals.withColumn("twin", F.lit(True))
-    looked_up = join_summary(tallies.join(copies, "invoice_id"), twins, ["original_id", *tally], "left", nulls_equal=True)
+    of_copies, twins = tallies.join(copies, "invoice_id"), of_originals.withColumn("twin", F.lit(True))
+    looked_up = join_summary(of_copies, twins, ["original_id", *tally], "left", nulls_equal=True)
     own = looked_up.groupBy("invoice_id").agg(F.count("*").alias("kinds"), F.count("twin").alias("shared_kinds"))
     original = of_originals.groupBy("original_id").agg(F.count("*").alias("original_kinds"))
 
@@ -100,5 +98,4 @@ def resubmissions(invoices: DataFrame, lines: DataFrame) -> DataFrame:
 
 def resubmitted_invoices(spark: SparkSession, source: Location) -> DataFrame:
     """Find invoices sent in again under a new id, before they are paid twice."""
-    store = open_store(spark, source)
-    return resubmissions(store.read("invoices"), store.read("invoice_lines"))
+    return resubmissions(*open_store(spark, source).read_all("invoices", "invoice_lines"))

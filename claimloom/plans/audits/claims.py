@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.money import LINE_VALUE, line_value, total
+from claimloom.functions.money import LINE_VALUE, total
 from claimloom.operators.frames import literal_rows, stack
 from claimloom.operators.joins import join_summary
 from claimloom.operators.profile import column_profile
 from claimloom.operators.rules import first_that_applies
-from claimloom.plans.claims import CLAIM_COLUMNS, ClaimInputs, build_claims, matched_invoices, weighted_parts
+from claimloom.plans.claims import CLAIM_COLUMNS, ClaimInputs, build_claims, claimed_invoices, weighted_parts
+from claimloom.plans.invoices import line_totals
 from claimloom.scratch import materialize
 from claimloom.sources.stores import Location, open_target
 
@@ -44,18 +45,21 @@ def claims_join_losses(spark: SparkSession, source: Location, target: Location |
     lost = lines.where(F.col("outcome") != "kept").select(*inputs.lines.columns, "outcome")
     open_target(spark, target, source).replace("lost_lines", lost)
 
-    billed = inputs.lines.groupBy("invoice_id").agg(F.count("*").alias("lines"), F.sum(line_value()).alias("line_value"))
+    billed = line_totals(inputs.lines).join(outcomes, "invoice_id", "left").withColumns(outcome)
     every_outcome = literal_rows(spark, "outcome string", [(name,) for name in OUTCOMES])
-    return stack([billed.join(outcomes, "invoice_id", "left").withColumns(outcome), every_outcome]).groupBy("outcome").agg(
-        total("lines").alias("lines"), F.count("invoice_id").alias("invoices"), total("line_value").alias("line_value")
+    by_outcome = stack([billed, every_outcome]).groupBy("outcome")
+    return by_outcome.agg(
+        total("lines").alias("lines"), F.count("invoice_id").alias("invoices"), total("line_total").alias("line_value")
     )
 
 
 def fanout(inputs: ClaimInputs) -> DataFrame:
     """Lines by their number of copies in claims, with their true value and the excess that the copies add."""
-    billed = inputs.line_rows.groupBy("invoiceid").agg(F.count("*").alias("lines"), F.sum(line_value()).alias("value"))
-    groups = matched_invoices(inputs).join(billed, "invoiceid").groupBy("copies").agg(
-        F.sum("lines").alias("lines"), F.count_distinct("member_id").alias("members"), F.sum("value").alias("true_value")
+    by_copies = claimed_invoices(inputs).groupBy("copies")
+    groups = by_copies.agg(
+        F.sum("lines").alias("lines"),
+        F.count_distinct("member_id").alias("members"),
+        F.sum("line_total").alias("true_value"),
     )
     return groups.select(
         "copies",
@@ -80,7 +84,8 @@ def claims_profile(inputs: ClaimInputs) -> DataFrame:
         "column_name string, position int, data_type string",
         [(name, position, data_type) for position, (name, data_type) in enumerate(types, start=1)],
     )
-    figures = stack(column_profile(part, names, F.col("weight")) for part, names in weighted_parts(inputs, CLAIM_COLUMNS))
+    parts = weighted_parts(inputs, CLAIM_COLUMNS)
+    figures = stack(column_profile(part, names, F.col("weight")) for part, names in parts)
     return columns.join(figures, "column_name", "left").fillna(0)
 
 

@@ -10,7 +10,7 @@ from claimloom.operators.frames import stack
 from claimloom.operators.joins import join_summary
 from claimloom.operators.rules import names_that_apply
 from claimloom.plans.claims import ClaimInputs
-from claimloom.sources.documents import document_members
+from claimloom.sources.documents import document_members, read_documents
 from claimloom.sources.schemas import SCHEMAS
 from claimloom.sources.stores import Location, open_store, open_target
 
@@ -42,11 +42,12 @@ def _with_links(inputs: ClaimInputs) -> dict[str, DataFrame]:
         return table.select(F.col(column).alias(key), F.lit(True).alias(flag), *more)
 
     visits = keys(inputs.encounters, "id", "encounter_id", "has_encounter", "started_on")
+    known = keys(inputs.invoices, "id", "invoice_id", "has_invoice")
     billed = keys(inputs.lines, "invoice_id", "id", "has_lines").distinct()
     holders = keys(inputs.cards, "beneficiary_id", "member_id", "has_card").distinct()
     return {
         "invoices": inputs.invoices.join(billed, "id", "left").join(visits, "encounter_id", "left"),
-        "invoice_lines": inputs.lines.join(keys(inputs.invoices, "id", "invoice_id", "has_invoice"), "invoice_id", "left"),
+        "invoice_lines": inputs.lines.join(known, "invoice_id", "left"),
         "encounters": join_summary(inputs.encounters, holders, ["member_id"], "left"),
         "cards": inputs.cards.groupBy(inputs.cards.columns).agg(F.count("*").alias("copies")),
     }
@@ -72,7 +73,12 @@ def source_validation(spark: SparkSession, source: Location, target: Location |
     """Check the sources' columns, links and values; replace `quarantine` with the failing rows and count them."""
     inputs = ClaimInputs.read(spark, source, board=False)
     quarantine = open_target(spark, target, source).replace("quarantine", failing_rows(inputs))
-    tables = dict(invoices=inputs.invoices, invoice_lines=inputs.lines, encounters=inputs.encounters, cards=inputs.cards)
+    tables = {
+        "invoices": inputs.invoices,
+        "invoice_lines": inputs.lines,
+        "encounters": inputs.encounters,
+        "cards": inputs.cards,
+    }
     checked = stack(
         tables[table].agg(F.count("*").alias("checked_rows")).withColumn("rule", F.explode(F.lit(list(rules))))
         for table, rules in _rules().items()
@@ -100,5 +106,4 @@ def source_coverage(encounters: DataFrame, cards: DataFrame, documents: DataFram
 
 def member_source_coverage(spark: SparkSession, source: Location) -> DataFrame:
     """Reconcile the members known to encounters, to the card file and to the beneficiary collection."""
-    store = open_store(spark, source)
-    return source_coverage(store.read("encounters"), store.read("cards"), store.read("beneficiaries"))
+    return source_coverage(*open_store(spark, source).read_all("encounters", "cards"), read_documents(spark, source))

@@ -1,5 +1,6 @@
 WITH ending AS (
-    SELECT min(last_doc_id) AS last_key FROM ${beneficiaries_page_audit} WHERE fetched = 50000 AND written_so_far >= 40000
+    SELECT min(last_doc_id) AS last_key FROM ${beneficiaries_page_audit}
+    WHERE fetched = 50000 AND written_so_far >= 40000
 )
 SELECT row_number() OVER (ORDER BY doc_id) AS record_no, *
 FROM ${extract_records}

@@ -13,6 +13,7 @@ WITH parts AS (
           FROM parts)
 )
 SELECT doc_id, field,
-       CASE WHEN utc IS NOT NULL THEN 'instant' WHEN text_value IS NOT NULL THEN 'text' ELSE 'unconvertible' END AS kind,
+       CASE WHEN utc IS NOT NULL THEN 'instant' WHEN text_value IS NOT NULL THEN 'text'
+            ELSE 'unconvertible' END AS kind,
        local_time, CAST(date_diff('minute', utc, local_time) AS INTEGER) AS offset_minutes, text_value
 FROM instants

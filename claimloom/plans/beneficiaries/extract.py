@@ -19,9 +19,9 @@ from claimloom.operators.frames import literal_rows, require_columns, stack
 from claimloom.plans.beneficiaries.paging import PAGE_SIZE, after, check_page_size, pages_up_to_limit
 from claimloom.sinks.csv import read_extract, read_numbered_extract, write_extract
 from claimloom.sinks.versioned import VersionedTable
-from claimloom.sources.documents import kept_documents, with_typed_fields
+from claimloom.sources.documents import kept_documents, read_documents, with_typed_fields
 from claimloom.sources.schemas import ID, TEXT, schema_of
-from claimloom.sources.stores import Location, open_store, open_target_folder
+from claimloom.sources.stores import Location, open_target_folder
 
 log = logging.getLogger(__name__)
 
@@ -90,7 +90,8 @@ def extract_collection(
     rows = kept_documents(pages_up_to_limit(documents, limit, page_size))
     if any(DATE_MARK in field for field in layout.fields):
         rows = with_typed_fields(rows)
-    records = write_extract(rows, "doc_id", {field: layout.text_of(field) for field in layout.fields}, folder, layout.header)
+    texts = {field: layout.text_of(field) for field in layout.fields}
+    records = write_extract(rows, "doc_id", texts, folder, layout.header)
     log.info("Wrote %d records to %s.", records, folder)
     return records
 
@@ -109,12 +110,17 @@ def beneficiaries_csv_extract(
     """Replace the folder `beneficiaries_csv` with chosen fields in key order; return the records as read back."""
     layout = ExtractLayout(fields, header, zone)
     folder = open_target_folder(spark, target, source).path("beneficiaries_csv")
-    extract_collection(open_store(spark, source).read("beneficiaries"), folder, layout, limit=limit, page_size=page_size)
+    extract_collection(read_documents(spark, source), folder, layout, limit=limit, page_size=page_size)
     return read_numbered_extract(spark, folder, fields, header)
 
 
 def beneficiaries_csv_extract_capped(
-    spark: SparkSession, source: Location, target: Location | None = None, *, limit: int = 40_000, page_size: int = PAGE_SIZE
+    spark: SparkSession,
+    source: Location,
+    target: Location | None = None,
+    *,
+    limit: int = 40_000,
+    page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """Extract keys and standard fields up to the end of the page in which `limit` records are reached."""
     return beneficiaries_csv_extract(spark, source, target, fields=KEYED_FIELDS, limit=limit, page_size=page_size)
@@ -174,7 +180,7 @@ def beneficiaries_extract_resume(
 
     With `pause_before`, a first run stops below that key and a second continues from the saved cursor.
     """
-    documents = open_store(spark, source).read("beneficiaries")
+    documents = read_documents(spark, source)
     folder = open_target_folder(spark, target, source).path("beneficiaries_runs")
     if pause_before is not None:
         ResumableExtract(spark, folder).run(documents, stop_before=pause_before)

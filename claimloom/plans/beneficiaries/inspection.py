@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.documents import DATE_MARK, instant, local_time, member_of, offset_minutes
-from claimloom.functions.json_text import json_type, string_value
-from claimloom.functions.text import non_empty
+from claimloom.functions.documents import DATE_MARK, instant, local_time, offset_minutes
+from claimloom.functions.json_text import json_type, text_of
+from claimloom.functions.text import whole_number
 from claimloom.operators.joins import join_summary
 from claimloom.plans.beneficiaries.extract import LOCAL_ZONE, check_zone
 from claimloom.scratch import materialize
-from claimloom.sources.documents import field_values, with_fields, with_typed_fields
-from claimloom.sources.stores import Location, open_store
+from claimloom.sources.documents import field_values, read_documents, with_typed_fields
+from claimloom.sources.stores import Location
 
 
 def field_census(documents: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def field_census(documents: DataFrame) -> DataFrame:
 
 def beneficiaries_field_census(spark: SparkSession, source: Location) -> DataFrame:
     """Discover the collection's schema: which fields occur, with which types, and how often they are missing."""
-    return field_census(open_store(spark, source).read("beneficiaries"))
+    return field_census(read_documents(spark, source))
 
 
 def local_dates(documents: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -35,7 +35,7 @@ def local_dates(documents: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     check_zone(zone)
     value, utc = F.col("value"), F.col("utc")
     dates = field_values(documents).where(F.col("field").contains(DATE_MARK) & ~F.is_variant_null(value))
-    read = dates.select("doc_id", "field", instant(value).alias("utc"), string_value(value).alias("text_value"))
+    read = dates.select("doc_id", "field", instant(value).alias("utc"), text_of(value, "STRING").alias("text_value"))
     kind = F.when(utc.isNotNull(), "instant").when(F.col("text_value").isNotNull(), "text").otherwise("unconvertible")
     return read.select(
         "doc_id",
@@ -49,7 +49,7 @@ def local_dates(documents: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 def beneficiaries_local_dates(spark: SparkSession, source: Location, *, zone: str = LOCAL_ZONE) -> DataFrame:
     """Convert the instants in all date fields to local time, and show the values that cannot be converted."""
-    return local_dates(open_store(spark, source).read("beneficiaries"), zone)
+    return local_dates(read_documents(spark, source), zone)
 
 
 def _comparable_name(name: Column) -> Column:
@@ -60,13 +60,13 @@ def enrolled_twice(documents: DataFrame) -> DataFrame:
     """The documents that share name and birth date with another, with the size of their group."""
     typed = F.col("typed_fields")
     person = ["name", "birth_date"]
-    parsed = with_typed_fields(with_fields(documents)).select(
+    parsed = with_typed_fields(documents, only=["id", *person]).select(
         "doc_id",
-        member_of(F.col("fields")).alias("member_id"),
-        non_empty(_comparable_name(string_value(typed["name"]))).alias("name"),
-        non_empty(string_value(typed["birth_date"])).alias("birth_date"),
+        whole_number(text_of(typed["id"], "STRING", "BIGINT"), signed=False).alias("member_id"),
+        _comparable_name(text_of(typed["name"], "STRING")).alias("name"),
+        text_of(typed["birth_date"], "STRING").alias("birth_date"),
     )
-    people = materialize(parsed).dropna(subset=person)
+    people = materialize(parsed).where((F.col("name") != "") & (F.col("birth_date") != ""))
     groups = people.groupBy(person).agg(
         F.min("doc_id").alias("first_doc_id"),
         F.count("*").alias("documents"),
@@ -77,4 +77,4 @@ def enrolled_twice(documents: DataFrame) -> DataFrame:
 
 def beneficiaries_enrolled_twice(spark: SparkSession, source: Location) -> DataFrame:
     """Find documents that describe the same person, and show whether they carry different member ids."""
-    return enrolled_twice(open_store(spark, source).read("beneficiaries"))
+    return enrolled_twice(read_documents(spark, source))

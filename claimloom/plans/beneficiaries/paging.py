@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.documents import skip_reason
 from claimloom.operators.ordered import running_sum, scan, with_position
-from claimloom.sources.documents import with_fields
-from claimloom.sources.stores import Location, open_store
+from claimloom.scratch import materialize
+from claimloom.sources.documents import read_documents, with_fields
+from claimloom.sources.stores import Location
 
 PAGE_SIZE = 50_000
 
-# The number of sampled keys expected to fall in one page, when estimating where that page ends.
-_PROBES_PER_PAGE = 100
+# The number of sampled keys expected to fall in a run of documents, when estimating where that run ends.
+_PROBES = 100
 
 
 def check_page_size(page_size: int) -> None:
@@ -27,22 +28,24 @@ def after(documents: DataFrame, cursor: str | None) -> DataFrame:
     return documents if cursor is None else documents.where(F.col("doc_id") > cursor)
 
 
-def _narrow_to_first_page(documents: DataFrame, page_size: int) -> DataFrame:
-    """A key range that holds the whole first page, and usually about two pages.
+def _leading(documents: DataFrame, count: int) -> DataFrame | None:
+    """A key range that holds the first `count` documents, and usually twice as many; None if none was found.
 
-    A plain sort with a limit would send a page of documents from every partition to one task. The
+    A plain sort with a limit would send that many documents from every partition to one task. The
     range's end is guessed from a sample of keys and used only if a count confirms it.
     """
-    probes = documents.select("doc_id").sample(min(1.0, _PROBES_PER_PAGE / page_size), seed=1)
-    end = probes.orderBy("doc_id").limit(2 * _PROBES_PER_PAGE).agg(F.max("doc_id")).first()[0]
-    narrowed = documents.where(F.col("doc_id") <= F.lit(end))
-    return narrowed if narrowed.count() >= page_size else documents
+    probes = documents.select("doc_id").sample(min(1.0, _PROBES / count), seed=1).orderBy("doc_id").take(2 * _PROBES)
+    if len(probes) < 2 * _PROBES:
+        return None
+    narrowed = documents.where(F.col("doc_id") <= probes[-1].doc_id)
+    return narrowed if narrowed.count() >= count else None
 
 
 def page_after(documents: DataFrame, cursor: str | None, page_size: int = PAGE_SIZE) -> DataFrame:
     """The `page_size` documents that follow the cursor, with their `position` from 1."""
     check_page_size(page_size)
-    numbered = with_position(_narrow_to_first_page(after(documents, cursor), page_size), ["doc_id"], "position")
+    remaining = after(documents, cursor)
+    numbered = with_position(_leading(remaining, page_size) or remaining, ["doc_id"], "position")
     return numbered.where(F.col("position") <= page_size).withColumn("position", F.col("position").cast("int"))
 
 
@@ -50,13 +53,13 @@ def beneficiaries_page_after_cursor(
     spark: SparkSession, source: Location, *, cursor: str | None = "M", page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """Serve the page after a cursor, or the first page if it is None. A page's last key is the next cursor."""
-    return page_after(open_store(spark, source).read("beneficiaries"), cursor, page_size)
+    return page_after(read_documents(spark, source), cursor, page_size)
 
 
 def page_ledger(documents: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """One row per page: its key range, and how many documents an extract fetches, writes and skips."""
     check_page_size(page_size)
-    keys = with_fields(documents).select("doc_id", skip_reason(F.col("fields")).alias("skipped"))
+    keys = materialize(with_fields(documents).select("doc_id", skip_reason(F.col("fields")).alias("skipped")))
     page_no = F.expr(f"(position - 1) div {page_size}").alias("page_no")
     pages = with_position(keys, ["doc_id"], "position").groupBy(page_no).agg(
         F.min("doc_id").alias("first_doc_id"),
@@ -71,16 +74,20 @@ def page_ledger(documents: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 def beneficiaries_page_audit(spark: SparkSession, source: Location, *, page_size: int = PAGE_SIZE) -> DataFrame:
     """Account for an extract page by page: key range, documents fetched and written, and the running total."""
-    return page_ledger(open_store(spark, source).read("beneficiaries"), page_size)
+    return page_ledger(read_documents(spark, source), page_size)
 
 
 def pages_up_to_limit(documents: DataFrame, limit: int, page_size: int = PAGE_SIZE) -> DataFrame:
     """All pages up to the first at whose end `limit` documents have been kept; all for a negative limit.
 
-    The limit is checked only between pages, so the result may hold more than it.
+    The limit is checked only after full pages, so the result may hold more than it. The leading keys are
+    tried first; all documents are parsed and ranked only if too many of those are skipped.
     """
     if limit < 0:
         return documents
-    reached = page_ledger(documents, page_size).where(F.col("written_so_far") >= limit)
-    last_key = reached.agg(F.min("last_doc_id")).first()[0]
-    return documents if last_key is None else documents.where(F.col("doc_id") <= last_key)
+    is_enough = (F.col("fetched") == page_size) & (F.col("written_so_far") >= limit)
+    for candidates in filter(None, [_leading(documents, limit + page_size), documents]):
+        last_key = page_ledger(candidates, page_size).where(is_enough).agg(F.min("last_doc_id")).first()[0]
+        if last_key is not None:
+            return documents.where(F.col("doc_id") <= last_key)
+    return documents

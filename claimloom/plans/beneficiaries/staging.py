@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.documents import STANDARD_FIELDS
-from claimloom.sources.documents import with_fields
-from claimloom.sources.stores import Location, open_store, open_target
+from claimloom.sources.documents import read_documents, with_fields
+from claimloom.sources.stores import Location, open_target
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,8 @@ def collection_table(documents: DataFrame, max_columns: int = MAX_FIELD_COLUMNS)
     fields = F.col("fields")
     columns = [fields[field].alias(name, metadata={"field": field}) for field, name in names.items()]
     if len(found) > max_columns:
-        columns.append(F.map_filter(fields, lambda key, value: value.isNotNull() & ~key.isin(*names)).alias(OTHER_FIELDS))
+        others = F.map_filter(fields, lambda key, value: value.isNotNull() & ~key.isin(*names))
+        columns.append(others.alias(OTHER_FIELDS))
     return with_fields(documents).select("doc_id", *columns), names
 
 
@@ -59,7 +60,7 @@ def beneficiaries_stage(
     spark: SparkSession, source: Location, target: Location | None = None, *, max_columns: int = MAX_FIELD_COLUMNS
 ) -> DataFrame:
     """Replace the staged `beneficiaries`; return each document's standard fields and how many fields it fills."""
-    table, names = collection_table(open_store(spark, source).read("beneficiaries"), max_columns)
+    table, names = collection_table(read_documents(spark, source), max_columns)
     staged = open_target(spark, target, source).replace("beneficiaries", table)
     log.info("Loaded %d documents into %d columns.", staged.count(), len(staged.columns))
 

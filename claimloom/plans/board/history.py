@@ -95,8 +95,7 @@ def providers_as_of(invoices: DataFrame, responses: DataFrame) -> DataFrame:
 
 def invoices_provider_as_of(spark: SparkSession, source: Location) -> DataFrame:
     """Give each invoice the provider name that the board showed on its invoice date, not today's."""
-    store = open_store(spark, source)
-    return providers_as_of(store.read("invoices"), store.read("board_responses"))
+    return providers_as_of(*open_store(spark, source).read_all("invoices", "board_responses"))
 
 
 def unlisted_billing(invoices: DataFrame, responses: DataFrame) -> DataFrame:
@@ -114,5 +113,4 @@ def unlisted_billing(invoices: DataFrame, responses: DataFrame) -> DataFrame:
 
 def unlisted_providers(spark: SparkSession, source: Location) -> DataFrame:
     """List the provider codes that send invoices but are missing from the board, and so vanish from claims."""
-    store = open_store(spark, source)
-    return unlisted_billing(store.read("invoices"), store.read("board_responses"))
+    return unlisted_billing(*open_store(spark, source).read_all("invoices", "board_responses"))

@@ -16,7 +16,7 @@ from claimloom.operators.frames import empty_frame
 from claimloom.operators.joins import join_summary
 from claimloom.operators.rules import names_that_apply
 from claimloom.plans.changes.invoices import CHANGE_ORDER, INVOICE_STATE, latest_states, live_invoices, states_after
-from claimloom.plans.claims import INVOICE_COLUMNS, ClaimInputs, build_claims, claimed_invoices
+from claimloom.plans.claims import INVOICE_COLUMNS, ClaimInputs, build_claims, claimed_invoices, claims_of
 from claimloom.scratch import materialize
 from claimloom.sinks.folders import exists, marking_writer, replace_parquet, replacing_writer
 from claimloom.sinks.versioned import VersionedTable
@@ -47,8 +47,7 @@ def apply_changes(claims: VersionedTable, target: FolderStore, inputs: ClaimInpu
     """
     seen = VersionedTable(target.spark, target.path("invoices_changed"), INVOICE_STATE, ["id"])
     named = seen.merge(states_after(changes), keep_greatest=CHANGE_ORDER)
-    rebuilt = build_claims(replace(inputs, invoices=live_invoices(named)))
-    claims.upsert(rebuilt, remove=named.select(F.col("id").alias("invoiceid")))
+    claims.upsert(claims_of(live_invoices(named), inputs), remove=named.select(F.col("id").alias("invoiceid")))
 
 
 def refresh_diff(inputs: ClaimInputs, changes: DataFrame) -> DataFrame:
@@ -139,7 +138,7 @@ def claims_month_backfill(
 
     states = latest_states(open_store(spark, source).read("invoice_changes"))
     merged = join_summary(inputs.invoices, states.select("id"), ["id"], "left_anti").unionByName(live_invoices(states))
-    table.replace_months(build_claims(replace(inputs, invoices=merged)), first_days)
+    table.replace_months(claims_of(merged.where(month_of("invoice_date").isin(*first_days)), inputs), first_days)
 
     return table.read().groupBy("month").agg(
         F.coalesce(F.col("month").isin(*first_days), F.lit(False)).alias("rebuilt"),

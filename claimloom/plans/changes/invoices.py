@@ -90,8 +90,11 @@ def version_history(invoices: DataFrame, changes: DataFrame) -> DataFrame:
         valid_to=following("changed_at"),
     )
     in_dump = invoices.select("id", F.lit(1).alias("in_dump"))
-    changed = sequence.where(~F.col("deleted")).join(in_dump, "id", "left").withColumns(
-        {"version_no": (F.col("versions") + F.coalesce("in_dump", F.lit(0))).cast("int"), "valid_from": F.col("changed_at")}
+    changed = (
+        sequence.where(~F.col("deleted"))
+        .join(in_dump, "id", "left")
+        .withColumn("version_no", (F.col("versions") + F.coalesce("in_dump", F.lit(0))).cast("int"))
+        .withColumnRenamed("changed_at", "valid_from")
     )
     return stack([dumped, changed]).select("id", "version_no", "change_id", "valid_from", "valid_to", *INVOICE_VALUES)
 

@@ -2,19 +2,22 @@
 
 The joins are inner and nothing is de-duplicated, so a line appears once per card of its member and
 per board entry of its provider. Sums over claims rows therefore overstate money; reports use
-`claimed_invoices` and `claimed_lines`, which count the copies without producing them.
+`claimed_invoices`, which counts the copies without producing them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.operators.joins import join_summary
+from claimloom.plans.invoices import line_totals
 from claimloom.scratch import materialize
+from claimloom.session import side_by_side
 from claimloom.sources.board import lookup_for_joins
 from claimloom.sources.stores import Location, open_store, open_target
 
@@ -64,10 +67,11 @@ class ClaimInputs:
 
     @classmethod
     def read(cls, spark: SparkSession, source: Location, *, board: bool = True) -> ClaimInputs:
-        """Read the inputs from a source, checking each against its schema."""
+        """Read the inputs, checking each against its schema."""
         store = open_store(spark, source)
-        tables = [store.read(name) for name in ("invoices", "invoice_lines", "encounters", "cards")]
-        return cls(*tables, lookup_for_joins(store.read("board_responses")) if board else None)
+        readers = [partial(store.read, name) for name in ("invoices", "invoice_lines", "encounters", "cards")]
+        readers.append(lambda: lookup_for_joins(store.read("board_responses")) if board else None)
+        return cls(*side_by_side(spark, readers))
 
     @property
     def invoice_rows(self) -> DataFrame:
@@ -97,7 +101,7 @@ class ClaimInputs:
     @property
     def line_counts(self) -> DataFrame:
         """The number of `lines` of each `invoiceid` that has any."""
-        return self.line_rows.groupBy("invoiceid").agg(F.count("*").alias("lines"))
+        return line_totals(self.lines, "invoiceid").drop("line_total")
 
 
 def claim_headers(inputs: ClaimInputs) -> DataFrame:
@@ -109,36 +113,50 @@ def claim_headers(inputs: ClaimInputs) -> DataFrame:
 
 
 def attach_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The claims rows of `lines`, which are source rows and may be a stream."""
+    """The claims rows of `lines`, which are source rows and may be a stream; other header columns come last.
+
+    If either side is small, as for a few changed invoices or a batch of new lines, the other is not shuffled.
+    """
     claims = _renamed(lines, LINE_COLUMNS, invoiceid="invoice_id").join(headers, "invoiceid")
-    return claims.select([name for name in CLAIM_COLUMNS if name in claims.columns])
+    present = claims.columns
+    return claims.select([name for name in dict.fromkeys([*CLAIM_COLUMNS, *present]) if name in present])
+
+
+def with_all_lines(inputs: ClaimInputs, headers: DataFrame) -> DataFrame:
+    """Attach the lines to the headers of all invoices. The lines, by far the largest input, are shuffled once.
+
+    A sort-merge join spills instead of failing on a huge invoice, and leaves each file sorted by invoice,
+    which compresses the repeated header values well.
+    """
+    return attach_lines(inputs.lines, headers.hint("merge"))
 
 
 def build_claims(inputs: ClaimInputs) -> DataFrame:
-    """The claims table. The lines, by far the largest input, join last and are shuffled only once."""
-    return attach_lines(inputs.lines, claim_headers(inputs))
+    """The claims table."""
+    return with_all_lines(inputs, claim_headers(inputs))
+
 
+def claims_of(invoices: DataFrame, inputs: ClaimInputs) -> DataFrame:
+    """The claims rows of some invoices, which stand in for those of the inputs."""
+    return attach_lines(inputs.lines, materialize(claim_headers(replace(inputs, invoices=invoices))))
 
-def matched_invoices(inputs: ClaimInputs) -> DataFrame:
+
+def single_headers(inputs: ClaimInputs, providers: DataFrame, members: DataFrame) -> DataFrame:
     """Each invoice whose lines would reach claims, once, with its encounter and the `copies` of each line.
 
-    That number is the provider's `listings` on the board times the member's `holdings` of cards.
+    That number is the `listings` on the board in the one row of `providers` for its code, times the
+    `holdings` of cards in the one row of `members` for its member.
     """
-    listings = inputs.provider_rows.groupBy("invoiceprovider").agg(F.count("*").alias("listings"))
-    holdings = inputs.card_rows.groupBy("member_id").agg(F.count("*").alias("holdings"))
-    visits = join_summary(inputs.invoice_rows, listings, ["invoiceprovider"]).join(inputs.encounter_rows, "encounter_id")
-    invoices = join_summary(visits, holdings, ["member_id"])
+    listed = join_summary(inputs.invoice_rows, providers, ["invoiceprovider"])
+    invoices = join_summary(listed.join(inputs.encounter_rows, "encounter_id"), members, ["member_id"])
     return invoices.withColumn("copies", F.col("listings") * F.col("holdings"))
 
 
 def claimed_invoices(inputs: ClaimInputs) -> DataFrame:
-    """Each invoice in claims, once, with its number of `lines` and the `copies` of each."""
-    return matched_invoices(inputs).join(inputs.line_counts, "invoiceid")
-
-
-def claimed_lines(inputs: ClaimInputs) -> DataFrame:
-    """Each line in claims, once, with its invoice, its encounter and its number of `copies`."""
-    return inputs.line_rows.join(matched_invoices(inputs), "invoiceid")
+    """Each invoice in claims, once, with its number of `lines`, their `line_total` and the `copies` of each."""
+    listings = inputs.provider_rows.groupBy("invoiceprovider").agg(F.count("*").alias("listings"))
+    holdings = inputs.card_rows.groupBy("member_id").agg(F.count("*").alias("holdings"))
+    return single_headers(inputs, listings, holdings).join(line_totals(inputs.lines, "invoiceid"), "invoiceid")
 
 
 def weighted_parts(inputs: ClaimInputs, columns: Sequence[str]) -> list[tuple[DataFrame, list[str]]]:

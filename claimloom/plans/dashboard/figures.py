@@ -81,12 +81,14 @@ def all_bars(inputs: ClaimInputs) -> DataFrame:
         figures = F.count("*").alias("records"), total("amount").cast(LINE_VALUE).alias("amount")
         return entries.groupBy("panel", "label", "order").agg(*figures)
 
-    headers, invoiced = materialize(preferred_headers(inputs)), cents("invoiced_amount")
-    lost = join_outcomes(inputs).where(F.col("outcome") != "kept")
+    headers = materialize(preferred_headers(inputs).join(inputs.line_counts, "invoiceid", "left"))
+    invoiced, has_lines = cents("invoiced_amount"), F.col("lines").isNotNull()
+    without_lines = headers.where(~has_lines).select("invoiced_amount", F.lit("no_lines").alias("outcome"))
+    lost = stack([join_outcomes(inputs).where(F.col("outcome") != "kept"), without_lines])
     lines = inputs.line_rows.join(headers, "invoiceid", "left_semi")
     return stack(
         [
-            summed(headers.join(inputs.line_counts, "invoiceid"), invoiced, *_invoice_bars()),
+            summed(headers.where(has_lines), invoiced, *_invoice_bars()),
             summed(lines, line_value(), _bar("item", item("invoice_linesname"))),
             summed(lost, invoiced, _bar("lost", F.translate("outcome", "_", " "))),
         ]

@@ -51,7 +51,8 @@ def _table(bars: Sequence[Row]) -> str:
     rows = [
         f'<tr><th scope="row">{escape(bar.label)}</th>'
         f'<td class="plot"><div class="bar" style="width:{_length(bar, bars)}"></div></td>'
-        f'<td title="{bar.amount:,}">{_compact(bar.amount)}</td><td>{bar.share or 0:.1%}</td><td>{bar.records:,}</td></tr>'
+        f'<td title="{bar.amount:,}">{_compact(bar.amount)}</td>'
+        f"<td>{bar.share or 0:.1%}</td><td>{bar.records:,}</td></tr>"
         for bar in bars
     ]
     heading = f"<tr><td></td><td></td><th>Amount</th><th>Share</th><th>{records}</th></tr>"
@@ -65,7 +66,8 @@ def _timeline(bars: Sequence[Row]) -> str:
     peak = max(months, key=lambda bar: bar.amount)
     columns = [
         f'<li tabindex="0"><span class="tip">{bar.label}: {bar.amount:,.0f} in {bar.records:,} invoices</span>'
-        f'{_compact(bar.amount) if bar is peak else ""}<div class="column" style="height:{_length(bar, months)}"></div></li>'
+        f"{_compact(bar.amount) if bar is peak else ''}"
+        f'<div class="column" style="height:{_length(bar, months)}"></div></li>'
         for bar in months
     ]
     return (

@@ -1,6 +1,12 @@
-"""Approximate figures from small summaries, for questions that need no exact answer."""
+"""Estimates from small summaries, for questions that need no exact answer or cannot have one yet."""
 
 from claimloom.plans.estimates.items import approx_frequent_items, approx_price_percentiles
 from claimloom.plans.estimates.members import approx_members_per_provider
+from claimloom.plans.estimates.reserve import unbilled_claims_reserve
 
-__all__ = ["approx_frequent_items", "approx_members_per_provider", "approx_price_percentiles"]
+__all__ = [
+    "approx_frequent_items",
+    "approx_members_per_provider",
+    "approx_price_percentiles",
+    "unbilled_claims_reserve",
+]

@@ -11,6 +11,7 @@ from claimloom.functions.dates import month_of
 from claimloom.functions.money import is_finite
 from claimloom.functions.text import category
 from claimloom.plans.reports.items import item_lines
+from claimloom.scratch import materialize_measured
 from claimloom.sources.stores import Location, open_store
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -18,8 +19,10 @@ PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A percentile's position among n prices is off by at most n divided by this.
 PERCENTILE_ACCURACY = 5000
 
-# Sketches of single tasks are merged in this many groups first, so that no task receives them all.
+# Sketches of single tasks are merged in this many groups, whose counts are then summed by item, so
+# that no task receives them all. A sketch of k items miscounts by at most _SKETCH_ERROR / k of its rows.
 _MERGE_GROUPS = 256
+_SKETCH_ERROR = 5.25
 
 
 def price_percentiles(invoices: DataFrame, lines: DataFrame) -> DataFrame:
@@ -40,8 +43,7 @@ def price_percentiles(invoices: DataFrame, lines: DataFrame) -> DataFrame:
 
 def approx_price_percentiles(spark: SparkSession, source: Location) -> DataFrame:
     """Estimate the median and upper percentiles of unit prices per service type and month."""
-    store = open_store(spark, source)
-    return price_percentiles(store.read("invoices"), store.read("invoice_lines"))
+    return price_percentiles(*open_store(spark, source).read_all("invoices", "invoice_lines"))
 
 
 def frequent_items(lines: DataFrame, min_share: float) -> DataFrame:
@@ -50,22 +52,23 @@ def frequent_items(lines: DataFrame, min_share: float) -> DataFrame:
     Each task keeps a frequent-items sketch, so names are never shuffled however many there are. The
     sketches are large enough that no count is off by more than a twentieth of `min_share` of all lines.
     """
-    if not 0.0001 <= min_share <= 1:
-        raise ValueError(f"the share must lie between 0.0001 and 1, not {min_share!r}")
-    reported_share = 0.9 * min_share
-    tracked, at_most = F.lit(math.ceil(3.5 * 20 / min_share)), F.lit(math.ceil(1 / (0.8 * min_share)))
-    sketches = (
+    if not 0.0002 <= min_share <= 1:
+        raise ValueError(f"the share must lie between 0.0002 and 1, not {min_share!r}")
+    tracked = F.lit(math.ceil(_SKETCH_ERROR / (min_share / 20)))
+    groups, found = materialize_measured(
         item_lines(lines)
         .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("group")
-        .agg(F.call_function("approx_top_k_accumulate", "item", tracked).alias("sketch"), F.count("*").alias("lines"))
+        .agg(F.call_function("approx_top_k", "item", tracked, tracked).alias("top"), F.count("*").alias("lines")),
+        lines=F.sum("lines"),
     )
-    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
-    top = sketches.agg(
-        F.call_function("approx_top_k_estimate", merged, at_most).alias("top"), F.sum("lines").alias("total_lines")
+    total_lines = F.lit(found["lines"]).cast("bigint")
+    return (
+        groups.select(F.inline("top"))
+        .groupBy("item")
+        .agg(F.sum("count").alias("lines"), total_lines.alias("total_lines"))
+        .where(F.col("lines") >= 0.9 * min_share * total_lines)
     )
-    items = top.select(F.inline("top").alias("item", "lines"), "total_lines")
-    return items.where(F.col("lines") >= reported_share * F.col("total_lines"))
 
 
 def approx_frequent_items(spark: SparkSession, source: Location, *, min_share: float = 0.005) -> DataFrame:

@@ -1,11 +1,13 @@
 """Turning claims into the price model's input, and first looks at that input."""
 
+from claimloom.plans.features.drift import claims_feature_drift
 from claimloom.plans.features.encoding import claims_encode_new_rows, claims_feature_table, claims_label_classes
 from claimloom.plans.features.holdout import claims_train_test_split, price_baseline_mse
 from claimloom.plans.features.screening import feature_price_correlations
 
 __all__ = [
     "claims_encode_new_rows",
+    "claims_feature_drift",
     "claims_feature_table",
     "claims_label_classes",
     "claims_train_test_split",

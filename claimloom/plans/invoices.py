@@ -1,13 +1,20 @@
-"""Facts about invoices that several jobs share: the visit behind each, its member's cover and its outcome."""
+"""Facts about invoices that several jobs share: their lines, their visits, their members' cover and their outcomes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.money import invoiced_total, line_value
 from claimloom.functions.text import is_active
 
 
+def line_totals(lines: DataFrame, key: str = "invoice_id") -> DataFrame:
+    """For each invoice id that lines name, under `key`: the number of its `lines` and their `line_total`."""
+    figures = F.count("*").alias("lines"), F.sum(line_value()).alias("line_total")
+    return lines.groupBy(F.col("invoice_id").alias(key)).agg(*figures)
+
+
 def with_visit(invoices: DataFrame, encounters: DataFrame, how: str = "inner") -> DataFrame:
     """Invoices with the `encounter_provider`, `started_on` and `member_id` of their encounter."""
     visits = encounters.select(
@@ -16,6 +23,12 @@ def with_visit(invoices: DataFrame, encounters: DataFrame, how: str = "inner") -
     return invoices.join(visits, "encounter_id", how)
 
 
+def with_billing(encounters: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Encounters with the number and the `invoiced_total` of their `invoices`; both null without any."""
+    billed = invoices.groupBy(F.col("encounter_id").alias("id")).agg(F.count("*").alias("invoices"), invoiced_total())
+    return encounters.join(billed, "id", "left")
+
+
 def member_invoices(invoices: DataFrame, encounters: DataFrame) -> DataFrame:
     """The invoices whose encounter is known and names a member."""
     return with_visit(invoices, encounters).dropna(subset="member_id")

@@ -1,13 +1,14 @@
 """Models that predict a claim line's price, and whether an invoice will be paid."""
 
 from claimloom.plans.models.backtest import price_forest_backtest
-from claimloom.plans.models.payment import invoice_payment_likelihood
+from claimloom.plans.models.payment import invoice_payment_likelihood, payment_model_calibration
 from claimloom.plans.models.price import price_forest_importance, price_forest_predictions, price_forest_train
 from claimloom.plans.models.stacking import price_stacked_model
 from claimloom.plans.models.tuning import price_forest_tuning
 
 __all__ = [
     "invoice_payment_likelihood",
+    "payment_model_calibration",
     "price_forest_backtest",
     "price_forest_importance",
     "price_forest_predictions",

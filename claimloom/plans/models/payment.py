@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import days_between
-from claimloom.functions.money import cents, line_value
+from claimloom.functions.money import cents
 from claimloom.functions.splits import fold_of, split_of
 from claimloom.functions.text import SERVICE_TYPES, category
 from claimloom.operators.joins import join_summary
 from claimloom.plans.audits.billing import copies_of_originals
 from claimloom.plans.claims import ClaimInputs
-from claimloom.plans.invoices import member_cover, with_outcome, with_visit
+from claimloom.plans.invoices import line_totals, member_cover, with_outcome, with_visit
 from claimloom.scratch import materialize, materialize_measured
 from claimloom.sources.stores import Location, open_store
 
@@ -31,13 +31,10 @@ _PRIOR_DECISIONS = 20
 
 def invoice_facts(inputs: ClaimInputs) -> DataFrame:
     """Every invoice with its visit, its member's cover, the sum of its lines and the original that it repeats."""
-    billed = inputs.lines.groupBy(F.col("invoice_id").alias("id")).agg(
-        F.count("*").alias("lines"), F.sum(line_value()).alias("line_total")
-    )
     copies = copies_of_originals(inputs.invoices).select(F.col("invoice_id").alias("id"), "original_id")
     visits = with_visit(inputs.invoices, inputs.encounters, "left")
     covered = join_summary(visits, member_cover(inputs.cards), ["member_id"], "left")
-    return covered.join(billed, "id", "left").join(copies, "id", "left")
+    return covered.join(line_totals(inputs.lines, "id"), "id", "left").join(copies, "id", "left")
 
 
 def invoice_features() -> dict[str, Column]:
@@ -116,3 +113,23 @@ def invoice_payment_likelihood(spark: SparkSession, source: Location) -> DataFra
     """Predict from the decisions on train invoices how likely each invoice is to be paid."""
     outcomes = open_store(spark, source).read("invoice_outcomes")
     return payment_likelihood(ClaimInputs.read(spark, source, board=False), outcomes)
+
+
+def calibration(scored: DataFrame) -> DataFrame:
+    """The decided test invoices in ten bands of predicted probability, with the share that really was paid."""
+    probability, paid = F.col("probability"), F.col("label").cast("double")
+    return (
+        scored.where((F.col("split") == "test") & paid.isNotNull())
+        .groupBy(F.least(F.floor(10 * probability), F.lit(9)).cast("int").alias("band"))
+        .agg(
+            F.count("*").alias("invoices"),
+            F.avg(probability).alias("mean_probability"),
+            F.avg(paid).alias("paid_rate"),
+            F.avg((paid - probability) ** 2).alias("mse"),
+        )
+    )
+
+
+def payment_model_calibration(spark: SparkSession, source: Location) -> DataFrame:
+    """Check on held-out invoices whether the payment model's probabilities can be taken at face value."""
+    return calibration(invoice_payment_likelihood(spark, source))

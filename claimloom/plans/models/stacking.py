@@ -18,9 +18,10 @@ from claimloom.functions.splits import fold_of
 from claimloom.plans.claims import stored_claims
 from claimloom.plans.features.encoding import LINE_ID, TARGET, learn_codes, to_features
 from claimloom.plans.features.holdout import side
-from claimloom.plans.models.forest import PREDICTION, ForestSettings, PriceForest, as_examples
+from claimloom.plans.models.forest import PREDICTION, ForestSettings, PriceForest, TrainingSet, as_examples
 from claimloom.plans.models.price import SCORE_KEYS
 from claimloom.scratch import materialize
+from claimloom.session import side_by_side
 from claimloom.sources.stores import Location
 
 _NAME, _PROVIDER = "invoice_linesname", "mondayapi_name"
@@ -72,8 +73,10 @@ class StackedModel:
     @classmethod
     def fit(cls, examples: DataFrame, settings: ForestSettings = ForestSettings()) -> StackedModel:
         """Fit both models, then the share between 0 and 1 that leaves the least squared error on unseen lines."""
-        examples, unseen = materialize(examples), fold_of(LINE_ID, _FOLDS) == 0
-        forest, tariff = PriceForest.fit(examples.where(~unseen), settings), Tariff.fit(examples.where(~unseen))
+        unseen = fold_of(LINE_ID, _FOLDS) == 0
+        seen = TrainingSet.of(examples.where(~unseen))
+        fits = [lambda: seen.fit(settings), lambda: Tariff.fit(seen.examples)]
+        forest, tariff = side_by_side(examples.sparkSession, fits)
         correction, residual = F.col("correction"), F.col(TARGET) - F.col(PREDICTION)
         slope = ratio(weighted_mean(correction * residual), weighted_mean(correction * correction))
         share = tariff.correct(forest.predict(examples.where(unseen))).agg(clamp(slope, 0.0, 1.0)).first()[0]

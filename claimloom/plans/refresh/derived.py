@@ -1,4 +1,4 @@
-"""Other forms of the claims table: as CSV, with member details, and with one row per line."""
+"""Other forms of the claims table: as a preview, as CSV, with member details, and with one row per line."""
 
 from __future__ import annotations
 
@@ -8,10 +8,22 @@ from pyspark.sql import functions as F
 from claimloom.functions.text import is_active
 from claimloom.operators.frames import first_per_key
 from claimloom.operators.joins import join_summary
-from claimloom.plans.claims import CLAIM_COLUMNS, ClaimInputs, claim_headers, read_claims
+from claimloom.plans.claims import (
+    CLAIM_COLUMNS,
+    ClaimInputs,
+    claim_headers,
+    read_claims,
+    single_headers,
+    with_all_lines,
+)
 from claimloom.sinks.csv import export_table, read_export
-from claimloom.sources.documents import PROFILE_FIELDS, member_profiles
-from claimloom.sources.stores import Location, open_store, open_target, open_target_folder
+from claimloom.sources.documents import PROFILE_FIELDS, member_profiles, read_documents
+from claimloom.sources.stores import Location, open_target, open_target_folder
+
+
+def claims_preview(spark: SparkSession, source: Location, *, rows: int = 5) -> DataFrame:
+    """Show the most recently dated claims rows, for a look at what a refresh would load."""
+    return read_claims(spark, source).orderBy(F.desc("invoice_date"), *CLAIM_COLUMNS).limit(rows)
 
 
 def claims_csv_export(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
@@ -28,12 +40,12 @@ def enrich_claims(inputs: ClaimInputs, documents: DataFrame) -> DataFrame:
     The documents join before the lines do, so the lines are never shuffled by member.
     """
     headers = join_summary(claim_headers(inputs), member_profiles(documents), ["member_id"], "left")
-    return inputs.line_rows.join(headers, "invoiceid").select(*CLAIM_COLUMNS, "doc_id", *PROFILE_FIELDS)
+    return with_all_lines(inputs, headers)
 
 
 def claims_with_beneficiaries(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Replace `enriched_claims`, and return each row's keys and price with the member's details."""
-    enriched = enrich_claims(ClaimInputs.read(spark, source), open_store(spark, source).read("beneficiaries"))
+    enriched = enrich_claims(ClaimInputs.read(spark, source), read_documents(spark, source))
     stored = open_target(spark, target, source).replace("enriched_claims", enriched)
     return stored.select("invoice_linesid", "parquetsid", "member_id", "price", "doc_id", *PROFILE_FIELDS)
 
@@ -54,14 +66,12 @@ def preferred_headers(inputs: ClaimInputs) -> DataFrame:
     cards = first_per_key(inputs.card_rows, ["member_id"], card_order, F.count("*").alias("holdings"))
     entry_order = _smallest_first("mondayapi_id", "mondayapi_name")
     entries = first_per_key(inputs.provider_rows, ["invoiceprovider"], entry_order, F.count("*").alias("listings"))
-
-    visits = join_summary(inputs.invoice_rows, entries, ["invoiceprovider"]).join(inputs.encounter_rows, "encounter_id")
-    return join_summary(visits, cards, ["member_id"]).withColumn("copies", F.col("holdings") * F.col("listings"))
+    return single_headers(inputs, entries, cards)
 
 
 def one_row_per_line(inputs: ClaimInputs) -> DataFrame:
     """For each line its preferred claims row, with the number of rows it stands for as `copies`."""
-    return inputs.line_rows.join(preferred_headers(inputs), "invoiceid").select(*CLAIM_COLUMNS, "copies")
+    return with_all_lines(inputs, preferred_headers(inputs)).select(*CLAIM_COLUMNS, "copies")
 
 
 def claims_one_row_per_line(spark: SparkSession, source: Location) -> DataFrame:

@@ -7,14 +7,14 @@ from __future__ import annotations
 
 import logging
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.operators.frames import stack
 from claimloom.plans.claims import ClaimInputs, build_claims
-from claimloom.plans.refresh.staging import OPERATIONAL_TABLES, cards_stage, check_complete, provider_board_stage
+from claimloom.plans.refresh.staging import cards_stage, check_complete, provider_board_stage
 from claimloom.session import side_by_side
 from claimloom.sources.stores import Location, open_store, open_target
 
@@ -45,15 +45,18 @@ def refresh_claims(
     earlier step leaves its readers the previous one.
     """
     origin, staging = open_store(spark, source), open_target(spark, target, source)
-    invoices, lines, encounters = (origin.read(name) for name in OPERATIONAL_TABLES)
-    stages = (lambda: cards_stage(spark, origin, staging), lambda: provider_board_stage(spark, origin, staging, strict=strict))
-    cards, providers = side_by_side(spark, lambda stage: stage(), stages)
-
-    claims = staging.replace("claims", build_claims(ClaimInputs(invoices, lines, encounters, cards, providers)))
+    steps = [
+        lambda: ClaimInputs.read(spark, origin, board=False),
+        lambda: cards_stage(spark, origin, staging),
+        lambda: provider_board_stage(spark, origin, staging, strict=strict),
+    ]
+    inputs, cards, providers = side_by_side(spark, steps)
+
+    claims = staging.replace("claims", build_claims(replace(inputs, cards=cards, providers=providers)))
     published = open_store(spark, warehouse or staging).replace("warehouse_claims", claims)
 
-    loaded_rows = published.count()
-    check_complete("warehouse_claims", claims.count(), loaded_rows)
+    built_rows, loaded_rows = side_by_side(spark, [claims.count, published.count])
+    check_complete("warehouse_claims", built_rows, loaded_rows)
     log.info("The warehouse holds %d claims rows.", loaded_rows)
     return Refresh({"cards": cards, "providers": providers, "claims": claims, "warehouse": published}, loaded_rows)
 
@@ -73,14 +76,13 @@ def claims_full_refresh(
 def claims_refresh_four_tables(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Rebuild claims without the provider board, so that unlisted providers keep their rows."""
     origin, staging = open_store(spark, source), open_target(spark, target, source)
-    invoices, lines, encounters = (origin.read(name) for name in OPERATIONAL_TABLES)
+    inputs = ClaimInputs.read(spark, origin, board=False)
 
     started = time.monotonic()
     cards = cards_stage(spark, origin, staging)
     log.info("Staging the cards took %.1f seconds.", time.monotonic() - started)
 
-    inputs = ClaimInputs(invoices, lines, encounters, cards, providers=None)
-    claims = staging.replace("claims_without_board", build_claims(inputs))
+    claims = staging.replace("claims_without_board", build_claims(replace(inputs, cards=cards)))
     for row in claims.take(PREVIEW_ROWS):
         log.info("Preview: %s", row.asDict())
     return claims

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +61,7 @@ def relational_sources_ingest(spark: SparkSession, source: Location, target: Loc
         check_complete(name, table.count(), landed.count())
         return _account(name, landed)
 
-    return stack(side_by_side(spark, land, OPERATIONAL_TABLES))
+    return stack(side_by_side(spark, [partial(land, name) for name in OPERATIONAL_TABLES]))
 
 
 def _account(name: str, table: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Exact reports on spending, providers, billed items and members."""
 
+from claimloom.plans.reports.decisions import open_invoice_aging, provider_appeal_outcomes
 from claimloom.plans.reports.items import (
     item_price_distribution,
     items_billed_together,
@@ -30,8 +31,10 @@ __all__ = [
     "member_care_episodes",
     "member_rolling_year_spend",
     "member_spend_deciles",
+    "open_invoice_aging",
     "overpriced_lines",
     "payer_gender_spend",
+    "provider_appeal_outcomes",
     "provider_monthly_trend",
     "provider_payment_rates",
     "spend_without_active_card",

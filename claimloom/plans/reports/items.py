@@ -88,7 +88,8 @@ def overpriced_lines(spark: SparkSession, source: Location, *, factor: int = 3,
 def billed_together(lines: DataFrame, min_invoices: int) -> DataFrame:
     """The pairs of items found together on `min_invoices` invoices or more, with their lift."""
     contents = item_lines(lines.dropna(subset="invoice_id")).select(F.col("invoice_id").alias("basket"), "item")
-    return frequent_pairs(contents, min_invoices).withColumnsRenamed({"baskets_a": "invoices_a", "baskets_b": "invoices_b"})
+    pairs = frequent_pairs(contents, min_invoices)
+    return pairs.withColumnsRenamed({"baskets_a": "invoices_a", "baskets_b": "invoices_b"})
 
 
 def items_billed_together(spark: SparkSession, source: Location, *, min_invoices: int = 5) -> DataFrame:

@@ -14,7 +14,7 @@ from claimloom.functions.dates import SECONDS_PER_DAY, WEEKDAYS, day_of, month_o
 from claimloom.functions.money import invoiced_total, ratio, total
 from claimloom.operators.joins import join_summary
 from claimloom.operators.ordered import with_position
-from claimloom.plans.invoices import member_invoices
+from claimloom.plans.invoices import member_invoices, with_billing
 from claimloom.scratch import materialize
 from claimloom.sources.stores import Location, open_store
 
@@ -40,7 +40,8 @@ def encounter_weekday_calendar(spark: SparkSession, source: Location) -> DataFra
 
 def spend_deciles(invoices: DataFrame, encounters: DataFrame) -> DataFrame:
     """Members in ten equal groups by falling spend, with each group's running share of all money."""
-    members = member_invoices(invoices, encounters).groupBy("member_id").agg(F.count("*").alias("invoices"), invoiced_total())
+    by_member = member_invoices(invoices, encounters).groupBy("member_id")
+    members = by_member.agg(F.count("*").alias("invoices"), invoiced_total())
     ranked = with_position(members, [F.desc("invoiced_total"), "member_id"], "rank", out_of="all_members")
     deciles = ranked.groupBy(F.expr("int(1 + 10 * (rank - 1) div all_members)").alias("decile")).agg(
         F.count("*").alias("members"),
@@ -57,8 +58,7 @@ def spend_deciles(invoices: DataFrame, encounters: DataFrame) -> DataFrame:
 
 def member_spend_deciles(spark: SparkSession, source: Location) -> DataFrame:
     """Show how strongly spending concentrates in the most expensive members."""
-    store = open_store(spark, source)
-    return spend_deciles(store.read("invoices"), store.read("encounters"))
+    return spend_deciles(*open_store(spark, source).read_all("invoices", "encounters"))
 
 
 def rolling_spend(invoices: DataFrame, encounters: DataFrame, days: int = COVER_YEAR_DAYS) -> DataFrame:
@@ -71,15 +71,15 @@ def rolling_spend(invoices: DataFrame, encounters: DataFrame, days: int = COVER_
     )
     period = Window.partitionBy("member_id").orderBy(F.unix_date("invoice_day")).rangeBetween(1 - days, 0)
     daily = dated.groupBy(member_day).agg(
-        F.sum(F.count("*")).over(period).alias("year_invoices"), F.sum(invoiced_total()).over(period).alias("year_amount")
+        F.sum(F.count("*")).over(period).alias("year_invoices"),
+        F.sum(invoiced_total()).over(period).alias("year_amount"),
     )
     return join_summary(dated, daily, member_day).select("invoice_id", *member_day, "year_invoices", "year_amount")
 
 
 def member_rolling_year_spend(spark: SparkSession, source: Location, *, days: int = COVER_YEAR_DAYS) -> DataFrame:
     """Give each invoice its member's spending over the year up to it, for checks against annual cover."""
-    store = open_store(spark, source)
-    return rolling_spend(store.read("invoices"), store.read("encounters"), days)
+    return rolling_spend(*open_store(spark, source).read_all("invoices", "encounters"), days)
 
 
 def _visit_figures() -> list:
@@ -93,9 +93,7 @@ def care_episodes(invoices: DataFrame, encounters: DataFrame, gap_days: int = EP
     Time is cut into periods of that length. Visits in one period are always in one episode, so only
     the gaps between a member's periods have to be examined.
     """
-    billed = invoices.groupBy(F.col("encounter_id").alias("id")).agg(F.count("*").alias("invoices"), invoiced_total())
-    visits = encounters.dropna(subset=["member_id", "started_on"]).join(billed, "id", "left")
-    visits = visits.withColumns(
+    visits = with_billing(encounters.dropna(subset=["member_id", "started_on"]), invoices).withColumns(
         {
             "period": F.floor(F.unix_date(day_of("started_on")) / gap_days),
             "first_visit": F.col("started_on"),
@@ -119,5 +117,4 @@ def care_episodes(invoices: DataFrame, encounters: DataFrame, gap_days: int = EP
 
 def member_care_episodes(spark: SparkSession, source: Location, *, gap_days: int = EPISODE_GAP_DAYS) -> DataFrame:
     """Chain each member's visits into episodes of care, and give each episode its cost."""
-    store = open_store(spark, source)
-    return care_episodes(store.read("invoices"), store.read("encounters"), gap_days)
+    return care_episodes(*open_store(spark, source).read_all("invoices", "encounters"), gap_days)

@@ -61,13 +61,13 @@ def payment_rates(invoices: DataFrame, outcomes: DataFrame) -> DataFrame:
     counts = [F.count_if(applies).alias(state) for state, applies in states.items()]
     amounts = [total(F.when(applies, F.col("amount"))).alias(f"{state}_amount") for state, applies in states.items()]
     decided = with_outcome(invoices, outcomes).withColumn("amount", cents("invoiced_amount"))
-    return decided.groupBy("provider").agg(*counts, *amounts).withColumn("paid_rate", ratio(paid, paid + F.col("refused")))
+    providers = decided.groupBy("provider").agg(*counts, *amounts)
+    return providers.withColumn("paid_rate", ratio(paid, paid + F.col("refused")))
 
 
 def provider_payment_rates(spark: SparkSession, source: Location) -> DataFrame:
     """Show for each provider how much of its billing was paid, refused or is still open."""
-    store = open_store(spark, source)
-    return payment_rates(store.read("invoices"), store.read("invoice_outcomes"))
+    return payment_rates(*open_store(spark, source).read_all("invoices", "invoice_outcomes"))
 
 
 def billing_lag(invoices: DataFrame, encounters: DataFrame) -> DataFrame:
@@ -87,5 +87,4 @@ def billing_lag(invoices: DataFrame, encounters: DataFrame) -> DataFrame:
 
 def billing_lag_by_provider(spark: SparkSession, source: Location) -> DataFrame:
     """Measure how long each provider takes from a visit to its invoice."""
-    store = open_store(spark, source)
-    return billing_lag(store.read("invoices"), store.read("encounters"))
+    return billing_lag(*open_store(spark, source).read_all("invoices", "encounters"))

@@ -6,22 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import month_of
-from claimloom.functions.money import invoiced_total, line_value, total
+from claimloom.functions.money import invoiced_total, total
 from claimloom.functions.text import category, non_empty
 from claimloom.operators.frames import literal_rows, stack
 from claimloom.operators.joins import join_summary
-from claimloom.plans.claims import ClaimInputs, claimed_invoices, matched_invoices
+from claimloom.plans.claims import ClaimInputs, claimed_invoices
 from claimloom.plans.invoices import member_cover, member_invoices
-from claimloom.sources.documents import member_profiles
+from claimloom.sources.documents import member_profiles, read_documents
 from claimloom.sources.stores import Location, open_store
 
 
 def spend_rollup(inputs: ClaimInputs) -> DataFrame:
     """Totals by month, service type and provider, with subtotals; `level` counts the columns grouped by."""
     groups = ["month", "service_type", "provider"]
-    invoices = claimed_invoices(inputs).withColumns(
-        {"month": month_of("invoice_date"), "service_type": category("service_type"), "provider": F.col("invoiceprovider")}
-    )
+    claimed = claimed_invoices(inputs).withColumnRenamed("invoiceprovider", "provider")
+    invoices = claimed.withColumns({"month": month_of("invoice_date"), "service_type": category("service_type")})
     totals = invoices.rollup(groups).agg(
         (len(groups) - F.bit_count(F.grouping_id())).alias("level"),
         F.count("*").alias("invoices"),
@@ -45,12 +44,10 @@ def spend_by_card(inputs: ClaimInputs) -> DataFrame:
 
     All lines of a member meet the same cards, so the member's total is shared out instead of each line.
     """
-    billed = inputs.line_rows.groupBy("invoiceid").agg(F.count("*").alias("lines"), F.sum(line_value()).alias("value"))
     members = (
-        matched_invoices(inputs)
-        .join(billed, "invoiceid")
+        claimed_invoices(inputs)
         .groupBy("member_id", "holdings")
-        .agg(F.sum(F.col("lines") * F.col("listings")).alias("rows_per_card"), F.sum("value").alias("value"))
+        .agg(F.sum(F.col("lines") * F.col("listings")).alias("rows_per_card"), F.sum("line_total").alias("value"))
     )
     return (
         join_summary(inputs.card_rows, members, ["member_id"])
@@ -90,7 +87,7 @@ def spend_by_payer_and_gender(inputs: ClaimInputs, documents: DataFrame) -> Data
 
 def payer_gender_spend(spark: SparkSession, source: Location) -> DataFrame:
     """Total claims by the member's payer and gender, as the beneficiary collection gives them."""
-    return spend_by_payer_and_gender(ClaimInputs.read(spark, source), open_store(spark, source).read("beneficiaries"))
+    return spend_by_payer_and_gender(ClaimInputs.read(spark, source), read_documents(spark, source))
 
 
 def uncovered_spend(invoices: DataFrame, encounters: DataFrame, cards: DataFrame) -> DataFrame:
@@ -108,5 +105,4 @@ def uncovered_spend(invoices: DataFrame, encounters: DataFrame, cards: DataFrame
 
 def spend_without_active_card(spark: SparkSession, source: Location) -> DataFrame:
     """Show per provider how much was billed for members who hold no active card."""
-    store = open_store(spark, source)
-    return uncovered_spend(store.read("invoices"), store.read("encounters"), store.read("cards"))
+    return uncovered_spend(*open_store(spark, source).read_all("invoices", "encounters", "cards"))

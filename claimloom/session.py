@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -34,12 +34,13 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 def build_session(name: str = "claimloom") -> SparkSession:
     """A session for running jobs, without a web page; master, memory and parallelism come from spark-submit."""
-    return prepare(SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate())
+    # Recording the call site of every column expression would double the time that building a plan takes.
+    settings = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+    return prepare(SparkSession.builder.appName(name).config(map=settings).getOrCreate())
 
 
-def side_by_side(spark: SparkSession, step: Callable, arguments: Iterable) -> list:
-    """Run `step` for each argument at the same time, so that independent jobs share the cluster."""
-    arguments = list(arguments)
-    with ThreadPoolExecutor(max(len(arguments), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step), argument) for argument in arguments]
+def side_by_side(spark: SparkSession, steps: Sequence[Callable]) -> list:
+    """Run independent steps at the same time, so that their Spark jobs share the cluster; return their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [job.result() for job in running]

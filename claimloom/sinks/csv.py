@@ -6,11 +6,13 @@ import csv
 import io
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from claimloom.operators.frames import literal_rows
 from claimloom.operators.ordered import index_in_partition, with_position
+from claimloom.scratch import materialize_measured
 from claimloom.sinks.folders import replacing_writer
 
 _RECORD_END = "\r\n"
@@ -43,16 +45,17 @@ def write_extract(rows: DataFrame, order: str, fields: dict[str, Column], folder
     Spark's CSV writer would turn a line feed inside a field into CRLF too, so the records are
     formatted by an expression and written as text.
     """
-    records = rows.select(F.col(order).alias("key"), _record(list(fields.values())).alias("record"))
-    written = Observation()
-    ordered = records.repartitionByRange("key").sortWithinPartitions("key").observe(written, F.count("*").alias("n"))
+    # Sorting reads its input twice, so the records are stored first and formatted only once.
+    formatted = rows.select(F.col(order).alias("key"), _record(list(fields.values())).alias("record"))
+    records, found = materialize_measured(formatted, count=F.count("*"))
     heading = _header_line(list(fields)) if header else ""
-    lines = ordered.select(F.concat(F.when(index_in_partition() == 0, heading).otherwise(""), "record"))
-    _write_lines(lines, folder)
-    count = written.get.get("n", 0)
-    if count == 0 and header:
-        _write_lines(rows.sparkSession.range(1, numPartitions=1).select(F.lit(heading.removesuffix(_RECORD_END))), folder)
-    return count
+    if header and not found["count"]:
+        lines = literal_rows(rows.sparkSession, "line string", [(heading.removesuffix(_RECORD_END),)])
+    else:
+        ordered = records.repartitionByRange("key").sortWithinPartitions("key")
+        lines = ordered.select(F.concat(F.when(index_in_partition() == 0, heading).otherwise(""), "record"))
+    replacing_writer(lines, folder).options(lineSep=_RECORD_END, maxRecordsPerFile=0).text(folder)
+    return found["count"] or 0
 
 
 def read_extract(spark: SparkSession, folder: str, fields: Sequence[str], header: bool = True) -> DataFrame:
@@ -86,7 +89,3 @@ def _header_line(fields: list[str]) -> str:
     line = io.StringIO()
     csv.writer(line, lineterminator=_RECORD_END).writerow(fields)
     return line.getvalue()
-
-
-def _write_lines(lines: DataFrame, folder: str) -> None:
-    replacing_writer(lines, folder).options(lineSep=_RECORD_END, maxRecordsPerFile=0).text(folder)

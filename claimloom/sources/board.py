@@ -46,7 +46,9 @@ def entry_rows(responses: DataFrame) -> DataFrame:
     `usable` tells an empty board from a broken answer.
     """
     rows = with_entries(responses).select(
-        *FETCH_ORDER, F.col("entries").isNotNull().alias("usable"), F.posexplode_outer("entries").alias("entry_no", "entry")
+        *FETCH_ORDER,
+        F.col("entries").isNotNull().alias("usable"),
+        F.posexplode_outer("entries").alias("entry_no", "entry"),
     )
     entry = F.col("entry")
     return rows.withColumns(

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.documents import member_of, skip_reason
 from claimloom.functions.json_text import text_fields, typed_fields
 from claimloom.operators.frames import first_per_key
+from claimloom.sources.stores import Location, open_store
 
 PROFILE_FIELDS = ("name", "gender", "payer_code")
 
 
+def read_documents(spark: SparkSession, source: Location) -> DataFrame:
+    """The collection in a source, as rows of `doc_id` and the JSON text `doc`."""
+    return open_store(spark, source).read("beneficiaries")
+
+
 def _with_parsed(documents: DataFrame, name: str, parsed: Column) -> DataFrame:
     # Spark copies a plain projection into every filter on it, and would parse each document once
     # per use. It does not look through a generator.
@@ -23,9 +31,9 @@ def with_fields(documents: DataFrame) -> DataFrame:
     return _with_parsed(documents, "fields", text_fields(F.col("doc")))
 
 
-def with_typed_fields(documents: DataFrame) -> DataFrame:
-    """Add `typed_fields`, the document's top-level keys mapped to variants."""
-    return _with_parsed(documents, "typed_fields", typed_fields(F.col("doc")))
+def with_typed_fields(documents: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+    """Add `typed_fields`, the values of all the document's top-level keys, or of `only` some, as variants."""
+    return _with_parsed(documents, "typed_fields", typed_fields(F.col("doc"), only))
 
 
 def kept_documents(documents: DataFrame) -> DataFrame:

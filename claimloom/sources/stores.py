@@ -8,12 +8,13 @@ from __future__ import annotations
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.scratch import new_folder
-from claimloom.session import prepare
+from claimloom.session import prepare, side_by_side
 from claimloom.sinks.folders import qualified, replace_parquet
 from claimloom.sources.schemas import SCHEMAS, conform
 
@@ -44,6 +45,10 @@ class Store(ABC):
         """A source table, checked against its expected columns and reduced to them."""
         return conform(self.load(name), SCHEMAS[name], name)
 
+    def read_all(self, *names: str) -> list[DataFrame]:
+        """Several source tables, whose files are listed and checked at the same time."""
+        return side_by_side(self.spark, [partial(self.read, name) for name in names])
+
 
 class FolderStore(Store):
     """Tables as `<folder>/<name>.parquet`, each one file or a folder of files, on any file system."""
@@ -68,7 +73,7 @@ class FolderStore(Store):
         return replace_parquet(rows, self.path(f"{name}.parquet"))
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """A source table as a stream of its present and future files, checked like `read` against the first."""
+        """Like `read`, as a stream of the table's files: one or more that are there now, and all that follow."""
         # By default Spark passes over a new file whose time stamp is a week behind the others.
         reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         # Written as a glob, the path may be a single file as well as a folder.

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.plans.claims import ClaimInputs, attach_lines, claim_headers
-from claimloom.plans.models.price import MODEL_FOLDER, PriceModel, SavedModels
+from claimloom.plans.claims import ClaimInputs, attach_lines, claim_headers, with_all_lines
+from claimloom.plans.models.price import MODEL_FOLDER, SCORE_KEYS, PriceModel, SavedModels
 from claimloom.scratch import materialize
 from claimloom.sources.stores import Location
 from claimloom.streaming.runs import FILES_PER_BATCH, StreamRun
@@ -45,5 +45,7 @@ def stream_price_scoring(
     inputs, models = ClaimInputs.read(spark, source), SavedModels(spark, run.target.path(MODEL_FOLDER))
     headers = materialize(claim_headers(inputs))
     if not models.versions():
-        models.save(PriceModel.train(attach_lines(inputs.lines, headers)))
-    return run.append(models.latest().score(attach_lines(run.read("invoice_lines"), headers)))
+        models.save(PriceModel.train(with_all_lines(inputs, headers)))
+    # A batch may be a single file, and walking all trees costs far more than dealing its rows out.
+    claims = attach_lines(run.read("invoice_lines"), headers).repartition(*SCORE_KEYS)
+    return run.append(models.latest().score(claims))

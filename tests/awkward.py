@@ -119,7 +119,8 @@ def _responses(random: Random) -> list[tuple]:
 
     odd_entries = [
         *[board_entry(str(code), f"Clinic {code}", str(100 + code)) for code in (1, 2, 3, 4, HOT_PROVIDER)],
-        *[board_entry(" 007 ", "Second listing", None), board_entry("-3", "", "x"), board_entry("2", "Clinic 2", "102")],
+        *[board_entry(" 007 ", "Second listing", None), board_entry("-3", "", "x")],
+        board_entry("2", "Clinic 2", "102"),
         *[board_entry("", "Blank"), board_entry("5a", "Junk"), board_entry("\t6", "Tab"), board_entry(None, "None")],
         *[{"id": "9", "name": "+8", "column_values": []}, {"name": "5"}, None],
     ]

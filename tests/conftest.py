@@ -20,6 +20,10 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # The tests run thousands of tiny jobs, on which the JVM's optimising compiler only wastes time.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # No result may depend on the zone, so the tests use one with summer time and an odd offset.
         .config("spark.sql.session.timeZone", "America/St_Johns")
@@ -74,6 +78,11 @@ def empty_source(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["awkward_source", "sample_source", "empty_source"])
+def any_source(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def target(tmp_path) -> str:
     return str(tmp_path / "target")

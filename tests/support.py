@@ -2,31 +2,50 @@
 
 from __future__ import annotations
 
+import hashlib
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from claimloom.definitions import definition
 from claimloom.sources.schemas import SCHEMAS
 
 
-def write_rows(path: Path, table: str, rows: Iterable[Sequence]) -> None:
-    """Write rows of a source table as one Parquet file."""
-    schema = to_arrow_schema(SCHEMAS[table])
-    path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
+def _arrow_table(schema: StructType, rows: Iterable[Sequence]) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
 
 
-def deliver(source: Path | str, table: str, rows: Iterable[Sequence]) -> None:
-    """Add one file of rows to a source table."""
+def frame_of(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A frame of the given rows."""
+    schema = StructType.fromDDL(columns)
+    return spark.createDataFrame(_arrow_table(schema, rows), schema)
+
+
+def deliver(source: Path | str, table: str, rows: Iterable[Sequence]) -> Path:
+    """Add one file of rows to a source table, so that a running stream never sees it half written."""
     folder = Path(source) / f"{table}.parquet"
-    write_rows(folder / f"delivery-{len(list(folder.glob('*'))):03d}.parquet", table, rows)
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(SCHEMAS[table], rows), folder / "_arriving")
+    return (folder / "_arriving").rename(folder / f"delivery-{len(list(folder.iterdir())):03d}.parquet")
+
+
+def file_states(folder: Path) -> dict[Path, int]:
+    """When each file under a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def is_held_out(key: int) -> bool:
+    """Whether an id belongs to the test side."""
+    return int(hashlib.md5(str(key).encode()).hexdigest()[:8], 16) % 100 < 20
 
 
 def write_tables(source: Path, **tables: Iterable[Sequence]) -> str:
@@ -57,6 +76,13 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """A frame's physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(row: Sequence) -> list:
     def part(value) -> tuple:
         if value is None or value != value:
