@@ -17,7 +17,8 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from claimloom.jobs import JOBS
-from claimloom.session import build_session
+from claimloom.session import build_session, size_shuffles
+from claimloom.sinks.folders import size_in_bytes
 from claimloom.sources.stores import CatalogStore, FolderStore, JdbcStore, Store
 
 _LOCATIONS = ("source", "target", "warehouse", "save_in")
@@ -75,6 +76,8 @@ def main(command_line: Sequence[str] | None = None) -> None:
 
     spark = build_session(f"claimloom {name}")
     options |= {key: parse_location(spark, options[key]) for key in _LOCATIONS if options.get(key)}
+    if isinstance(options["source"], FolderStore):
+        size_shuffles(spark, size_in_bytes(spark, options["source"].folder))
     results = options.pop("save_in")
     result = JOBS[name](spark, **options)
     if results:

@@ -10,7 +10,14 @@ from claimloom.operators.frames import literal_rows, stack
 from claimloom.operators.joins import join_summary
 from claimloom.operators.profile import column_profile
 from claimloom.operators.rules import first_that_applies
-from claimloom.plans.claims import CLAIM_COLUMNS, ClaimInputs, build_claims, claimed_invoices, weighted_parts
+from claimloom.plans.claims import (
+    CLAIM_COLUMNS,
+    ClaimInputs,
+    build_claims,
+    claim_headers,
+    claimed_invoices,
+    weighted_parts,
+)
 from claimloom.plans.invoices import line_totals
 from claimloom.scratch import materialize
 from claimloom.sources.stores import Location, open_target
@@ -84,7 +91,7 @@ def claims_profile(inputs: ClaimInputs) -> DataFrame:
         "column_name string, position int, data_type string",
         [(name, position, data_type) for position, (name, data_type) in enumerate(types, start=1)],
     )
-    parts = weighted_parts(inputs, CLAIM_COLUMNS)
+    parts = weighted_parts(inputs, materialize(claim_headers(inputs)), CLAIM_COLUMNS)
     figures = stack(column_profile(part, names, F.col("weight")) for part, names in parts)
     return columns.join(figures, "column_name", "left").fillna(0)
 

@@ -159,12 +159,11 @@ def claimed_invoices(inputs: ClaimInputs) -> DataFrame:
     return single_headers(inputs, listings, holdings).join(line_totals(inputs.lines, "invoiceid"), "invoiceid")
 
 
-def weighted_parts(inputs: ClaimInputs, columns: Sequence[str]) -> list[tuple[DataFrame, list[str]]]:
+def weighted_parts(inputs: ClaimInputs, headers: DataFrame, columns: Sequence[str]) -> list[tuple[DataFrame, list]]:
     """Two small stand-ins for claims when values are only counted, each with its share of `columns`.
 
-    They are the headers and the lines. A row of either has a `weight`, the number of claims rows it is in.
+    They are the stored `headers` and the lines. A row of either has a `weight`, the number of claims rows it is in.
     """
-    headers = materialize(claim_headers(inputs).select("invoiceid", *(set(columns) - {"invoiceid", *LINE_COLUMNS})))
     copies = headers.groupBy("invoiceid").agg(F.count("*").alias("weight"))
     lines = inputs.line_counts.withColumnRenamed("lines", "weight")
     return [

@@ -12,6 +12,8 @@ from claimloom.plans.claims import (
     CLAIM_COLUMNS,
     ClaimInputs,
     claim_headers,
+    claimed_invoices,
+    claims_of,
     read_claims,
     single_headers,
     with_all_lines,
@@ -23,7 +25,10 @@ from claimloom.sources.stores import Location, open_target, open_target_folder
 
 def claims_preview(spark: SparkSession, source: Location, *, rows: int = 5) -> DataFrame:
     """Show the most recently dated claims rows, for a look at what a refresh would load."""
-    return read_claims(spark, source).orderBy(F.desc("invoice_date"), *CLAIM_COLUMNS).limit(rows)
+    inputs, newest_first = ClaimInputs.read(spark, source), F.desc("invoice_date")
+    leading = claimed_invoices(inputs).orderBy(newest_first, "invoiceid").select("invoiceid").take(rows)
+    invoices = inputs.invoices.where(F.col("id").isin([row.invoiceid for row in leading]))
+    return claims_of(invoices, inputs).orderBy(newest_first, *CLAIM_COLUMNS).limit(rows)
 
 
 def claims_csv_export(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:

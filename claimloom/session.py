@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -23,6 +24,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# This much Parquet takes about a gigabyte as rows. Beyond the maximum, keeping track of the shuffle
+# blocks costs more than letting sorts spill.
+SOURCE_BYTES_PER_PARTITION = 128 * 1024 * 1024
+MAX_PARTITIONS = 100_000
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the library's default settings, keeping any value that the caller has set."""
@@ -32,9 +39,16 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def size_shuffles(spark: SparkSession, source_bytes: int) -> None:
+    """Unless the caller has chosen a number, take enough shuffle partitions for each to fit a task's memory."""
+    if spark.conf.get(_PARTITIONS_SETTING, None) is None:
+        partitions = max(spark.sparkContext.defaultParallelism, math.ceil(source_bytes / SOURCE_BYTES_PER_PARTITION))
+        spark.conf.set(_PARTITIONS_SETTING, min(partitions, MAX_PARTITIONS))
+
+
 def build_session(name: str = "claimloom") -> SparkSession:
     """A session for running jobs, without a web page; master, memory and parallelism come from spark-submit."""
-    # Recording the call site of every column expression would double the time that building a plan takes.
+    # Recording the call site of every column expression slows down the building of wide plans.
     settings = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
     return prepare(SparkSession.builder.appName(name).config(map=settings).getOrCreate())
 

@@ -34,6 +34,9 @@ SCHEMAS = {
     "invoice_outcomes": schema_of(invoice_id=ID, decided_on=TIME, paid=FLAG),
 }
 
+# The column by which each table enters the claims join.
+JOIN_KEYS = {"invoices": "encounter_id", "invoice_lines": "invoice_id", "encounters": "id", "cards": "beneficiary_id"}
+
 # Other types in which databases and file writers deliver the same kind of value.
 _ALSO_ACCEPTED = {ID: T.IntegralType, NUMBER: T.NumericType, TEXT: (T.CharType, T.VarcharType), TIME: T.DateType}
 

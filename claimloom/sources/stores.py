@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from claimloom.scratch import new_folder
 from claimloom.session import prepare, side_by_side
 from claimloom.sinks.folders import qualified, replace_parquet
-from claimloom.sources.schemas import SCHEMAS, conform
+from claimloom.sources.schemas import JOIN_KEYS, SCHEMAS, conform
 
 # The row index that pandas stores beside the data of a Parquet file.
 _INDEX_COLUMN = re.compile(r"__index_level_[0-9]+__")
@@ -82,11 +82,16 @@ class FolderStore(Store):
 
 
 class CatalogStore(Store):
-    """Tables of one database in the session's catalog, where SQL and BI tools find them by name."""
+    """Tables of one database in the session's catalog, where SQL and BI tools find them by name.
 
-    def __init__(self, spark: SparkSession, database: str):
+    With `buckets`, source tables are written bucketed by their join key, and later jobs no longer shuffle
+    them. A bucket cannot be split, so this suits only sources in which no single key is hot.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, buckets: int | None = None):
         super().__init__(spark)
         self.database = database
+        self.buckets = buckets
 
     @property
     def address(self) -> tuple[str, str]:
@@ -96,7 +101,10 @@ class CatalogStore(Store):
         return self.spark.table(f"{self.database}.{name}")
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        rows.write.mode("overwrite").saveAsTable(f"{self.database}.{name}")
+        writer, key = rows.write, JOIN_KEYS.get(name)
+        if self.buckets and key:
+            writer = rows.repartition(self.buckets, key).write.bucketBy(self.buckets, key).sortBy(key)
+        writer.mode("overwrite").saveAsTable(f"{self.database}.{name}")
         return self.load(name)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +25,6 @@ def first_deliveries(changes: DataFrame) -> DataFrame:
     """
 
     def without_nearby_copies(batches):
-        import numpy as np
-
         for batch in batches:
             yield batch.take(np.unique(batch["change_id"], return_index=True)[1])
 

@@ -16,7 +16,7 @@ from claimloom.operators.frames import SchemaError
 from claimloom.plans import models
 from claimloom.plans.claims import ClaimInputs, stored_claims
 from claimloom.plans.features.encoding import FEATURES, learn_codes, to_features
-from claimloom.plans.models.backtest import backtest_quarter
+from claimloom.plans.models.backtest import backtest
 from claimloom.plans.models.forest import ForestSettings
 from claimloom.plans.models.payment import calibration, payment_likelihood
 from claimloom.plans.models.price import PriceModel, SavedModels
@@ -109,9 +109,11 @@ def test_a_model_of_no_or_constant_prices_survives_saving(spark, claims, target,
     assert set(model.forest.importances().values()) == {0}
 
 
-def test_scoring_without_a_saved_model_fails(spark, empty_source):
+def test_scoring_without_retraining_needs_the_model_that_training_saved(spark, empty_source, target):
     with pytest.raises(FileNotFoundError):
-        models.price_forest_predictions(spark, empty_source, retrain=False)
+        models.price_forest_predictions(spark, empty_source, target, retrain=False)
+    models.price_forest_train(spark, empty_source, target, refresh=False)
+    assert models.price_forest_predictions(spark, empty_source, target, retrain=False, refresh=False).count() == 0
 
 
 def test_features_need_every_column_that_they_drop_expand_or_encode(claims):
@@ -136,7 +138,7 @@ def test_a_backtest_learns_from_the_past_only(spark, sample_source):
     dated = [row for row in priced_claims(sample_source) if row["invoice_date"]]
     past = [row for row in dated if row["invoice_date"] < datetime(2024, 4, 1)]
     quarter = [row for row in dated if datetime(2024, 4, 1) <= row["invoice_date"] < datetime(2024, 7, 1)]
-    report = backtest_quarter(stored_claims(spark, sample_source, None), date(2024, 4, 1), SMALL).first()
+    report = backtest(stored_claims(spark, sample_source, None), [date(2024, 4, 1)], SMALL).first()
     assert report[:4] == (date(2024, 4, 1), *baseline(past, quarter))
     assert report.mse < 0.5 * report.baseline_mse
 

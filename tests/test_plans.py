@@ -10,7 +10,13 @@ from claimloom.operators.joins import join_summary
 from claimloom.plans.claims import read_claims
 from claimloom.plans.reports import claims_spend_rollup, top_items_per_provider
 from claimloom.session import prepare
-from tests.support import plan_of
+from claimloom.sources.schemas import JOIN_KEYS
+from claimloom.sources.stores import CatalogStore, FolderStore
+from tests.support import assert_as_defined, plan_of
+
+
+def steps_of(frame) -> list[str]:
+    return re.findall(r"^\(\d+\) (\w+)", plan_of(frame), re.MULTILINE)
 
 
 def test_filters_and_columns_of_claims_reach_the_scans(spark, small_source):
@@ -19,10 +25,20 @@ def test_filters_and_columns_of_claims_reach_the_scans(spark, small_source):
 
 
 def test_claims_broadcast_the_board_alone_and_shuffle_each_side_once(spark, like_a_cluster, small_source):
-    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(read_claims(spark, small_source)), re.MULTILINE)
+    steps = steps_of(read_claims(spark, small_source))
     assert [steps.count(name) for name in ("BroadcastExchange", "SortMergeJoin", "Exchange")] == [1, 3, 6]
 
 
+def test_bucketed_sources_are_not_shuffled_again(spark, like_a_cluster, small_source):
+    spark.sql("CREATE DATABASE bucketed")
+    files, landed = FolderStore(spark, small_source), CatalogStore(spark, "bucketed", buckets=8)
+    for name in [*JOIN_KEYS, "board_responses"]:
+        landed.replace(name, files.read(name))
+    claims = read_claims(spark, landed)
+    assert steps_of(claims).count("Exchange") == 2
+    assert_as_defined(claims, small_source, "claims")
+
+
 def test_the_rollup_reads_nothing_of_the_lines_but_their_invoice(spark, small_source):
     plan = plan_of(claims_spend_rollup(spark, small_source))
     assert plan.count("invoice_lines.parquet") == 1 and "ReadSchema: struct<invoice_id:bigint>" in plan

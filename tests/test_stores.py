@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from claimloom.operators.frames import SchemaError
 from claimloom.scratch import materialize, shared_folder
-from claimloom.session import prepare
+from claimloom.session import prepare, size_shuffles
 from claimloom.sources.schemas import SCHEMAS, conform
 from claimloom.sources.stores import CatalogStore, FolderStore, JdbcStore, open_target, open_target_folder
 from tests.support import assert_same_rows, frame_of
@@ -121,3 +121,14 @@ def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
 def test_the_callers_settings_are_kept(spark, configure):
     configure({"spark.sql.adaptive.skewJoin.skewedPartitionFactor": "9"})
     assert prepare(spark).conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor") == "9"
+
+
+@pytest.mark.parametrize("source_bytes, partitions", [(2**40, "8192"), (100 * 2**40, "100000")])
+def test_shuffles_are_sized_to_the_source_unless_the_caller_did(spark, configure, source_bytes, partitions):
+    setting = "spark.sql.shuffle.partitions"
+    configure({setting: "3"})
+    size_shuffles(spark, source_bytes)
+    assert spark.conf.get(setting) == "3"
+    spark.conf.unset(setting)
+    size_shuffles(spark, source_bytes)
+    assert spark.conf.get(setting) == partitions
