@@ -71,7 +71,7 @@ def failing_rows(inputs: ClaimInputs) -> DataFrame:
 
 def source_validation(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Check the sources' columns, links and values; replace `quarantine` with the failing rows and count them."""
-    inputs = ClaimInputs.read(spark, source, board=False)
+    inputs = ClaimInputs.read(spark, source, providers=None)
     quarantine = open_target(spark, target, source).replace("quarantine", failing_rows(inputs))
     tables = {
         "invoices": inputs.invoices,

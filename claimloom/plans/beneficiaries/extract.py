@@ -101,16 +101,17 @@ def beneficiaries_csv_extract(
     source: Location,
     target: Location | None = None,
     *,
+    collection: str = "beneficiaries",
     fields: Sequence[str] = STANDARD_FIELDS,
     header: bool = True,
     zone: str = LOCAL_ZONE,
     limit: int = -1,
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """Replace the folder `beneficiaries_csv` with chosen fields in key order; return the records as read back."""
+    """Replace the folder `<collection>_csv` with chosen fields in key order; return the records as read back."""
     layout = ExtractLayout(fields, header, zone)
-    folder = open_target_folder(spark, target, source).path("beneficiaries_csv")
-    extract_collection(read_documents(spark, source), folder, layout, limit=limit, page_size=page_size)
+    folder = open_target_folder(spark, target, source).path(f"{collection}_csv")
+    extract_collection(read_documents(spark, source, collection), folder, layout, limit=limit, page_size=page_size)
     return read_numbered_extract(spark, folder, fields, header)
 
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,12 +65,18 @@ class ClaimInputs:
     providers: DataFrame | None
 
     @classmethod
-    def read(cls, spark: SparkSession, source: Location, *, board: bool = True) -> ClaimInputs:
-        """Read the inputs, checking each against its schema."""
+    def read(cls, spark: SparkSession, source: Location, **given: DataFrame | None) -> ClaimInputs:
+        """Read the inputs that are not `given`, checking each against its schema."""
         store = open_store(spark, source)
-        readers = [partial(store.read, name) for name in ("invoices", "invoice_lines", "encounters", "cards")]
-        readers.append(lambda: lookup_for_joins(store.read("board_responses")) if board else None)
-        return cls(*side_by_side(spark, readers))
+        readers = {
+            "invoices": lambda: store.read("invoices"),
+            "lines": lambda: store.read("invoice_lines"),
+            "encounters": lambda: store.read("encounters"),
+            "cards": lambda: store.read("cards"),
+            "providers": lambda: lookup_for_joins(store.read("board_responses")),
+        }
+        needed = [name for name in readers if name not in given]
+        return cls(**given, **dict(zip(needed, side_by_side(spark, [readers[name] for name in needed]))))
 
     @property
     def invoice_rows(self) -> DataFrame:

@@ -125,8 +125,9 @@ def dashboard_figures(inputs: ClaimInputs) -> DataFrame:
 def claims_dashboard(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Publish `dashboard.html`, and replace and return `dashboard_figures`, the table of what it shows."""
     output = open_target_folder(spark, target, source)
-    figures = output.replace("dashboard_figures", dashboard_figures(ClaimInputs.read(spark, source)))
-    bars = sorted(figures.collect(), key=lambda bar: bar.position)
+    stored = output.replace("dashboard_figures", dashboard_figures(ClaimInputs.read(spark, source)))
+    figures = stored.orderBy("panel", "position")
+    bars = figures.collect()
     panels = {question: [bar for bar in bars if bar.panel == panel] for panel, question in QUESTIONS.items()}
     write_text_file(spark, output.path("dashboard.html"), render_page(panels))
     log.info("Published %s.", output.path("dashboard.html"))

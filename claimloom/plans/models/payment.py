@@ -112,7 +112,7 @@ def payment_likelihood(inputs: ClaimInputs, outcomes: DataFrame) -> DataFrame:
 def invoice_payment_likelihood(spark: SparkSession, source: Location) -> DataFrame:
     """Predict from the decisions on train invoices how likely each invoice is to be paid."""
     outcomes = open_store(spark, source).read("invoice_outcomes")
-    return payment_likelihood(ClaimInputs.read(spark, source, board=False), outcomes)
+    return payment_likelihood(ClaimInputs.read(spark, source, providers=None), outcomes)
 
 
 def calibration(scored: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def refresh_claims(
     """
     origin, staging = open_store(spark, source), open_target(spark, target, source)
     steps = [
-        lambda: ClaimInputs.read(spark, origin, board=False),
+        lambda: ClaimInputs.read(spark, origin, providers=None),
         lambda: cards_stage(spark, origin, staging),
         lambda: provider_board_stage(spark, origin, staging, strict=strict),
     ]
@@ -76,7 +76,7 @@ def claims_full_refresh(
 def claims_refresh_four_tables(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Rebuild claims without the provider board, so that unlisted providers keep their rows."""
     origin, staging = open_store(spark, source), open_target(spark, target, source)
-    inputs = ClaimInputs.read(spark, origin, board=False)
+    inputs = ClaimInputs.read(spark, origin, providers=None)
 
     started = time.monotonic()
     cards = cards_stage(spark, origin, staging)

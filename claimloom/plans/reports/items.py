@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from claimloom.functions.money import cents, is_finite, line_value, ratio
 from claimloom.functions.text import item
 from claimloom.operators.baskets import frequent_pairs
-from claimloom.operators.joins import join_summary
 from claimloom.operators.quantiles import OCCURRENCES, cumulative_histogram, histogram_mean, quantile
+from claimloom.scratch import materialize
 from claimloom.sources.stores import Location, open_store
 
+_HALF_CENT = 0.005
+
 
 def item_lines(lines: DataFrame) -> DataFrame:
     """The lines that name an `item`."""
@@ -63,17 +65,25 @@ def item_price_distribution(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def overpriced(lines: DataFrame, factor: int, min_lines: int) -> DataFrame:
-    """The lines priced above `factor` times their item's median, among items with `min_lines` lines or more."""
-    priced = priced_lines(lines).withColumn("price", cents("price")).where(F.col("price") > 0)
+    """The lines priced above `factor` times their item's median, among items with `min_lines` lines or more.
+
+    Prices compare in cents. Rounding keeps their order, so only medians and the lines near or above a
+    limit need it.
+    """
+    priced = priced_lines(lines).where(F.col("price") >= _HALF_CENT)
     medians = (
         cumulative_histogram(priced, ["item"], "price")
         .groupBy("item")
         .agg(F.sum(OCCURRENCES).alias("lines"), quantile("price", Fraction(1, 2)).alias("median_price"))
         .where(F.col("lines") >= min_lines)
+        .select("item", cents("median_price").alias("median_price"))
+        .withColumn("near_limit", (F.col("median_price") * factor).cast("double") - _HALF_CENT)
     )
     price, median = F.col("price"), F.col("median_price")
     return (
-        join_summary(priced, medians, ["item"])
+        priced.join(materialize(medians), "item")
+        .where(price >= F.col("near_limit"))
+        .withColumn("price", cents("price"))
         .where(price > median * factor)
         .select(F.col("id").alias("line_id"), "invoice_id", "provider", "item", price, median)
         .withColumn("ratio", ratio(price, median))

@@ -17,10 +17,11 @@ from claimloom.sinks.folders import replacing_writer
 
 _RECORD_END = "\r\n"
 
-# Quotes are doubled, spaces kept and line breaks inside fields left alone, none of which is Spark's default.
+# Quotes are doubled, and spaces, line breaks and NUL characters in fields kept, none of which is Spark's default.
 _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

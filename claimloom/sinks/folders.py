@@ -29,6 +29,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return len(_matches(spark, pattern)) > 0
 
 
+def has_files(spark: SparkSession, location: str) -> bool:
+    """Whether a location, which must exist, is a file or a folder with any file in it."""
+    file_system, path = hadoop_path(spark, location)
+    return file_system.listFiles(path, True).hasNext()
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files in a folder."""
     file_system, path = hadoop_path(spark, folder)

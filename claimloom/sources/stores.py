@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimloom.scratch import new_folder
 from claimloom.session import prepare, side_by_side
-from claimloom.sinks.folders import qualified, replace_parquet
+from claimloom.sinks.folders import has_files, qualified, replace_parquet
 from claimloom.sources.schemas import JOIN_KEYS, SCHEMAS, conform
 
 # The row index that pandas stores beside the data of a Parquet file.
@@ -73,12 +73,13 @@ class FolderStore(Store):
         return replace_parquet(rows, self.path(f"{name}.parquet"))
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """Like `read`, as a stream of the table's files: one or more that are there now, and all that follow."""
+        """Like `read`, as a stream of the files that are there now or arrive later. The folder may start empty."""
+        location = self.path(f"{name}.parquet")
+        schema = self.load(name).schema if has_files(self.spark, location) else SCHEMAS[name]
         # By default Spark passes over a new file whose time stamp is a week behind the others.
         reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         # Written as a glob, the path may be a single file as well as a folder.
-        files = reader.schema(self.load(name).schema).parquet(self.path(f"{{{name}}}.parquet"))
-        return conform(files, SCHEMAS[name], name)
+        return conform(reader.schema(schema).parquet(self.path(f"{{{name}}}.parquet")), SCHEMAS[name], name)
 
 
 class CatalogStore(Store):

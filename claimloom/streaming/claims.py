@@ -25,8 +25,8 @@ def stream_claims_enrichment(
 ) -> DataFrame:
     """Append the claims of arriving lines to `claims_live`, instead of waiting for the next full refresh."""
     run = StreamRun(spark, source, target, "claims_live", files_per_batch, interval)
-    headers = materialize(claim_headers(ClaimInputs.read(spark, source)))
-    return run.append(attach_lines(run.read("invoice_lines"), headers))
+    inputs = ClaimInputs.read(spark, source, lines=run.read("invoice_lines"))
+    return run.append(attach_lines(inputs.lines, materialize(claim_headers(inputs))))
 
 
 def stream_price_scoring(

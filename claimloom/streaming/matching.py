@@ -41,8 +41,13 @@ def take_in(arrivals: DataFrame, visits: VersionedTable, matches: VersionedTable
         waiting = matches.read().where(~F.col("matched")).join(arrived, "encounter_id", "left_semi")
         # A batch that is repeated after a stop finds its own invoices among the waiting ones.
         invoices = invoices.unionByName(waiting.select(*INVOICE_COLUMNS)).distinct()
-    named = visits.lookup(invoices.select(F.col("encounter_id").alias("visit_id")))
-    matches.upsert(match_invoices(invoices, named))
+    try:
+        # Once cached, the invoices have a known size, and few of them are looked up without shuffling all visits.
+        if invoices.persist().count():
+            named = visits.lookup(invoices.select(F.col("encounter_id").alias("visit_id")))
+            matches.upsert(match_invoices(invoices, named))
+    finally:
+        invoices.unpersist()
 
 
 def stream_invoice_encounter_match(

@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import math
 from datetime import datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
+from itertools import pairwise
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.dates import hour_of
 from claimloom.functions.documents import extract_text, instant, local_time_text, skip_reason
 from claimloom.functions.json_text import json_type, text_fields
-from claimloom.functions.money import cents
+from claimloom.functions.money import cents, line_value
 from claimloom.functions.splits import fold_of, split_of
 from claimloom.functions.text import item, whole_number
 from tests.support import frame_of, rows_of
@@ -35,6 +37,18 @@ def test_cents_rounds_half_up_and_gives_null_for_non_finite_amounts(check):
     check(cents("x"), "double", rounded | {math.nan: None, -math.inf: None, None: None})
 
 
+def test_line_value_equals_decimal_arithmetic_for_small_large_and_unrounded_numbers(spark):
+    def rounded(number: float) -> Decimal:
+        return Decimal(repr(number)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+    random = Random(2)
+    numbers = [round(random.uniform(-1, 1) * 10 ** random.randrange(12), random.randrange(5)) for _ in range(3000)]
+    pairs = [*pairwise(numbers), (999_999_999.99, 99_999.99), (1.005, 0.5), (-0.0, 3.0)]
+    lines = frame_of(spark, "price double, quantity double", [*pairs, (math.nan, 1.0), (1.0, math.inf), (None, 1.0)])
+    expected = [rounded(price) * rounded(quantity) for price, quantity in pairs] + [0, 0, 0]
+    assert [value for (value,) in rows_of(lines.select(line_value()))] == expected
+
+
 def test_whole_number_takes_only_ascii_digits_between_spaces(check):
     numbers = {" 007 ": 7, "+8": 8, "-3": -3, "9" * 18: 10**18 - 1}
     junk = dict.fromkeys(["9" * 19, "1.0", "1e3", "\t6", "6\n", "٣", "", "-", None])

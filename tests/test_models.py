@@ -163,7 +163,7 @@ def test_payment_probabilities_rank_held_out_invoices_and_are_calibrated(spark,
 
 
 def test_every_invoice_is_scored_and_held_out_decisions_change_nothing(spark, awkward_source):
-    inputs = ClaimInputs.read(spark, awkward_source, board=False)
+    inputs = ClaimInputs.read(spark, awkward_source, providers=None)
     outcomes = FolderStore(spark, awkward_source).read("invoice_outcomes")
     scored = rows_of(payment_likelihood(inputs, outcomes))
     labels = "SELECT id, bool_or(paid) FROM invoices LEFT JOIN invoice_outcomes ON invoice_id = id GROUP BY id"
@@ -178,5 +178,5 @@ def test_every_invoice_is_scored_and_held_out_decisions_change_nothing(spark, aw
 @pytest.mark.parametrize("decisions, probability", [("paid", 1.0), ("paid IS NULL", None)])
 def test_payment_model_without_two_kinds_of_decision(spark, awkward_source, decisions, probability):
     outcomes = FolderStore(spark, awkward_source).read("invoice_outcomes").where(decisions)
-    scored = payment_likelihood(ClaimInputs.read(spark, awkward_source, board=False), outcomes)
+    scored = payment_likelihood(ClaimInputs.read(spark, awkward_source, providers=None), outcomes)
     assert {row.probability for row in scored.collect()} == {probability}

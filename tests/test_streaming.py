@@ -86,14 +86,17 @@ def test_batches_of_a_stream_without_state_can_split_hot_keys(spark, awkward_sou
     assert adaptive == ["true"]
 
 
-def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path, target):
+def test_a_stream_can_start_on_an_empty_folder_and_run_until_it_is_stopped(spark, tmp_path, target):
     def wait_for_batch(number: int) -> None:
         deadline = time.monotonic() + 120
         while not Path(target, f"progress/beneficiaries_live/commits/{number}").exists():
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.1)
 
-    source = write_tables(tmp_path / "source", beneficiaries=[("a", "{}")])
+    source = str(tmp_path / "source")
+    Path(source, "beneficiaries.parquet").mkdir(parents=True)
+    assert stream_beneficiaries_load(spark, source, target).count() == 0
+    deliver(source, "beneficiaries", [("a", "{}")])
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(stream_beneficiaries_load, spark, source, target, interval="200 milliseconds")
         try:
