@@ -173,3 +173,16 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             [(random.randint(1, 220), _time(random), random.choice([True, True, False, None])) for _ in range(220)]
         ),
     }
+
+
+def learnable_tables() -> dict[str, list[tuple]]:
+    """The awkward tables with something to learn: a finite price follows the name, and dental bills are refused."""
+    tables, random = awkward_tables(), Random(4)
+
+    def price(name: str | None, old: float | None) -> float | None:
+        is_odd = old is None or not math.isfinite(old)
+        return old if is_odd else round(10 * NAMES.index(name) + random.uniform(-5, 5), 2)
+
+    lines = [(*keys, name, quantity, price(name, old)) for *keys, name, quantity, old in tables["invoice_lines"]]
+    outcomes = [(invoice_id, None, service != "DENTAL") for invoice_id, _, service, *_ in tables["invoices"]]
+    return tables | {"invoice_lines": lines, "invoice_outcomes": outcomes}

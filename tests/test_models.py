@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import date, datetime
+from itertools import pairwise
 from pathlib import Path
 from statistics import fmean
 
@@ -16,23 +17,20 @@ from claimloom.operators.frames import SchemaError
 from claimloom.plans import models
 from claimloom.plans.claims import ClaimInputs, stored_claims
 from claimloom.plans.features.encoding import FEATURES, learn_codes, to_features
-from claimloom.plans.models.backtest import backtest
 from claimloom.plans.models.forest import ForestSettings
 from claimloom.plans.models.payment import calibration, payment_likelihood
 from claimloom.plans.models.price import PriceModel, SavedModels
 from claimloom.plans.models.tuning import tune_forest
 from claimloom.sources.stores import FolderStore
-from tests.support import assert_same_rows, defined_rows, is_held_out, rows_of, run_sql
+from tests.awkward import learnable_tables
+from tests.support import assert_same_rows, defined_rows, is_held_out, rows_of, run_sql, write_tables
 
 SMALL = ForestSettings(trees=4)
 
 
 @pytest.fixture(scope="module")
-def on_sample(spark, sample_source, tmp_path_factory):
-    """Run a price job on the claims of the sample tables, which are stored once for all tests."""
-    target = str(tmp_path_factory.mktemp("models"))
-    stored_claims(spark, sample_source, target)
-    return lambda job: job(spark, sample_source, target, refresh=False)
+def learnable_source(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("learnable"), **learnable_tables())
 
 
 @pytest.fixture(scope="module")
@@ -53,24 +51,26 @@ def with_other_test_prices(claims):
     return claims.withColumn("price", F.col("price") + F.when(split_of("invoice_linesid") == "test", 1e6).otherwise(0))
 
 
-def test_the_forest_beats_the_mean_price(on_sample, sample_source):
-    priced = priced_claims(sample_source)
+@pytest.mark.parametrize("tables", ["learnable_source", "sample_source"])
+def test_the_forest_beats_the_mean_price(spark, request, tables):
+    source = request.getfixturevalue(tables)
+    priced = priced_claims(source)
     train, test = ([row for row in priced if is_held_out(row["invoice_linesid"]) == held] for held in (False, True))
-    (report,) = on_sample(models.price_forest_train).collect()
+    (report,) = models.price_forest_train(spark, source).collect()
     assert report[:4] == (128, *baseline(train, test))
     assert report.mse < 0.4 * report.baseline_mse
 
 
-def test_the_forest_relies_on_what_is_billed_and_not_on_dates(on_sample):
-    ranked = on_sample(models.price_forest_importance).orderBy("rank").collect()
+def test_the_forest_relies_on_what_is_billed_and_not_on_dates(spark, learnable_source):
+    ranked = models.price_forest_importance(spark, learnable_source).orderBy("rank").collect()
     shares = [row.importance for row in ranked]
     assert sorted(row.feature for row in ranked) == sorted(FEATURES) and ranked[0].feature == "invoice_linesname"
     assert shares == sorted(shares, reverse=True) and sum(shares) == pytest.approx(1)
     assert sum(row.importance for row in ranked if row.feature.endswith(("_day", "_month"))) < 0.05
 
 
-def test_stacking_beats_the_forest(on_sample):
-    rows = on_sample(models.price_stacked_model).toPandas()
+def test_stacking_beats_the_forest(spark, sample_source):
+    rows = models.price_stacked_model(spark, sample_source).toPandas()
     assert ((rows.stacked_price - rows.price) ** 2).mean() < 0.5 * ((rows.forest_price - rows.price) ** 2).mean()
 
 
@@ -123,8 +123,8 @@ def test_features_need_every_column_that_they_drop_expand_or_encode(claims):
             to_features(claims.drop(column), codes)
 
 
-def test_tuning_picks_the_lowest_error_and_the_winner_beats_the_mean_price(on_sample):
-    winner, *others = on_sample(models.price_forest_tuning).orderBy("cv_mse").collect()
+def test_tuning_picks_the_lowest_error_and_the_winner_beats_the_mean_price(spark, learnable_source):
+    winner, *others = models.price_forest_tuning(spark, learnable_source).orderBy("cv_mse").collect()
     assert winner.chosen and winner.test_mse < 0.4 * winner.baseline_mse
     assert [(row.chosen, row.test_mse, row.baseline_mse) for row in others] == [(False, None, winner.baseline_mse)] * 3
 
@@ -134,13 +134,15 @@ def test_test_prices_take_no_part_in_tuning(claims):
     assert other.cv_mse == pytest.approx(plain.cv_mse) and other.test_mse != plain.test_mse
 
 
-def test_a_backtest_learns_from_the_past_only(spark, sample_source):
-    dated = [row for row in priced_claims(sample_source) if row["invoice_date"]]
-    past = [row for row in dated if row["invoice_date"] < datetime(2024, 4, 1)]
-    quarter = [row for row in dated if datetime(2024, 4, 1) <= row["invoice_date"] < datetime(2024, 7, 1)]
-    report = backtest(stored_claims(spark, sample_source, None), [date(2024, 4, 1)], SMALL).first()
-    assert report[:4] == (date(2024, 4, 1), *baseline(past, quarter))
-    assert report.mse < 0.5 * report.baseline_mse
+def test_a_backtest_learns_from_the_past_only(spark, learnable_source):
+    dated = [row for row in priced_claims(learnable_source) if row["invoice_date"]]
+    bounds = [datetime(2024, month, 1) for month in (1, 4, 7, 10)] + [datetime(2025, 1, 1)]
+    reports = models.price_forest_backtest(spark, learnable_source).orderBy("quarter_start").collect()
+    for report, (start, end) in zip(reports, pairwise(bounds), strict=True):
+        past = [row for row in dated if row["invoice_date"] < start]
+        quarter = [row for row in dated if start <= row["invoice_date"] < end]
+        assert report[:4] == (start.date(), *baseline(past, quarter))
+        assert report.mse < 0.5 * report.baseline_mse
 
 
 def test_without_claims_there_are_no_errors_to_report(spark, empty_source):
@@ -162,6 +164,11 @@ def test_payment_probabilities_rank_held_out_invoices_and_are_calibrated(spark,
     assert np.average(abs(bands.paid_rate - bands.mean_probability), weights=bands.invoices) < 0.04
 
 
+def test_the_payment_model_finds_a_plain_rule_among_awkward_rows(spark, learnable_source):
+    test = models.invoice_payment_likelihood(spark, learnable_source).where("split = 'test'").toPandas()
+    assert test.label.nunique() == 2 and ((test.probability > 0.5) == test.label).all()
+
+
 def test_every_invoice_is_scored_and_held_out_decisions_change_nothing(spark, awkward_source):
     inputs = ClaimInputs.read(spark, awkward_source, providers=None)
     outcomes = FolderStore(spark, awkward_source).read("invoice_outcomes")
