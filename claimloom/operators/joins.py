@@ -21,11 +21,11 @@ def join_summary(
     """Join `rows` to a `summary` that has just been aggregated by the join key.
 
     Spark would run such a join inside the aggregate's own partitions, where adaptive execution
-    cannot split a hot key of `rows`. Rebalancing the summary first gives both sides a shuffle of
-    their own, which it can split, and reveals the summary's true size, so that a small one is
-    broadcast.
+    cannot split a hot key of `rows`. Passing the summary's keys through an expression that changes
+    nothing hides their partitioning. Both sides then get a shuffle of their own, which can be split,
+    and which reveals the summary's true size, so that a small one is broadcast.
     """
-    summary = summary.hint("rebalance")
+    summary = summary.withColumns({name: F.greatest(name, name) for name in on})
     if not nulls_equal:
         return rows.join(summary, list(on), how)
     renamed = {name: f"_summary_{name}" for name in on}

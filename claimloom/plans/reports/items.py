@@ -60,7 +60,7 @@ def price_distribution(lines: DataFrame) -> DataFrame:
 
 
 def item_price_distribution(spark: SparkSession, source: Location) -> DataFrame:
-    """Give the exact spread of unit prices for each billed item, as a reference tariff."""
+    """Give the exact spread of unit prices for each billed item, as a tariff to compare against."""
     return price_distribution(open_store(spark, source).read("invoice_lines"))
 
 

@@ -6,13 +6,13 @@ import csv
 import io
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from claimloom.operators.frames import literal_rows
-from claimloom.operators.ordered import index_in_partition, with_position
-from claimloom.scratch import materialize_measured
+from claimloom.operators.ordered import index_in_partition
+from claimloom.scratch import materialize, materialize_measured
 from claimloom.sinks.folders import replacing_writer
 
 _RECORD_END = "\r\n"
@@ -70,8 +70,12 @@ def read_extract(spark: SparkSession, folder: str, fields: Sequence[str], header
 def read_numbered_extract(spark: SparkSession, folder: str, fields: Sequence[str], header: bool = True) -> DataFrame:
     """The records of an extract with `record_no`, from 1 across its files in name order."""
     place = {"_file": F.input_file_name(), "_place": F.monotonically_increasing_id()}
-    numbered = with_position(read_extract(spark, folder, fields, header).withColumns(place), list(place), "record_no")
-    return numbered.drop(*place)
+    records = materialize(read_extract(spark, folder, fields, header).withColumns(place))
+    # A file is read by one task, so its places have no gaps and need only one shift. There is a file per
+    # shuffle partition at most, which bounds this window and broadcast.
+    shift = F.sum(F.count("*")).over(Window.orderBy("_file")) - F.max("_place")
+    shifted = records.join(F.broadcast(records.groupBy("_file").agg(shift.alias("_shift"))), "_file")
+    return shifted.select((F.col("_place") + F.col("_shift")).alias("record_no"), "*").drop(*place, "_shift")
 
 
 def _record(values: list[Column]) -> Column:

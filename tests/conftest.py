@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import LIKE_A_CLUSTER, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -54,8 +54,7 @@ def configure(spark):
 
 @pytest.fixture
 def like_a_cluster(configure):
-    """Treat small tables as large ones: keep them in many partitions, and join them by shuffling."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(LIKE_A_CLUSTER)
 
 
 @pytest.fixture(scope="session")

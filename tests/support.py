@@ -19,6 +19,12 @@ from pyspark.sql.types import StructType
 from claimloom.definitions import definition
 from claimloom.sources.schemas import SCHEMAS
 
+# Settings that treat small tables as large ones: they stay in many partitions, and are joined by shuffling.
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def _arrow_table(schema: StructType, rows: Iterable[Sequence]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))

@@ -2,25 +2,38 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from claimloom.definitions import definition_files
 from claimloom.jobs import JOBS
-from tests.support import assert_as_defined
+from tests.support import LIKE_A_CLUSTER, assert_as_defined, plan_of
 
 EXACT_JOBS = [name for name in JOBS if name in definition_files()]
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_awkward_rows_with_shuffled_joins(spark, like_a_cluster, awkward_source, name):
-    assert_as_defined(JOBS[name](spark, awkward_source), awkward_source, name)
+@pytest.fixture(scope="module", params=["awkward_source", "small_source", "empty_source"])
+def comparisons(request, spark):
+    """The selected jobs' comparisons on one source. They run several at a time, as each is mostly waiting."""
+    source, session = request.getfixturevalue(request.param), spark.newSession()
+    if request.param == "awkward_source":
+        for key, value in LIKE_A_CLUSTER.items():
+            session.conf.set(key, value)
 
+    def compare(name: str) -> None:
+        result = JOBS[name](session, source)
+        plan = plan_of(result)
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+        assert_as_defined(result, source, name)
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_sample_tables(spark, small_source, name):
-    assert_as_defined(JOBS[name](spark, small_source), small_source, name)
+    cases = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_empty_tables(spark, empty_source, name):
-    assert_as_defined(JOBS[name](spark, empty_source), empty_source, name)
+def test_a_job_gives_the_rows_of_its_definition_without_cross_joins(comparisons, name):
+    comparisons[name].result()
