@@ -1,8 +1,8 @@
 """Run a claims job on Spark.
 
-A location is a folder on any file system that Spark can reach, `catalog:<database>` for tables in the
-session's catalog, or `database:<file>` for a relational database whose JDBC options are in that
-JSON file, which keeps passwords off the command line.
+A location is a folder of Parquet tables on any file system that Spark can reach, `json:<folder>` for one
+of JSON lines, `catalog:<database>` for tables in the session's catalog, or `database:<file>` for a
+relational database whose JDBC options are in that JSON file, which keeps passwords off the command line.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from claimloom.jobs import JOBS
 from claimloom.session import build_session, size_shuffles
 from claimloom.sinks.folders import size_in_bytes
-from claimloom.sources.stores import CatalogStore, FolderStore, JdbcStore, Store
+from claimloom.sources.stores import CatalogStore, FolderStore, JdbcStore, JsonStore, Store
 
 _LOCATIONS = ("source", "target", "warehouse", "save_in")
 
@@ -27,6 +27,8 @@ _LOCATIONS = ("source", "target", "warehouse", "save_in")
 def parse_location(spark: SparkSession, text: str) -> Store:
     """The store that a location on the command line names."""
     kind, _, rest = text.partition(":")
+    if kind == "json":
+        return JsonStore(spark, rest)
     if kind == "catalog":
         return CatalogStore(spark, rest)
     if kind == "database":

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.dates import days_between
 from claimloom.functions.money import LINE_VALUE, cents, line_value
-from claimloom.operators.frames import first_per_key, stack
+from claimloom.operators.frames import first_per_key
 from claimloom.operators.joins import join_summary
 from claimloom.operators.rules import first_that_applies
 from claimloom.plans.invoices import line_totals, with_visit
@@ -81,9 +81,10 @@ def resubmissions(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     twin in the original, so an original's lines are not repeated for each of its copies.
     """
     copies = materialize(copies_of_originals(invoices))
-    involved = stack([copies.select("invoice_id"), copies.select(F.col("original_id").alias("invoice_id"))])
+    involved = copies.select(F.explode(F.array("invoice_id", "original_id")).alias("invoice_id")).distinct()
     tally = ["name", "quantity", "price", "count"]
-    tallies = materialize(lines.join(involved, "invoice_id", "left_semi").groupBy("invoice_id", *tally[:-1]).count())
+    compared_lines = join_summary(lines, involved, ["invoice_id"], "left_semi")
+    tallies = materialize(compared_lines.groupBy("invoice_id", *tally[:-1]).count())
     of_originals = tallies.withColumnRenamed("invoice_id", "original_id")
 
     of_copies, twins = tallies.join(copies, "invoice_id"), of_originals.withColumn("twin", F.lit(True))

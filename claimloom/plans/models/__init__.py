@@ -1,4 +1,8 @@
-"""Models that predict a claim line's price, and whether an invoice will be paid."""
+"""Models that predict a claim line's price, and whether an invoice will be paid.
+
+The price jobs learn from the `claims` table in their target. They rebuild it from the source first,
+unless `refresh` is off because a full refresh has just written it.
+"""
 
 from claimloom.plans.models.backtest import price_forest_backtest
 from claimloom.plans.models.payment import invoice_payment_likelihood, payment_model_calibration

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.documents import member_of, skip_reason
 from claimloom.functions.json_text import text_fields, typed_fields
 from claimloom.operators.frames import first_per_key
-from claimloom.sources.schemas import SCHEMAS, conform
+from claimloom.sources.schemas import SCHEMAS
 from claimloom.sources.stores import Location, open_store
 
 PROFILE_FIELDS = ("name", "gender", "payer_code")
@@ -18,7 +18,7 @@ PROFILE_FIELDS = ("name", "gender", "payer_code")
 
 def read_documents(spark: SparkSession, source: Location, collection: str = "beneficiaries") -> DataFrame:
     """A collection in the source, as rows of `doc_id` and the JSON text `doc`."""
-    return conform(open_store(spark, source).load(collection), SCHEMAS["beneficiaries"], collection)
+    return open_store(spark, source).read(collection, SCHEMAS["beneficiaries"])
 
 
 def _with_parsed(documents: DataFrame, name: str, parsed: Column) -> DataFrame:

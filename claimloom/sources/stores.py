@@ -1,4 +1,4 @@
-"""Places that hold named tables: a folder of Parquet tables, a catalog database or a relational one.
+"""Places that hold named tables: a folder of Parquet or JSON files, a catalog database or a relational one.
 
 Jobs take their source and target as a store, or as a path, which stands for a folder store.
 """
@@ -12,10 +12,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from claimloom.scratch import new_folder
 from claimloom.session import prepare, side_by_side
-from claimloom.sinks.folders import has_files, qualified, replace_parquet
+from claimloom.sinks.folders import has_files, qualified, replace_parquet, replacing_writer
 from claimloom.sources.schemas import JOIN_KEYS, SCHEMAS, conform
 
 # The row index that pandas stores beside the data of a Parquet file.
@@ -41,9 +43,9 @@ class Store(ABC):
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table, whether or not it exists, and return it as read back."""
 
-    def read(self, name: str) -> DataFrame:
-        """A source table, checked against its expected columns and reduced to them."""
-        return conform(self.load(name), SCHEMAS[name], name)
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """A source table, checked against its expected columns, or those of `schema`, and reduced to them."""
+        return conform(self.load(name), schema or SCHEMAS[name], name)
 
     def read_all(self, *names: str) -> list[DataFrame]:
         """Several source tables, whose files are listed and checked at the same time."""
@@ -76,10 +78,38 @@ class FolderStore(Store):
         """Like `read`, as a stream of the files that are there now or arrive later. The folder may start empty."""
         location = self.path(f"{name}.parquet")
         schema = self.load(name).schema if has_files(self.spark, location) else SCHEMAS[name]
-        # By default Spark passes over a new file whose time stamp is a week behind the others.
-        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         # Written as a glob, the path may be a single file as well as a folder.
-        return conform(reader.schema(schema).parquet(self.path(f"{{{name}}}.parquet")), SCHEMAS[name], name)
+        files = self._arrivals(files_per_batch).schema(schema).parquet(self.path(f"{{{name}}}.parquet"))
+        return conform(files, SCHEMAS[name], name)
+
+    def _arrivals(self, files_per_batch: int) -> DataStreamReader:
+        # By default Spark passes over a new file whose time stamp is a week behind the others.
+        return self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+class JsonStore(FolderStore):
+    """Tables as JSON lines in `<folder>/<name>.json`, the form in which exports and web answers are landed.
+
+    A `doc` or `body` may be nested as it came, and is read as its text. A missing key gives null; a line that
+    does not fit the table's types fails the job.
+    """
+
+    _OPTIONS = {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+
+    def load(self, name: str) -> DataFrame:
+        return self.spark.read.options(**self._OPTIONS).json(self.path(f"{name}.json"))
+
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        return self.spark.read.options(**self._OPTIONS).json(self.path(f"{name}.json"), schema or SCHEMAS[name])
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        folder = self.path(f"{name}.json")
+        replacing_writer(rows, folder).options(**self._OPTIONS).json(folder)
+        return self.read(name, rows.schema)
+
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
+        reader = self._arrivals(files_per_batch).options(**self._OPTIONS)
+        return reader.json(self.path(f"{{{name}}}.json"), SCHEMAS[name])
 
 
 class CatalogStore(Store):
@@ -110,7 +140,7 @@ class CatalogStore(Store):
 
 
 class JdbcStore(Store):
-    """Tables of a relational database, read in parallel by ranges of `id` and written in batches.
+    """Tables of a relational database, read in parallel by ranges of their first column and written in batches.
 
     `options` are Spark's JDBC options: `url`, `user`, `password` and so on. They are handed to Spark
     and appear in no log line or message of this library. `connections` bounds the number of
@@ -130,14 +160,15 @@ class JdbcStore(Store):
 
     def load(self, name: str) -> DataFrame:
         table = self._query(dbtable=name)
-        if dict(table.dtypes).get("id") not in ("int", "bigint"):
+        key, key_type = table.dtypes[0]
+        if key_type not in ("int", "bigint"):
             return table
-        bounds = self._query(query=f"SELECT min(id) AS low, max(id) AS high FROM {name}")
+        bounds = self._query(query=f"SELECT min({key}) AS low, max({key}) AS high FROM {name}")
         low, high = bounds.select([F.col(bound).cast("bigint") for bound in bounds.columns]).first()
         if low == high:
             return table
         return self._query(
-            dbtable=name, partitionColumn="id", lowerBound=low, upperBound=high, numPartitions=self.connections
+            dbtable=name, partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self.connections
         )
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from claimloom.cli import build_parser, main, parse_location
 from claimloom.jobs import JOBS
-from claimloom.sources.stores import CatalogStore, FolderStore, JdbcStore
+from claimloom.sources.stores import CatalogStore, FolderStore, JdbcStore, JsonStore
 from tests.support import assert_as_defined
 
 
@@ -45,5 +45,5 @@ def test_locations(spark, tmp_path):
     options = tmp_path / "options.json"
     # This address is made up for the test.
     options.write_text(json.dumps({"url": "jdbc:postgresql://database.invalid/claims"}))
-    stores = [parse_location(spark, text) for text in ("s3a://bucket/claims", "catalog:claims", f"database:{options}")]
-    assert list(map(type, stores)) == [FolderStore, CatalogStore, JdbcStore]
+    texts = ["hdfs:///claims", "json:hdfs:///exports", "catalog:claims", f"database:{options}"]
+    assert [type(parse_location(spark, text)) for text in texts] == [FolderStore, JsonStore, CatalogStore, JdbcStore]

@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from claimloom.operators.frames import SchemaError
+from claimloom.plans.beneficiaries import beneficiaries_csv_extract
 from claimloom.scratch import materialize, shared_folder
 from claimloom.session import prepare, size_shuffles
 from claimloom.sources.schemas import SCHEMAS, conform
-from claimloom.sources.stores import CatalogStore, FolderStore, JdbcStore, open_target, open_target_folder
-from tests.support import assert_same_rows, frame_of
+from claimloom.sources.stores import CatalogStore, FolderStore, JdbcStore, JsonStore, open_target, open_target_folder
+from claimloom.streaming import stream_claims_enrichment
+from tests.support import assert_as_defined, assert_same_rows, frame_of
 
 # These connection settings are made up for the tests.
 CONNECTION = {"url": "jdbc:postgresql://database.invalid/claims", "user": "loader", "password": "made-up"}
@@ -64,6 +66,19 @@ def test_jobs_that_write_files_refuse_a_database(spark, awkward_source):
         open_target_folder(spark, CatalogStore(spark, "default"), awkward_source)
 
 
+def test_sources_landed_as_json_give_the_same_claims(spark, awkward_source, target):
+    files, landed = FolderStore(spark, awkward_source), JsonStore(spark, target)
+    for name in ("invoices", "invoice_lines", "encounters", "cards", "board_responses"):
+        landed.replace(name, files.read(name))
+    assert_as_defined(stream_claims_enrichment(spark, landed), awkward_source, "claims")
+
+
+def test_nested_documents_of_any_collection_keep_missing_and_null_apart(spark, tmp_path):
+    (tmp_path / "payers.json").write_text('{"doc_id": "b", "doc": {"code": null}}\n{"doc_id": "a", "doc": {}}\n')
+    records = beneficiaries_csv_extract(spark, JsonStore(spark, tmp_path), collection="payers", fields=["code"])
+    assert_same_rows(records, [(1, "Null"), (2, "")])
+
+
 def test_a_catalog_table_is_replaced_whether_or_not_it_exists(spark):
     store = CatalogStore(spark, "default")
     store.replace("replaced", spark.range(5))
