@@ -34,16 +34,18 @@ def price_effects(lines: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.sum(F.log("price")).alias("log_total"))
     )
     count, item_mean = F.col("lines"), F.col("item_mean")
+    centred = join_summary(cells, _item_means(cells, F.col("log_total")), ["item"])
+    # An item that one provider alone bills says nothing about that provider, and free text makes many such items.
+    shared = materialize(centred.where(count < F.col("item_lines")).select("provider", "item", "lines"))
 
     def multiply(effects: DataFrame) -> DataFrame:
-        means = _item_means(cells.join(effects, "provider"), count * F.col("value"))
-        deviations = join_summary(cells, means, ["item"]).join(effects, "provider").groupBy("provider")
-        return deviations.agg((F.sum(count * (F.col("value") - item_mean)) + F.max("value")).alias("product"))
+        valued = shared.join(effects, "provider")
+        deviations = join_summary(valued, _item_means(valued, count * F.col("value")), ["item"])
+        terms = deviations.select("provider", (count * (F.col("value") - item_mean)).alias("value")).union(effects)
+        return terms.groupBy("provider").agg(F.sum("value").alias("product"))
 
     equations = materialize(
-        join_summary(cells, _item_means(cells, F.col("log_total")), ["item"])
-        .groupBy("provider")
-        .agg(
+        centred.groupBy("provider").agg(
             F.sum(count).alias("lines"),
             F.count("*").alias("items"),
             F.sum(F.col("log_total") - count * item_mean).alias("right_side"),

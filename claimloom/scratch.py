@@ -36,11 +36,11 @@ def new_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `frame` once and return it as a stored table, whose true size Spark then knows."""
     spark = frame.sparkSession
     path = f"{new_folder(spark)}/rows"
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 
 

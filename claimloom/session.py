@@ -30,6 +30,8 @@ SOURCE_BYTES_PER_PARTITION = 128 * 1024 * 1024
 MAX_PARTITIONS = 100_000
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
+MAX_STEPS_AT_ONCE = 16
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the library's default settings, keeping any value that the caller has set."""
@@ -55,6 +57,6 @@ def build_session(name: str = "claimloom") -> SparkSession:
 
 def side_by_side(spark: SparkSession, steps: Sequence[Callable]) -> list:
     """Run independent steps at the same time, so that their Spark jobs share the cluster; return their results."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(MAX_STEPS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [job.result() for job in running]

@@ -13,11 +13,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimloom.functions.splits import split_of
-from claimloom.operators.frames import SchemaError
+from claimloom.operators.frames import SchemaError, stack
 from claimloom.plans import models
 from claimloom.plans.claims import ClaimInputs, stored_claims
 from claimloom.plans.features.encoding import FEATURES, learn_codes, to_features
-from claimloom.plans.models.forest import ForestSettings
+from claimloom.plans.features.holdout import side
+from claimloom.plans.models.forest import ForestSettings, TrainingSet, as_examples
 from claimloom.plans.models.payment import calibration, payment_likelihood
 from claimloom.plans.models.price import PriceModel, SavedModels
 from claimloom.plans.models.tuning import tune_forest
@@ -99,6 +100,27 @@ def test_neither_test_prices_nor_row_order_change_predictions(claims):
     assert_same_rows(other.score(claims), rows_of(model.score(claims)))
 
 
+@pytest.mark.parametrize("examples, groves", [(1, 1), (900_000, 1), (3_500_000, 7), (10**12, 128)])
+def test_only_large_training_sets_are_divided_and_all_trees_are_grown(examples, groves):
+    trees = [grove.trees for grove in ForestSettings().groves(examples)]
+    assert len(trees) == groves and sum(trees) == 128 and max(trees) - min(trees) <= 1
+
+
+def test_groves_share_all_examples_and_predict_well_after_saving(spark, learnable_source, target, monkeypatch):
+    claims = stored_claims(spark, learnable_source, None)
+    codes = learn_codes(claims)
+    training = TrainingSet.of(as_examples(to_features(side(claims, "train"), codes)))
+    assert_same_rows(stack(training.divided(3)), rows_of(training.examples))
+
+    monkeypatch.setattr("claimloom.plans.models.forest.EXAMPLES_PER_LEAF", training.count // (3 * 2**5))
+    SavedModels(spark, target).save(PriceModel(codes, training.fit(ForestSettings(trees=16))))
+    model = SavedModels(spark, target).latest()
+    assert [len(grove.trees) for grove in model.forest.groves] == [6, 5, 5]
+    report = model.errors(side(claims, "test")).first()
+    assert report.mse < 0.4 * report.baseline_mse
+    assert sum(model.forest.importances().values()) == pytest.approx(1)
+
+
 @pytest.mark.parametrize("price", [None, 0.1])
 def test_a_model_of_no_or_constant_prices_survives_saving(spark, claims, target, price):
     saved = SavedModels(spark, target)
