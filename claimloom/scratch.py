@@ -10,6 +10,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from claimloom.session import is_local
 from claimloom.sinks.folders import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="claimloom-"))
     return context.getCheckpointDir()

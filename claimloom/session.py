@@ -24,28 +24,47 @@ DEFAULT_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# On one machine a whole table may be smaller than a cluster's partition, and a hot key still stalls it.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
+}
+
 # This much Parquet takes about a gigabyte as rows. Beyond the maximum, keeping track of the shuffle
 # blocks costs more than letting sorts spill.
 SOURCE_BYTES_PER_PARTITION = 128 * 1024 * 1024
 MAX_PARTITIONS = 100_000
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 MAX_STEPS_AT_ONCE = 16
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def _is_unset(spark: SparkSession, key: str) -> bool:
+    return spark.conf.get(key, None) is None
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the library's default settings, keeping any value that the caller has set."""
-    for key, value in DEFAULT_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
+    settings = DEFAULT_SETTINGS | LOCAL_SETTINGS if is_local(spark) else DEFAULT_SETTINGS
+    for key, value in settings.items():
+        if _is_unset(spark, key):
             spark.conf.set(key, value)
     return spark
 
 
 def size_shuffles(spark: SparkSession, source_bytes: int) -> None:
-    """Unless the caller has chosen a number, take enough shuffle partitions for each to fit a task's memory."""
-    if spark.conf.get(_PARTITIONS_SETTING, None) is None:
+    """Unless the caller has chosen a number, take enough shuffle partitions for each to fit a task's memory.
+
+    The state of streams keeps its own number, `spark.sql.shuffle.partitions`, which their first run fixes.
+    """
+    if _is_unset(spark, PARTITIONS_SETTING) and _is_unset(spark, "spark.sql.shuffle.partitions"):
         partitions = max(spark.sparkContext.defaultParallelism, math.ceil(source_bytes / SOURCE_BYTES_PER_PARTITION))
-        spark.conf.set(_PARTITIONS_SETTING, min(partitions, MAX_PARTITIONS))
+        spark.conf.set(PARTITIONS_SETTING, min(partitions, MAX_PARTITIONS))
 
 
 def build_session(name: str = "claimloom") -> SparkSession:

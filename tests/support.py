@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-import io
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -83,10 +81,8 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 
 def plan_of(frame: DataFrame) -> str:
-    """A frame's physical plan as text."""
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    """The text that `explain("formatted")` would print."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def _sort_key(row: Sequence) -> list:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from claimloom.operators.frames import SchemaError
 from claimloom.plans.beneficiaries import beneficiaries_csv_extract
 from claimloom.scratch import materialize, shared_folder
-from claimloom.session import prepare, size_shuffles
+from claimloom.session import PARTITIONS_SETTING, prepare, size_shuffles
 from claimloom.sources.schemas import SCHEMAS, conform
 from claimloom.sources.stores import CatalogStore, FolderStore, JdbcStore, JsonStore, open_target, open_target_folder
 from claimloom.streaming import stream_claims_enrichment
@@ -139,11 +139,10 @@ def test_the_callers_settings_are_kept(spark, configure):
 
 
 @pytest.mark.parametrize("source_bytes, partitions", [(2**40, "8192"), (100 * 2**40, "100000")])
-def test_shuffles_are_sized_to_the_source_unless_the_caller_did(spark, configure, source_bytes, partitions):
-    setting = "spark.sql.shuffle.partitions"
-    configure({setting: "3"})
-    size_shuffles(spark, source_bytes)
-    assert spark.conf.get(setting) == "3"
-    spark.conf.unset(setting)
-    size_shuffles(spark, source_bytes)
-    assert spark.conf.get(setting) == partitions
+def test_shuffles_are_sized_to_the_source_unless_the_caller_did(spark, source_bytes, partitions):
+    session = spark.newSession()
+    size_shuffles(session, source_bytes)
+    assert session.conf.get(PARTITIONS_SETTING, None) is None
+    session.conf.unset("spark.sql.shuffle.partitions")
+    size_shuffles(session, source_bytes)
+    assert session.conf.get(PARTITIONS_SETTING) == partitions
