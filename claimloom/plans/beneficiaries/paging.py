@@ -56,12 +56,16 @@ def beneficiaries_page_after_cursor(
     return page_after(read_documents(spark, source), cursor, page_size)
 
 
+def _skip_reasons(documents: DataFrame) -> DataFrame:
+    """Each `doc_id` with why it is `skipped`, if it is; stored, so that sorting does not parse twice."""
+    return materialize(with_fields(documents).select("doc_id", skip_reason(F.col("fields")).alias("skipped")))
+
+
 def page_ledger(documents: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """One row per page: its key range, and how many documents an extract fetches, writes and skips."""
     check_page_size(page_size)
-    keys = materialize(with_fields(documents).select("doc_id", skip_reason(F.col("fields")).alias("skipped")))
     page_no = F.expr(f"(position - 1) div {page_size}").alias("page_no")
-    pages = with_position(keys, ["doc_id"], "position").groupBy(page_no).agg(
+    pages = with_position(_skip_reasons(documents), ["doc_id"], "position").groupBy(page_no).agg(
         F.min("doc_id").alias("first_doc_id"),
         F.max("doc_id").alias("last_doc_id"),
         F.count("*").alias("fetched"),
@@ -85,9 +89,11 @@ def pages_up_to_limit(documents: DataFrame, limit: int, page_size: int = PAGE_SI
     """
     if limit < 0:
         return documents
-    is_enough = (F.col("fetched") == page_size) & (F.col("written_so_far") >= limit)
+    counts = {"fetched": running_sum(F.lit(1)), "written": running_sum(F.col("skipped").isNull().cast("int"))}
+    is_enough = (F.col("fetched") % page_size == 0) & (F.col("written") >= limit)
     for candidates in filter(None, [_leading(documents, limit + page_size), documents]):
-        last_key = page_ledger(candidates, page_size).where(is_enough).agg(F.min("last_doc_id")).first()[0]
+        so_far = scan(_skip_reasons(candidates), [], ["doc_id"], **counts)
+        last_key = so_far.where(is_enough).agg(F.min("doc_id")).first()[0]
         if last_key is not None:
             return documents.where(F.col("doc_id") <= last_key)
     return documents
