@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.joins import join_summary
-from claimloom.scratch import materialize, materialize_measured
+from claimloom.scratch import materialize, materialize_measured, release
 
 # PageRank steps that run as one Spark job before the scores are stored and compared.
 _STEPS_PER_JOB = 12
@@ -31,10 +31,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     node, neighbour, lowest = F.col("node"), F.col("neighbour"), F.col("lowest")
     links = edges.toDF("node", "neighbour").where(node != neighbour)
+    earlier = []
     while True:
         # In a finished star a node is the lowest around, or else has only that lowest one as neighbour.
         unfinished = F.count_if((lowest != node) & (lowest != neighbour))
         around, found = materialize_measured(_with_lowest_neighbour(_both_ways(links)), unfinished=unfinished)
+        release(*earlier)
+        earlier = [around]
         large_star = around.where(neighbour > node).select(neighbour.alias("node"), lowest.alias("neighbour"))
         if not found["unfinished"]:
             return large_star.toDF("node", "component").distinct()
@@ -69,5 +72,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
             passed_on = links.join(scores.hint("shuffle_hash"), "node")
             scores = passed_on.groupBy(F.col("target").alias("node")).agg(received)
         compared = scores.join(before.withColumnRenamed("score", "before"), "node")
+        earlier = stored
         stored, found = materialize_measured(compared, moved=F.sum(F.abs(F.col("score") - F.col("before"))), **totals)
+        release(earlier)
+    release(links)
     return stored.select("node", (F.col("score") / found["score"]).alias("score"))

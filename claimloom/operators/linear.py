@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.scratch import materialize_measured
+from claimloom.scratch import materialize_measured, release
 
 MAX_STEPS = 2000
 
@@ -30,6 +30,7 @@ def conjugate_gradient(
     zero = F.lit(0.0)
     state = equations.withColumns({"solution": zero, "residual": F.col("right_side"), "direction": zero, "image": zero})
     last_fit = last_curvature = 0.0
+    earlier = []
     for _ in range(MAX_STEPS):
         state = state.withColumn("value", residual / F.col("diagonal"))
         state, sums = materialize_measured(
@@ -38,6 +39,8 @@ def conjugate_gradient(
             fit=F.sum(residual * value),
             curvature=F.sum(product * value),
         )
+        release(*earlier)
+        earlier = [state]
         if (sums["error"] or 0.0) <= tolerance**2:
             return state.select(*equations.columns, "solution")
 

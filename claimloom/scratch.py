@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -14,6 +17,10 @@ from claimloom.session import is_local
 from claimloom.sinks.folders import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The folder that `materialize` made for each table. Nothing else can be released.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,9 +47,11 @@ def new_folder(spark: SparkSession) -> str:
 def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `frame` once and return it as a stored table, whose true size Spark then knows."""
     spark = frame.sparkSession
-    path = f"{new_folder(spark)}/rows"
-    frame.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = new_folder(spark)
+    frame.write.parquet(f"{folder}/rows", partitionBy=partition_by)
+    stored = spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+    _folders[stored] = folder
+    return stored
 
 
 def materialize_measured(frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
@@ -50,3 +59,27 @@ def materialize_measured(frame: DataFrame, **figures: Column) -> tuple[DataFrame
     observation = Observation()
     stored = materialize(frame.observe(observation, *[figure.alias(name) for name, figure in figures.items()]))
     return stored, dict.fromkeys(figures) | observation.get
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the folders of tables from `materialize` that no plan will read again."""
+    for table in tables:
+        file_system, path = hadoop_path(table.sparkSession, _folders.pop(table))
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each write as it ends, instead of at some later garbage collection.
+
+    This suits a chain of steps that each store their result. A value that the caller has set is kept.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
