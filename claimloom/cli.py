@@ -1,4 +1,4 @@
-"""Run a claims job on Spark.
+"""Run a job on Spark.
 
 A location is a folder of Parquet tables on any file system that Spark can reach, `json:<folder>` for one
 of JSON lines, `catalog:<database>` for tables in the session's catalog, or `database:<file>` for a
@@ -11,7 +11,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -60,18 +60,18 @@ def _add_job(commands, name: str, job: Callable) -> None:
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print; default: 20")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser with one command per job, whose options are the job's keyword arguments."""
     parser = argparse.ArgumentParser(prog="claimloom", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         _add_job(commands, name, job)
     return parser
 
 
-def main(command_line: Sequence[str] | None = None) -> None:
+def main(command_line: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job that the command line names. A failure raises, and so ends the process with an error code."""
-    options = vars(build_parser().parse_args(command_line))
+    options = vars(build_parser(jobs).parse_args(command_line))
     name, show = options.pop("job"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("claimloom").setLevel(logging.INFO)
@@ -81,7 +81,7 @@ def main(command_line: Sequence[str] | None = None) -> None:
     if isinstance(options["source"], FolderStore):
         size_shuffles(spark, size_in_bytes(spark, options["source"].folder))
     results = options.pop("save_in")
-    result = JOBS[name](spark, **options)
+    result = jobs[name](spark, **options)
     if results:
         result = results.replace(name, result)
     if show:

@@ -19,7 +19,7 @@ from claimloom.plans.claims import ClaimInputs
 from claimloom.plans.dashboard.page import render_page
 from claimloom.plans.refresh.derived import preferred_headers
 from claimloom.scratch import materialize
-from claimloom.sinks.folders import write_text_file
+from claimloom.sinks.folders import write_file
 from claimloom.sources.stores import Location, open_target_folder
 
 log = logging.getLogger(__name__)
@@ -129,6 +129,6 @@ def claims_dashboard(spark: SparkSession, source: Location, target: Location | N
     figures = stored.orderBy("panel", "position")
     bars = figures.collect()
     panels = {question: [bar for bar in bars if bar.panel == panel] for panel, question in QUESTIONS.items()}
-    write_text_file(spark, output.path("dashboard.html"), render_page(panels))
+    write_file(spark, output.path("dashboard.html"), render_page(panels).encode("utf-8"))
     log.info("Published %s.", output.path("dashboard.html"))
     return figures

@@ -79,11 +79,11 @@ def replace_parquet(frame: DataFrame, folder: str, partition_by: list[str] | Non
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
-def write_text_file(spark: SparkSession, location: str, text: str) -> None:
-    """Write one small UTF-8 file, such as a report page."""
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write one small file, such as a report page."""
     file_system, path = hadoop_path(spark, location)
     stream = file_system.create(path, True)
     try:
-        stream.write(bytearray(text.encode("utf-8")))
+        stream.write(bytearray(content))
     finally:
         stream.close()
