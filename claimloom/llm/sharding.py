@@ -1,8 +1,8 @@
 """Dealing documents into shards that are alike in bytes, tokens and rows, by vector bin packing.
 
-Equal texts form a group, which stays in one shard. Groups are placed largest first, each in the shard where the
-dot product of its demand with the residual capacity is highest (Panigrahy and others, 2011), among the shards
-that still have room for its bytes.
+Equal texts form a group, which stays in one shard. Groups are taken by their greatest share of any measure,
+and each goes to the shard where the dot product of its demand with the residual capacity is highest (Panigrahy
+and others, 2011), among the shards that still have room for its bytes.
 
 That rule is sequential. To run it in parallel, the few heavy groups are placed first, and all others are dealt
 by hash into lanes of bounded length. Each lane packs its own proportional slice of every shard's capacity.
@@ -36,7 +36,7 @@ def pack(demands: np.ndarray, capacity: np.ndarray) -> np.ndarray:
     """
     residual, shards = capacity.copy(), np.zeros(len(demands), np.int32)
     room = residual[:, 0]
-    for group in np.argsort(-demands.sum(axis=1), kind="stable"):
+    for group in np.argsort(-demands.max(axis=1), kind="stable"):
         demand = demands[group]
         shard = np.where(room >= demand[0], residual @ demand, -np.inf).argmax()
         shards[group] = shard = shard if room[shard] >= demand[0] else room.argmax()
