@@ -7,7 +7,7 @@ shuffled, and the pairs that collide on one are de-duplicated and verified.
 At d = 3 that is 2,081 variants each. They are shuffled by a hash, the cell, that folds a variant onto itself
 with exclusive or. All variants of a fingerprint then fall into a few dozen cells, so one row per cell carries
 them through the shuffle, and they are spelled out where they arrive. Fingerprints that meet in a variant are
-linked to one hub, not to each other, which gives the same components without all pairs.
+linked to one hub, not to each other, and a task passes on only what its links connect, so never all pairs.
 """
 
 from __future__ import annotations
@@ -22,11 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from claimloom.llm.components import contract, linked_components
 from claimloom.llm.selection import apply_copies
 from claimloom.llm.tasks import Arrays, map_slices, ship_package, whole_groups
 from claimloom.llm.words import HashIndex, ranges, scramble
-from claimloom.operators.graph import connected_components
-from claimloom.operators.joins import join_summary
 from claimloom.scratch import materialize, materialize_measured
 
 SHINGLE_WORDS = 3
@@ -118,7 +117,7 @@ def _collide(max_distance: int, cell_bits: int, batches: Iterator[pa.RecordBatch
 
 
 def close_links(nodes: DataFrame, count: int, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Pairs of `node` and `neighbour` within `max_distance` bits, enough to connect all such pairs.
+    """A few pairs per node that connect just those nodes that steps of up to `max_distance` bits connect.
 
     `nodes` has `count` rows, each with its own `node` and `fingerprint`. The count only sets the number of cells.
     """
@@ -132,7 +131,8 @@ def close_links(nodes: DataFrame, count: int, max_distance: int = MAX_DISTANCE)
     spread = homes.withColumn("step", F.explode(steps))
     arrivals = spread.select("node", "fingerprint", F.col("home").bitwiseXOR(F.col("step")).alias("cell"))
     by_cell = arrivals.repartition("cell").sortWithinPartitions("cell")
-    return by_cell.mapInArrow(partial(_collide, max_distance, cell_bits), "node long, neighbour long").distinct()
+    collide = partial(_collide, max_distance, cell_bits)
+    return by_cell.mapInArrow(lambda cells: contract(collide(cells)), "node long, component long").distinct()
 
 
 def near_duplicate_groups(
@@ -148,9 +148,8 @@ def near_duplicate_groups(
     nodes, found = materialize_measured(
         identified.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), rows=F.count("*")
     )
-    components = connected_components(materialize(close_links(nodes, found["rows"] or 0, max_distance)))
-    groups = join_summary(nodes, components, ["node"], "left")
-    grouped = prints.join(groups, "fingerprint", "left")
+    components = linked_components(close_links(nodes, found["rows"] or 0, max_distance))
+    grouped = prints.join(nodes.join(components, "node", "left"), "fingerprint", "left")
     return grouped.select("doc_id", "fingerprint", F.coalesce("component", "node").alias("component_id"))
 
 
