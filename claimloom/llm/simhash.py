@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import combinations, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 
 _SEED = 42
+_SHINGLES_AT_ONCE = 1 << 15
 _LARGEST_DISTANCE = 6
 _MIN_CELL_BITS = 10
 _VARIANTS_PER_CELL = 1 << 22
@@ -40,10 +41,12 @@ _VARIANTS_AT_ONCE = 1 << 15
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return np.packbits(votes > len(hashes) // 2).view("<i8")[0]
+    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
+    hashes, votes, count = map(xxh64_intdigest, shingles, repeat(_SEED)), np.zeros(64, np.int64), 0
+    while len(block := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), "<u8")):
+        votes += np.unpackbits(block.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        count += len(block)
+    return np.packbits(2 * votes > count).view("<i8")[0]
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
