@@ -23,6 +23,7 @@ from claimloom.operators.ordered import with_position
 from claimloom.scratch import materialize_measured
 
 _LARGEST_SCORE = (1 << 63) - 1
+_HITS_AT_ONCE = 1 << 19
 
 
 def quantize(embeddings: DataFrame, scale: float) -> DataFrame:
@@ -59,43 +60,65 @@ def _whole(scores: np.ndarray) -> np.ndarray:
     return (scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE) if scores.dtype == object else scores).astype(np.int64)
 
 
-def _keep_best(hits: np.ndarray, k: int, kth: np.ndarray) -> np.ndarray:
-    """Of columns of query, id and score, the best `k` per query. Raises `kth` for the queries that have as many."""
-    hits = hits[:, np.lexsort((hits[1], -hits[2], hits[0]))]
-    rank = np.arange(hits.shape[1]) - np.searchsorted(hits[0], hits[0])
-    kth[hits[0, rank == k - 1]] = hits[2, rank == k - 1]
-    return hits[:, rank < k]
+class _Leaders:
+    """The best `k` hits of each query so far, as columns of query, id and score; and each query's `kth` score."""
+
+    def __init__(self, k: int, queries: int):
+        self.k, self.kth = k, np.full(queries, -_LARGEST_SCORE)
+        self._kth_id = np.full(queries, np.iinfo(np.int64).max)
+        self._hits, self._unsorted = [np.empty((3, 0), np.int64)], 0
+
+    def would_enter(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Which of the scores, by query and id, are at least as good as that query's k-th hit."""
+        kth = self.kth[queries, None]
+        return (scores > kth) | (scores == kth) & (ids <= self._kth_id[queries, None])
+
+    def add(self, hits: np.ndarray) -> None:
+        self._hits.append(hits)
+        self._unsorted += hits.shape[1]
+        if self._unsorted > _HITS_AT_ONCE:
+            self.settle()
+
+    def settle(self) -> np.ndarray:
+        hits = np.hstack(self._hits)
+        hits = hits[:, np.lexsort((hits[1], -hits[2], hits[0]))]
+        rank = np.arange(hits.shape[1]) - np.searchsorted(hits[0], hits[0])
+        queries, ids, scores = hits[:, rank == self.k - 1]
+        self._kth_id[queries], self.kth[queries] = ids, scores
+        self._hits, self._unsorted = [hits[:, rank < self.k]], 0
+        return self._hits[0]
 
 
 def _search_segment(k: int, skip_own: bool, queries: pa.Table, blocks: pa.Table) -> pa.Table:
-    query_ids, best = queries["query_id"].to_numpy(), np.empty((3, 0), np.int64)
-    if len(queries) and len(blocks):
-        entries = blocks["entries"].combine_chunks()
-        ids, offsets = entries.flatten().field("vec_id").to_numpy(), np.append(0, np.cumsum(entries.value_lengths()))
-        weights, maxima, minima, forward = _matrices(
-            *(column.combine_chunks() for column in (queries["vector"], blocks["maxima"], blocks["minima"])),
-            entries.flatten().field("vector"),
-        )
-        bounds = _whole(weights.clip(min=0) @ maxima.T + weights.clip(max=0) @ minima.T)
-        order = np.argsort(-bounds, axis=1)
-        kth = np.full(len(queries), -_LARGEST_SCORE)
-
-        def score_block(block: int, asking: np.ndarray) -> np.ndarray:
-            rows = slice(offsets[block], offsets[block + 1])
-            scores = _whole(weights[asking] @ forward[rows].T)
-            query, entry = np.nonzero(scores >= kth[asking, None])
-            return np.stack([asking[query], ids[rows][entry], scores[query, entry]])
-
-        # All queries take their next 1, 2, 4, ... blocks together, so that those that want a block share its scoring.
-        for wave in range(len(blocks).bit_length()):
-            ahead = order[:, (1 << wave) - 1 : (2 << wave) - 1]
-            asking, place = np.nonzero(np.take_along_axis(bounds, ahead, axis=1) >= kth[:, None])
-            if not len(asking):
-                break
-            by_block = np.argsort(ahead[asking, place])
-            asking, wanted = asking[by_block], ahead[asking, place][by_block]
-            hits = np.hstack([best, *(score_block(wanted[a], asking[a : b + 1]) for a, b in zip(*runs(wanted)))])
-            best = _keep_best(hits[:, hits[1] != query_ids[hits[0]]] if skip_own else hits, k, kth)
+    if not len(queries) or not len(blocks):
+        return pa.table(dict.fromkeys(("query_id", "vec_id", "score"), np.empty(0, np.int64)))
+    query_ids, entries = queries["query_id"].to_numpy(), blocks["entries"].combine_chunks()
+    ids, offsets = entries.flatten().field("vec_id").to_numpy(), np.append(0, np.cumsum(entries.value_lengths()))
+    weights, maxima, minima, forward = _matrices(
+        *(column.combine_chunks() for column in (queries["vector"], blocks["maxima"], blocks["minima"])),
+        entries.flatten().field("vector"),
+    )
+    bounds = _whole(weights.clip(min=0) @ maxima.T + weights.clip(max=0) @ minima.T)
+    order, leaders = np.argsort(-bounds, axis=1), _Leaders(k, len(queries))
+
+    def score_block(block: int, asking: np.ndarray) -> None:
+        rows = slice(offsets[block], offsets[block + 1])
+        scores = _whole(weights[asking] @ forward[rows].T)
+        own = skip_own & (query_ids[asking, None] == ids[rows])
+        query, entry = np.nonzero(leaders.would_enter(asking, ids[rows], scores) & ~own)
+        leaders.add(np.stack([asking[query], ids[rows][entry], scores[query, entry]]))
+
+    # All queries take their next 1, 2, 4, ... blocks together, so that those that want a block share its scoring.
+    for wave in range(len(blocks).bit_length()):
+        ahead = order[:, (1 << wave) - 1 : (2 << wave) - 1]
+        asking, place = np.nonzero(np.take_along_axis(bounds, ahead, axis=1) >= leaders.kth[:, None])
+        if not len(asking):
+            break
+        by_block = np.argsort(ahead[asking, place])
+        asking, wanted = asking[by_block], ahead[asking, place][by_block]
+        for first, last in zip(*runs(wanted)):
+            score_block(wanted[first], asking[first : last + 1])
+        best = leaders.settle()
     return pa.table({"query_id": query_ids[best[0]], "vec_id": best[1], "score": best[2]})
 
 
