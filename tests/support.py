@@ -23,6 +23,15 @@ LIKE_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
+# The DuckDB types that Spark has another name for.
+_SPARK_TYPES = {
+    "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
+    "INTEGER": "int",
+    "HUGEINT": "bigint",
+    "TIMESTAMP": "timestamp_ntz",
+}
+
 
 def _arrow_table(schema: StructType, rows: Iterable[Sequence]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
@@ -59,14 +68,14 @@ def write_tables(source: Path, **tables: Iterable[Sequence]) -> str:
     return str(source)
 
 
-def run_sql(source: str, statement: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a DuckDB statement over a source folder."""
+def run_sql(source: str, statement: str) -> tuple[dict[str, str], list[tuple]]:
+    """The columns, each with its Spark type, and the rows of a DuckDB statement over a source folder."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = Path(source) / f"{table}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(source).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = database.sql(statement)
-        return result.columns, result.fetchall()
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+        return dict(zip(result.columns, types)), result.fetchall()
 
 
 def defined_rows(source: str, name: str) -> list[dict]:
@@ -85,6 +94,19 @@ def plan_of(frame: DataFrame) -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows the file scans of a frame that has been collected have read."""
+
+    def under(step) -> int:
+        if step.nodeName().endswith("QueryStage"):
+            return under(step.plan())
+        if step.nodeName().startswith("Scan parquet"):
+            return step.metrics().apply("numOutputRows").value()
+        return sum(under(step.children().apply(number)) for number in range(step.children().size()))
+
+    return under(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def _sort_key(row: Sequence) -> list:
     def part(value) -> tuple:
         if value is None or value != value:
@@ -110,7 +132,7 @@ def assert_same_rows(found: DataFrame | Iterable[Sequence], expected: Iterable[S
 
 
 def assert_as_defined(result: DataFrame, source: str, name: str) -> None:
-    """Fail unless a result has the columns and rows of the SQL definition `name`."""
+    """Fail unless a result has the columns, types and rows of the SQL definition `name`."""
     columns, expected = run_sql(source, definition(name))
-    assert result.columns == columns, f"found the columns {result.columns}, expected {columns}"
+    assert result.dtypes == [*columns.items()], f"found the columns {result.dtypes}, expected {columns}"
     assert_same_rows(result, expected)
