@@ -12,6 +12,8 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, is_dataclass, replace
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -19,7 +21,8 @@ from pyspark.sql import SparkSession
 from claimloom.jobs import JOBS
 from claimloom.session import build_session, size_shuffles
 from claimloom.sinks.folders import size_in_bytes
-from claimloom.sources.stores import CatalogStore, FolderStore, JdbcStore, JsonStore, Store
+from claimloom.sources.database import JdbcStore
+from claimloom.sources.stores import CatalogStore, FolderStore, JsonStore, Store
 
 _LOCATIONS = ("source", "target", "warehouse", "save_in")
 
@@ -36,15 +39,34 @@ def parse_location(spark: SparkSession, text: str) -> Store:
     return FolderStore(spark, text)
 
 
-def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+def _parse_settings(kind: type, text: str):
+    """A group of whole-number settings from text such as `depth=8,bins=32`."""
+    return kind(**{name: int(value) for name, value in (part.split("=") for part in text.split(","))})
+
+
+def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:
+    """Add the flag for a keyword argument, or a flag for each of its fields if it is a group of settings."""
+    if is_dataclass(default):
+        for field, value in asdict(default).items():
+            _add_option(parser, field, value)
+        return
+    form = {"help": None if default is None else "default: %(default)s"}
     if isinstance(default, bool):
-        form = {"action": argparse.BooleanOptionalAction}
+        form |= {"action": argparse.BooleanOptionalAction}
+    elif isinstance(default, tuple) and is_dataclass(default[0]):
+        form = {"nargs": "+", "type": partial(_parse_settings, type(default[0])), "metavar": "NAME=N,NAME=N"}
     elif isinstance(default, tuple):
-        form = {"nargs": "+"}
+        form |= {"nargs": "+"}
     else:
-        form = {"type": str if default is None else type(default)}
-    parser.add_argument(flag, default=default, help=None if default is None else "default: %(default)s", **form)
+        form |= {"type": str if default is None else type(default)}
+    parser.add_argument(f"--{name.replace('_', '-')}", default=default, **form)
+
+
+def _group_settings(job: Callable, options: dict) -> None:
+    """Replace the options that are the fields of a group of settings by that group."""
+    for name, parameter in inspect.signature(job).parameters.items():
+        if is_dataclass(group := parameter.default):
+            options[name] = replace(group, **{field: options.pop(field) for field in asdict(group)})
 
 
 def _add_job(commands, name: str, job: Callable) -> None:
@@ -55,7 +77,7 @@ def _add_job(commands, name: str, job: Callable) -> None:
         if parameter.name == "target":
             parser.add_argument("target", help="the location of the tables that the job writes")
         elif parameter.kind is parameter.KEYWORD_ONLY:
-            _add_option(parser, parameter)
+            _add_option(parser, parameter.name, parameter.default)
     parser.add_argument("--save-in", metavar="LOCATION", help="store the result there, as a table named after the job")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print; default: 20")
 
@@ -73,6 +95,7 @@ def main(command_line: Sequence[str] | None = None, jobs: Mapping[str, Callable]
     """Run the job that the command line names. A failure raises, and so ends the process with an error code."""
     options = vars(build_parser(jobs).parse_args(command_line))
     name, show = options.pop("job"), options.pop("show")
+    _group_settings(jobs[name], options)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("claimloom").setLevel(logging.INFO)
 

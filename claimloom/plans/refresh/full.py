@@ -41,8 +41,8 @@ def refresh_claims(
 ) -> Refresh:
     """Replace `cards`, `providers` and `claims` in the target, then `warehouse_claims` in the warehouse.
 
-    The warehouse is the target unless another is named. Its copy is touched last, so a failure in any
-    earlier step leaves its readers the previous one.
+    The warehouse is the target unless another is named. Its readers keep the previous copy until the
+    new one is written and counted, so a failure in any step leaves them that.
     """
     origin, staging = open_store(spark, source), open_target(spark, target, source)
     steps = [
@@ -53,10 +53,10 @@ def refresh_claims(
     inputs, cards, providers = side_by_side(spark, steps)
 
     claims = staging.replace("claims", build_claims(replace(inputs, cards=cards, providers=providers)))
-    published = open_store(spark, warehouse or staging).replace("warehouse_claims", claims)
-
-    built_rows, loaded_rows = side_by_side(spark, [claims.count, published.count])
-    check_complete("warehouse_claims", built_rows, loaded_rows)
+    loaded_rows = claims.count()
+    published = open_store(spark, warehouse or staging).publish(
+        "warehouse_claims", claims, lambda copy: check_complete("warehouse_claims", loaded_rows, copy.count())
+    )
     log.info("The warehouse holds %d claims rows.", loaded_rows)
     return Refresh({"cards": cards, "providers": providers, "claims": claims, "warehouse": published}, loaded_rows)
 

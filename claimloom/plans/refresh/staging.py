@@ -50,13 +50,13 @@ def provider_board_stage(
 def relational_sources_ingest(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Land invoices, lines and encounters whole, from files or a database, and account for every row.
 
-    Returns the row count, id range and null cells of each landed table. The source must stand still
-    meanwhile: the job fails if a landed row count differs from the source's.
+    All columns keep their names and types. Returns the row count, id range and null cells of each landed table.
+    The source must stand still meanwhile: the job fails if a landed row count differs from the source's.
     """
     origin, landing = open_store(spark, source), open_target(spark, target, source)
 
     def land(name: str) -> DataFrame:
-        table = origin.read(name)
+        table = origin.read_whole(name)
         landed = landing.replace(name, table)
         check_complete(name, table.count(), landed.count())
         return _account(name, landed)
@@ -65,7 +65,7 @@ def relational_sources_ingest(spark: SparkSession, source: Location, target: Loc
 
 
 def _account(name: str, table: DataFrame) -> DataFrame:
-    null_cells = reduce(add, (F.count_if(F.col(column).isNull()) for column in table.columns))
+    null_cells = reduce(add, (F.count_if(F.col(f"`{column}`").isNull()) for column in table.columns))
     return table.agg(
         F.lit(name).alias("table_name"),
         F.count("*").alias("row_count"),

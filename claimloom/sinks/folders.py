@@ -54,6 +54,13 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def move(spark: SparkSession, location: str, destination: str) -> None:
+    """Give a file or folder a new, unused name on the same file system."""
+    file_system, path = hadoop_path(spark, location)
+    if exists(spark, destination) or not file_system.rename(path, hadoop_path(spark, destination)[1]):
+        raise OSError(f"cannot move {location} to {destination}")
+
+
 def check_replaceable(spark: SparkSession, folder: str) -> None:
     """Fail unless `folder` is absent or holds only earlier output, so that a typo destroys nothing."""
     file_system, path = hadoop_path(spark, folder)

@@ -1,4 +1,4 @@
-"""Places that hold named tables: a folder of Parquet or JSON files, a catalog database or a relational one.
+"""Places that hold named tables: a folder of Parquet or JSON files, or a catalog database.
 
 Jobs take their source and target as a store, or as a path, which stands for a folder store.
 """
@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +15,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from claimloom.operators.frames import SchemaError
 from claimloom.scratch import new_folder
 from claimloom.session import prepare, side_by_side
-from claimloom.sinks.folders import has_files, qualified, replace_parquet, replacing_writer
+from claimloom.sinks.folders import (
+    check_replaceable,
+    exists,
+    has_files,
+    move,
+    next_version,
+    qualified,
+    replace_parquet,
+    replacing_writer,
+)
 from claimloom.sources.schemas import JOIN_KEYS, SCHEMAS, conform
 
 # The row index that pandas stores beside the data of a Parquet file.
 _INDEX_COLUMN = re.compile(r"__index_level_[0-9]+__")
 
+# Looks at a table as it was read back, and raises if it is not fit for use.
+Check = Callable[[DataFrame], None]
+
+
+def accept_any(table: DataFrame) -> None:
+    """The check that every table passes."""
+
 
 class Store(ABC):
     """A set of named tables."""
@@ -35,6 +52,10 @@ class Store(ABC):
     def address(self) -> object:
         """A value that is equal for two stores if they hold the same tables."""
 
+    @abstractmethod
+    def has(self, name: str) -> bool:
+        """Whether the table exists."""
+
     @abstractmethod
     def load(self, name: str) -> DataFrame:
         """The table with all the columns that it has."""
@@ -43,17 +64,32 @@ class Store(ABC):
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table, whether or not it exists, and return it as read back."""
 
+    @abstractmethod
+    def publish(self, name: str, rows: DataFrame, check: Check = accept_any) -> DataFrame:
+        """Like `replace`, but the old table stays in use until a new copy is written and has passed the `check`."""
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A source table, checked against its expected columns, or those of `schema`, and reduced to them."""
         return conform(self.load(name), schema or SCHEMAS[name], name)
 
+    def read_whole(self, name: str) -> DataFrame:
+        """A source table, checked against its expected columns, with all the columns and types that it has."""
+        table = self.load(name)
+        conform(table, SCHEMAS[name], name)
+        return table
+
     def read_all(self, *names: str) -> list[DataFrame]:
         """Several source tables, whose files are listed and checked at the same time."""
         return side_by_side(self.spark, [partial(self.read, name) for name in names])
 
 
 class FolderStore(Store):
-    """Tables as `<folder>/<name>.parquet`, each one file or a folder of files, on any file system."""
+    """Tables as `<folder>/<name>.parquet`, each one file or a folder of files, on any file system.
+
+    Publishing writes under `<folder>/_versions`, and moves the copy that it replaces there. Nothing is removed.
+    """
+
+    _EXTENSION = "parquet"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
@@ -67,21 +103,40 @@ class FolderStore(Store):
         """The location of something in this folder that is not a plain table."""
         return f"{self.folder}/{name}"
 
+    def has(self, name: str) -> bool:
+        return exists(self.spark, self._table_path(name))
+
     def load(self, name: str) -> DataFrame:
-        table = self.spark.read.parquet(self.path(f"{name}.parquet"))
+        table = self.spark.read.parquet(self._table_path(name))
         return table.drop(*filter(_INDEX_COLUMN.fullmatch, table.columns))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        return replace_parquet(rows, self.path(f"{name}.parquet"))
+        return replace_parquet(rows, self._table_path(name))
+
+    def publish(self, name: str, rows: DataFrame, check: Check = accept_any) -> DataFrame:
+        current = self._table_path(name)
+        check_replaceable(self.spark, current)
+        version = type(self)(self.spark, next_version(self.spark, self.path(f"_versions/{name}")))
+        check(version.replace(name, rows))
+        if self.has(name):
+            move(self.spark, current, version.path("replaced"))
+        move(self.spark, version._table_path(name), current)
+        return self._read_as(name, rows.schema)
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """Like `read`, as a stream of the files that are there now or arrive later. The folder may start empty."""
-        location = self.path(f"{name}.parquet")
+        location = self._table_path(name)
         schema = self.load(name).schema if has_files(self.spark, location) else SCHEMAS[name]
         # Written as a glob, the path may be a single file as well as a folder.
-        files = self._arrivals(files_per_batch).schema(schema).parquet(self.path(f"{{{name}}}.parquet"))
+        files = self._arrivals(files_per_batch).schema(schema).parquet(self._table_path(f"{{{name}}}"))
         return conform(files, SCHEMAS[name], name)
 
+    def _table_path(self, name: str) -> str:
+        return self.path(f"{name}.{self._EXTENSION}")
+
+    def _read_as(self, name: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self._table_path(name))
+
     def _arrivals(self, files_per_batch: int) -> DataStreamReader:
         # By default Spark passes over a new file whose time stamp is a week behind the others.
         return self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
@@ -90,26 +145,45 @@ class FolderStore(Store):
 class JsonStore(FolderStore):
     """Tables as JSON lines in `<folder>/<name>.json`, the form in which exports and web answers are landed.
 
-    A `doc` or `body` may be nested as it came, and is read as its text. A missing key gives null; a line that
-    does not fit the table's types fails the job.
+    A `doc` or `body` may be nested as it came, and is read as its text. A missing key gives null. A key that
+    no line has, or a line that does not fit the table's types, fails the job.
     """
 
+    _EXTENSION = "json"
     _OPTIONS = {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
     def load(self, name: str) -> DataFrame:
-        return self.spark.read.options(**self._OPTIONS).json(self.path(f"{name}.json"))
+        return self.spark.read.options(**self._OPTIONS).json(self._table_path(name))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        return self.spark.read.options(**self._OPTIONS).json(self.path(f"{name}.json"), schema or SCHEMAS[name])
+        self._require_keys(name, schema or SCHEMAS[name])
+        return self._read_as(name, schema or SCHEMAS[name])
+
+    def read_whole(self, name: str) -> DataFrame:
+        others = [field for field in self.load(name).schema if field.name not in SCHEMAS[name].names]
+        return self.read(name, StructType([*SCHEMAS[name], *others]))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        folder = self.path(f"{name}.json")
-        replacing_writer(rows, folder).options(**self._OPTIONS).json(folder)
-        return self.read(name, rows.schema)
+        folder = self._table_path(name)
+        replacing_writer(rows, folder).options(**self._OPTIONS).json(folder, ignoreNullFields=False)
+        return self._read_as(name, rows.schema)
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
+        self._require_keys(name, SCHEMAS[name])
         reader = self._arrivals(files_per_batch).options(**self._OPTIONS)
-        return reader.json(self.path(f"{{{name}}}.json"), SCHEMAS[name])
+        return reader.json(self._table_path(f"{{{name}}}"), SCHEMAS[name])
+
+    def _read_as(self, name: str, schema: StructType) -> DataFrame:
+        return self.spark.read.options(**self._OPTIONS).json(self._table_path(name), schema)
+
+    def _require_keys(self, name: str, schema: StructType) -> None:
+        """Fail if the table has lines and a key is in none. Each search ends at the first line with a key sought."""
+        lines = self.spark.read.text(self._table_path(name)).select(F.json_object_keys("value").alias("keys")).dropna()
+        missing, line = set(schema.names), lines.first()
+        while line and (missing := missing - set(line["keys"])):
+            line = lines.where(F.arrays_overlap("keys", F.lit(list(missing)))).first()
+            if not line:
+                raise SchemaError(f"{name} lacks the columns {sorted(missing)}")
 
 
 class CatalogStore(Store):
@@ -117,6 +191,9 @@ class CatalogStore(Store):
 
     With `buckets`, source tables are written bucketed by their join key, and later jobs no longer shuffle
     them. A bucket cannot be split, so this suits only sources in which no single key is hot.
+
+    Every write goes to a new folder under `_versions` in the database's location, and the table's name then
+    passes to it. The folders of earlier and of stopped writes stay there.
     """
 
     def __init__(self, spark: SparkSession, database: str, buckets: int | None = None):
@@ -128,58 +205,28 @@ class CatalogStore(Store):
     def address(self) -> tuple[str, str]:
         return "catalog", self.database.lower()
 
+    def has(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+
     def load(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.database}.{name}")
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        return self.publish(name, rows)
+
+    def publish(self, name: str, rows: DataFrame, check: Check = accept_any) -> DataFrame:
         writer, key = rows.write, JOIN_KEYS.get(name)
         if self.buckets and key:
             writer = rows.repartition(self.buckets, key).write.bucketBy(self.buckets, key).sortBy(key)
-        writer.mode("overwrite").saveAsTable(f"{self.database}.{name}")
+        table, incoming = f"{self.database}.{name}", f"{self.database}.{name}__incoming"
+        versions = f"{self.spark.catalog.getDatabase(self.database).locationUri}/_versions/{name}"
+        writer.saveAsTable(incoming, mode="overwrite", path=next_version(self.spark, versions))
+        check(self.spark.table(incoming))
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"ALTER TABLE {incoming} RENAME TO {table}")
         return self.load(name)
 
 
-class JdbcStore(Store):
-    """Tables of a relational database, read in parallel by ranges of their first column and written in batches.
-
-    `options` are Spark's JDBC options: `url`, `user`, `password` and so on. They are handed to Spark
-    and appear in no log line or message of this library. `connections` bounds the number of
-    connections that one read or write opens.
-    """
-
-    def __init__(self, spark: SparkSession, options: Mapping[str, str], connections: int = 32):
-        if "url" not in options:
-            raise ValueError("the JDBC options lack a url")
-        super().__init__(spark)
-        self.connections = connections
-        self._options = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true", **options}
-
-    @property
-    def address(self) -> tuple[str, int]:
-        return "jdbc", hash(self._options["url"])
-
-    def load(self, name: str) -> DataFrame:
-        table = self._query(dbtable=name)
-        key, key_type = table.dtypes[0]
-        if key_type not in ("int", "bigint"):
-            return table
-        bounds = self._query(query=f"SELECT min({key}) AS low, max({key}) AS high FROM {name}")
-        low, high = bounds.select([F.col(bound).cast("bigint") for bound in bounds.columns]).first()
-        if low == high:
-            return table
-        return self._query(
-            dbtable=name, partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self.connections
-        )
-
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        writer = rows.write.format("jdbc").options(**self._options, dbtable=name, numPartitions=self.connections)
-        writer.mode("overwrite").save()
-        return self.load(name)
-
-    def _query(self, **options) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**self._options, **options).load()
-
-
 Location = str | Store
 
 

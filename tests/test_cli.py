@@ -9,7 +9,9 @@ import pytest
 
 from claimloom.cli import build_parser, main, parse_location
 from claimloom.jobs import JOBS
-from claimloom.sources.stores import CatalogStore, FolderStore, JdbcStore, JsonStore
+from claimloom.plans.models.forest import ForestSettings
+from claimloom.sources.database import JdbcStore
+from claimloom.sources.stores import CatalogStore, FolderStore, JsonStore
 from tests.support import assert_as_defined
 
 
@@ -22,6 +24,17 @@ def test_a_jobs_keyword_arguments_are_its_options(spark, awkward_source, target,
     assert 0 < len(keys) <= 4 and all(key in printed for key in keys)
 
 
+def test_groups_of_settings_are_given_by_their_fields(spark, awkward_source):
+    given = {}
+
+    def job(spark, source, *, forest=ForestSettings(), candidates=(ForestSettings(),)):
+        """Record the options."""
+        given.update(forest=forest, candidates=candidates)
+
+    main(["job", awkward_source, "--bins", "8", "--candidates", "depth=9,trees=3", "--show", "0"], {"job": job})
+    assert given == {"forest": ForestSettings(bins=8), "candidates": [ForestSettings(trees=3, depth=9)]}
+
+
 def test_a_result_can_be_saved_in_the_catalog(spark, awkward_source):
     main(["provider_payment_rates", awkward_source, "--save-in", "catalog:default", "--show", "0"])
     assert_as_defined(spark.table("provider_payment_rates"), awkward_source, "provider_payment_rates")

@@ -4,23 +4,20 @@ from __future__ import annotations
 
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from claimloom.operators.frames import SchemaError
 from claimloom.plans.beneficiaries import beneficiaries_csv_extract
-from claimloom.scratch import materialize, shared_folder
+from claimloom.scratch import materialize, release, shared_folder
 from claimloom.session import PARTITIONS_SETTING, prepare, size_shuffles
 from claimloom.sources.schemas import SCHEMAS, conform
-from claimloom.sources.stores import CatalogStore, FolderStore, JdbcStore, JsonStore, open_target, open_target_folder
+from claimloom.sources.stores import CatalogStore, FolderStore, JsonStore, open_target, open_target_folder
 from claimloom.streaming import stream_claims_enrichment
 from tests.support import assert_as_defined, assert_same_rows, frame_of
 
-# These connection settings are made up for the tests.
-CONNECTION = {"url": "jdbc:postgresql://database.invalid/claims", "user": "loader", "password": "made-up"}
-
 
 def test_other_types_of_the_same_kind_are_converted(spark):
     columns = "invoiced_amount decimal(9,2), id int, provider smallint, service_type string, diagnosed_date date"
@@ -86,38 +83,30 @@ def test_a_catalog_table_is_replaced_whether_or_not_it_exists(spark):
     assert_same_rows(spark.sql("SELECT * FROM replaced"), [("new",)])
 
 
-@pytest.fixture
-def requests(spark, monkeypatch):
-    """Stand in for a database whose tables have the ids 10 to 19, and record the options of each request."""
-    made = []
-
-    def record(self, **options):
-        made.append(options)
-        return self
-
-    def answer(self):
-        table = spark.range(10, 20)
-        return table.selectExpr("min(id) AS low", "max(id) AS high") if "query" in made[-1] else table
-
-    monkeypatch.setattr(DataFrameReader, "options", record)
-    monkeypatch.setattr(DataFrameReader, "load", answer)
-    monkeypatch.setattr(DataFrameWriter, "options", record)
-    monkeypatch.setattr(DataFrameWriter, "save", lambda self: None)
-    return made
+def test_a_folder_left_by_a_stopped_write_does_not_block_a_catalog_table(spark):
+    home = Path(spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:"))
+    for leftover in ("stopped", "_versions/stopped/0000000001"):
+        spark.range(9).write.parquet(str(home / leftover))
+    assert_same_rows(CatalogStore(spark, "default").replace("stopped", spark.range(1)), [(0,)])
 
 
-def test_a_database_table_is_read_in_ranges_of_its_id(spark, requests, caplog):
-    caplog.set_level("DEBUG", "claimloom")
-    store = JdbcStore(spark, CONNECTION, connections=4)
-    store.load("invoices")
-    ranges = dict(dbtable="invoices", partitionColumn="id", lowerBound=10, upperBound=19, numPartitions=4)
-    assert requests[-1].items() >= (CONNECTION | ranges).items()
-    assert CONNECTION["password"] not in f"{caplog.text} {store!r} {store.address}"
+def test_a_json_key_may_be_missing_from_some_lines_but_not_from_all(spark, tmp_path):
+    store, file = JsonStore(spark, tmp_path), tmp_path / "invoice_outcomes.json"
+    file.write_text('{"invoice_id": 1}\n{"paid": true, "note": "x"}\n')
+    for read in (store.read, partial(store.stream, files_per_batch=1)):
+        with pytest.raises(SchemaError, match="decided_on"):
+            read("invoice_outcomes")
+    file.write_text('{"invoice_id": 1}\n{"paid": true, "note": "x", "decided_on": null}\n')
+    assert_same_rows(store.read_whole("invoice_outcomes"), [(1, None, None, None), (None, None, True, "x")])
 
 
-def test_a_database_table_is_written_in_batches_over_few_connections(spark, requests):
-    JdbcStore(spark, CONNECTION | {"batchsize": "500"}, connections=4).replace("cards", spark.range(3))
-    assert requests[0].items() >= dict(dbtable="cards", batchsize="500", numPartitions=4).items()
+def test_only_tables_made_as_scratch_can_be_released(spark):
+    stored = materialize(spark.range(3))
+    folder = Path(stored.inputFiles()[0].removeprefix("file://")).parent
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(str(folder)))
+    release(stored)
+    assert not folder.exists()
 
 
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, monkeypatch, target):
