@@ -1,4 +1,4 @@
-"""Models that predict a claim line's price, and whether an invoice will be paid.
+"""Models that predict a claim line's price, whether an invoice will be paid, and who will be expensive.
 
 The price jobs learn from the `claims` table in their target. They rebuild it from the source first,
 unless `refresh` is off because a full refresh has just written it.
@@ -7,16 +7,19 @@ unless `refresh` is off because a full refresh has just written it.
 from claimloom.plans.models.backtest import price_forest_backtest
 from claimloom.plans.models.payment import invoice_payment_likelihood, payment_model_calibration
 from claimloom.plans.models.price import price_forest_importance, price_forest_predictions, price_forest_train
+from claimloom.plans.models.risk import member_high_cost_risk
 from claimloom.plans.models.stacking import price_stacked_model
-from claimloom.plans.models.tuning import price_forest_tuning
+from claimloom.plans.models.tuning import price_forest_tuning, price_model_release
 
 __all__ = [
     "invoice_payment_likelihood",
+    "member_high_cost_risk",
     "payment_model_calibration",
     "price_forest_backtest",
     "price_forest_importance",
     "price_forest_predictions",
     "price_forest_train",
     "price_forest_tuning",
+    "price_model_release",
     "price_stacked_model",
 ]

@@ -7,8 +7,6 @@ provider's other invoices fared.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +18,7 @@ from claimloom.operators.joins import join_summary
 from claimloom.plans.audits.billing import copies_of_originals
 from claimloom.plans.claims import ClaimInputs
 from claimloom.plans.invoices import line_totals, member_cover, with_outcome, with_visit
+from claimloom.plans.models.logistic import as_numbers, fitted_probability
 from claimloom.scratch import materialize, materialize_measured
 from claimloom.sources.stores import Location, open_store
 
@@ -38,10 +37,10 @@ def invoice_facts(inputs: ClaimInputs) -> DataFrame:
 
 
 def invoice_features() -> dict[str, Column]:
-    """The features of a row of `invoice_facts`, by name. What is unknown counts as 0."""
+    """The features of a row of `invoice_facts`, by name."""
     amount, lag = cents("invoiced_amount").cast("double"), days_between("started_on", "invoice_date")
     size, excess = F.log1p(F.greatest(amount, F.lit(0))), amount - F.col("line_total")
-    features = {
+    return {
         **{f"is_{name.lower()}": category("service_type") == name for name in SERVICE_TYPES},
         "size": size,
         "size_squared": size * size,
@@ -58,7 +57,6 @@ def invoice_features() -> dict[str, Column]:
         "inactive_card": ~F.col("active_card"),
         "other_provider": F.col("provider") != F.col("encounter_provider"),
     }
-    return {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in features.items()}
 
 
 def provider_records(invoices: DataFrame, paid_rate: float) -> DataFrame:
@@ -75,16 +73,6 @@ def provider_records(invoices: DataFrame, paid_rate: float) -> DataFrame:
     return invoices.groupBy("provider", "fold").agg(record.alias("record"))
 
 
-def _fitted_probability(rows: DataFrame, features: list[str]) -> Column:
-    """Fit the regression to the rows with a `lesson`, and return it as a plain expression."""
-    lessons = rows.dropna(subset="lesson").select(
-        F.col("lesson").cast("double").alias("label"), array_to_vector(F.array(*features)).alias("features")
-    )
-    model = LogisticRegression(regParam=0.001, tol=1e-4).fit(lessons)
-    terms = [F.col(name) * weight for name, weight in zip(features, model.coefficients.toArray().tolist())]
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
-
-
 def payment_likelihood(inputs: ClaimInputs, outcomes: DataFrame) -> DataFrame:
     """Each invoice's `split`, known outcome as `label`, and `probability` of being paid."""
     features, split = invoice_features(), split_of("id")
@@ -96,7 +84,7 @@ def payment_likelihood(inputs: ClaimInputs, outcomes: DataFrame) -> DataFrame:
             F.when(split == "train", F.col("paid")).alias("lesson"),
             "provider",
             fold_of("id", _FOLDS).alias("fold"),
-            *[value.alias(name) for name, value in features.items()],
+            *as_numbers(features),
         ),
         paid_rate=F.avg(F.col("lesson").cast("int")),
     )
@@ -106,7 +94,7 @@ def payment_likelihood(inputs: ClaimInputs, outcomes: DataFrame) -> DataFrame:
 
     records = materialize(provider_records(invoices, paid_rate))
     rows = invoices.join(records, ["provider", "fold"], "left").fillna(0.0, "record")
-    return rows.select(*result, _fitted_probability(rows, [*features, "record"]).alias("probability"))
+    return rows.select(*result, fitted_probability(rows, [*features, "record"]).alias("probability"))
 
 
 def invoice_payment_likelihood(spark: SparkSession, source: Location) -> DataFrame:

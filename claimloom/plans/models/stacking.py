@@ -1,8 +1,8 @@
 """A better price from two kinds of model: the forest, and a tariff of usual prices.
 
 A shallow forest cannot tell thousands of line names apart, and a tariff knows nothing about a name
-that it has not seen. Both learn from four fifths of the train lines. The remaining fifth, which
-neither saw, decides how far the tariff may correct the forest.
+that it has not seen. Both first learn from four fifths of the train lines, and the remaining fifth,
+which neither saw, decides how far the tariff may correct the forest. Then both learn from all of them.
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ from claimloom.functions.splits import fold_of
 from claimloom.plans.claims import stored_claims
 from claimloom.plans.features.encoding import LINE_ID, TARGET, learn_codes, to_features
 from claimloom.plans.features.holdout import side
-from claimloom.plans.models.forest import PREDICTION, ForestSettings, PriceForest, TrainingSet, as_examples
+from claimloom.plans.models.forest import PREDICTION, ForestSettings, PriceForest, TrainPrices, as_examples, fit_forests
 from claimloom.plans.models.price import SCORE_KEYS
-from claimloom.scratch import materialize
+from claimloom.scratch import materialize, release
 from claimloom.session import side_by_side
 from claimloom.sources.stores import Location
 
@@ -62,6 +62,15 @@ class Tariff:
         return rows.withColumn("correction", F.coalesce(gap * F.col("seen") / (F.col("seen") + 1), F.lit(0.0)))
 
 
+def _base_models(features: DataFrame, settings: ForestSettings) -> list:
+    """The forest and the tariff of stored feature rows."""
+    steps = [
+        lambda: fit_forests(features, TrainPrices.of(features), [settings])[0],
+        lambda: Tariff.fit(as_examples(features)),
+    ]
+    return side_by_side(features.sparkSession, steps)
+
+
 @dataclass(frozen=True)
 class StackedModel:
     """The forest's price plus a `share` of the tariff's correction."""
@@ -71,16 +80,16 @@ class StackedModel:
     share: float
 
     @classmethod
-    def fit(cls, examples: DataFrame, settings: ForestSettings = ForestSettings()) -> StackedModel:
-        """Fit both models, then the share between 0 and 1 that leaves the least squared error on unseen lines."""
-        unseen = fold_of(LINE_ID, _FOLDS) == 0
-        seen = TrainingSet.of(examples.where(~unseen))
-        fits = [lambda: seen.fit(settings), lambda: Tariff.fit(seen.examples)]
-        forest, tariff = side_by_side(examples.sparkSession, fits)
+    def fit(cls, features: DataFrame, settings: ForestSettings = ForestSettings()) -> StackedModel:
+        """Find the share between 0 and 1 with the least squared error on unseen lines, then fit to all priced rows."""
+        train, unseen = materialize(features.where(is_finite(TARGET))), fold_of(LINE_ID, _FOLDS) == 0
+        forest, tariff = _base_models(train.where(~unseen), settings)
         correction, residual = F.col("correction"), F.col(TARGET) - F.col(PREDICTION)
-        slope = ratio(weighted_mean(correction * residual), weighted_mean(correction * correction))
-        share = tariff.correct(forest.predict(examples.where(unseen))).agg(clamp(slope, 0.0, 1.0)).first()[0]
-        return cls(forest, tariff, share)
+        slope = ratio(F.sum(correction * residual), F.sum(correction * correction))
+        share = tariff.correct(forest.predict(train.where(unseen))).agg(clamp(slope, 0.0, 1.0)).first()[0]
+        model = cls(*_base_models(train, settings), share)
+        release(train, tariff.names, tariff.providers)
+        return model
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add `forest_price` and `stacked_price` to feature rows."""
@@ -91,10 +100,15 @@ class StackedModel:
 
 
 def price_stacked_model(
-    spark: SparkSession, source: Location, target: Location | None = None, *, refresh: bool = True
+    spark: SparkSession,
+    source: Location,
+    target: Location | None = None,
+    *,
+    forest: ForestSettings = ForestSettings(),
+    refresh: bool = True,
 ) -> DataFrame:
     """Stack the forest with a tariff, and give each priced test row the forest's and the combined prediction."""
     claims = stored_claims(spark, source, target, refresh)
     features = to_features(claims.where(is_finite(TARGET)), learn_codes(claims), SCORE_KEYS)
-    model = StackedModel.fit(as_examples(side(features, "train")))
+    model = StackedModel.fit(side(features, "train"), forest)
     return model.predict(side(features, "test")).select(*SCORE_KEYS, TARGET, "forest_price", "stacked_price")

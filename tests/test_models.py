@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from datetime import date, datetime
 from itertools import pairwise
 from pathlib import Path
@@ -10,21 +11,22 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from claimloom.functions.splits import split_of
-from claimloom.operators.frames import SchemaError, stack
+from claimloom.operators.frames import SchemaError
 from claimloom.plans import models
 from claimloom.plans.claims import ClaimInputs, stored_claims
 from claimloom.plans.features.encoding import FEATURES, learn_codes, to_features
 from claimloom.plans.features.holdout import side
-from claimloom.plans.models.forest import ForestSettings, TrainingSet, as_examples
+from claimloom.plans.models.forest import ForestSettings, TrainPrices, fit_forests
 from claimloom.plans.models.payment import calibration, payment_likelihood
-from claimloom.plans.models.price import PriceModel, SavedModels
-from claimloom.plans.models.tuning import tune_forest
+from claimloom.plans.models.price import MODEL_FOLDER, SCORE_KEYS, PriceModel, SavedModels
+from claimloom.plans.models.tuning import Tuning
 from claimloom.sources.stores import FolderStore
 from tests.awkward import learnable_tables
-from tests.support import assert_same_rows, defined_rows, is_held_out, rows_of, run_sql, write_tables
+from tests.support import assert_as_defined, assert_same_rows, defined_rows, is_held_out, rows_of, run_sql, write_tables
 
 SMALL = ForestSettings(trees=4)
 
@@ -100,25 +102,30 @@ def test_neither_test_prices_nor_row_order_change_predictions(claims):
     assert_same_rows(other.score(claims), rows_of(model.score(claims)))
 
 
-@pytest.mark.parametrize("examples, groves", [(1, 1), (900_000, 1), (3_500_000, 7), (10**12, 128)])
-def test_only_large_training_sets_are_divided_and_all_trees_are_grown(examples, groves):
-    trees = [grove.trees for grove in ForestSettings().groves(examples)]
-    assert len(trees) == groves and sum(trees) == 128 and max(trees) - min(trees) <= 1
+@pytest.fixture
+def fits(monkeypatch):
+    """For every forest that is fitted, its number of trees and the number of rows that it is given."""
+    recorded, fit = [], RandomForestRegressor.fit
 
+    def record(estimator, examples):
+        recorded.append((estimator.getNumTrees(), examples.agg(F.sum("weight")).first()[0]))
+        return fit(estimator, examples)
 
-def test_groves_share_all_examples_and_predict_well_after_saving(spark, learnable_source, target, monkeypatch):
-    claims = stored_claims(spark, learnable_source, None)
-    codes = learn_codes(claims)
-    training = TrainingSet.of(as_examples(to_features(side(claims, "train"), codes)))
-    assert_same_rows(stack(training.divided(3)), rows_of(training.examples))
-
-    monkeypatch.setattr("claimloom.plans.models.forest.EXAMPLES_PER_LEAF", training.count // (3 * 2**5))
-    SavedModels(spark, target).save(PriceModel(codes, training.fit(ForestSettings(trees=16))))
-    model = SavedModels(spark, target).latest()
-    assert [len(grove.trees) for grove in model.forest.groves] == [6, 5, 5]
-    report = model.errors(side(claims, "test")).first()
-    assert report.mse < 0.4 * report.baseline_mse
-    assert sum(model.forest.importances().values()) == pytest.approx(1)
+    monkeypatch.setattr(RandomForestRegressor, "fit", record)
+    return recorded
+
+
+def test_one_forest_of_128_trees_gets_all_train_rows_however_many_they_are_said_to_be(claims, fits):
+    train = to_features(side(claims, "train"), learn_codes(claims))
+    prices = TrainPrices.of(train)
+    (forest,) = fit_forests(train, replace(prices, rows=4_000_000), [ForestSettings()])
+    assert fits == [(128, prices.rows)] and len(forest.model.trees) == 128
+
+
+def test_stacking_ends_with_a_forest_of_all_train_rows(spark, awkward_source, claims, fits):
+    models.price_stacked_model(spark, awkward_source, forest=SMALL)
+    (_, for_the_combiner), final = fits
+    assert final == (4, TrainPrices.of(side(claims, "train")).rows) and for_the_combiner < final[1]
 
 
 @pytest.mark.parametrize("price", [None, 0.1])
@@ -145,17 +152,31 @@ def test_features_need_every_column_that_they_drop_expand_or_encode(claims):
             to_features(claims.drop(column), codes)
 
 
-def test_tuning_picks_the_lowest_error_and_the_winner_beats_the_mean_price(spark, learnable_source):
-    winner, *others = models.price_forest_tuning(spark, learnable_source).orderBy("cv_mse").collect()
+def test_tuning_picks_the_lowest_error_and_the_winner_beats_the_mean_price(spark, learnable_source, target):
+    winner, *others = models.price_forest_tuning(spark, learnable_source, target, save=True).orderBy("cv_mse").collect()
     assert winner.chosen and winner.test_mse < 0.4 * winner.baseline_mse
     assert [(row.chosen, row.test_mse, row.baseline_mse) for row in others] == [(False, None, winner.baseline_mse)] * 3
+    assert all(row.setting.startswith("128 trees") for row in [winner, *others])
+    assert str(SavedModels(spark, f"{target}/{MODEL_FOLDER}").latest().forest.settings) == winner.setting
 
 
 def test_test_prices_take_no_part_in_tuning(claims):
-    plain, other = (tune_forest(rows, [SMALL], folds=2).first() for rows in (claims, with_other_test_prices(claims)))
+    versions = (claims, with_other_test_prices(claims))
+    plain, other = (Tuning.run(rows, [SMALL], folds=2).report(rows).first() for rows in versions)
     assert other.cv_mse == pytest.approx(plain.cv_mse) and other.test_mse != plain.test_mse
 
 
+def test_a_release_saves_the_winner_and_scores_with_both_versions(spark, learnable_source, target):
+    stump = ForestSettings(trees=2, depth=1)
+    released = models.price_model_release(spark, learnable_source, target, candidates=[SMALL], forest=stump, folds=2)
+    saved, claims = SavedModels(spark, f"{target}/{MODEL_FOLDER}"), FolderStore(spark, target).load("claims")
+    assert {row.setting for row in released.collect()} == {str(SMALL)} and len(saved.versions()) == 2
+    for back, column, settings in ((1, "previous_price", stump), (0, "current_price", SMALL)):
+        model = saved.latest(back)
+        assert model.forest.settings == settings
+        assert_same_rows(released.select(*SCORE_KEYS, "price", column), rows_of(model.score(claims)))
+
+
 def test_a_backtest_learns_from_the_past_only(spark, learnable_source):
     dated = [row for row in priced_claims(learnable_source) if row["invoice_date"]]
     bounds = [datetime(2024, month, 1) for month in (1, 4, 7, 10)] + [datetime(2025, 1, 1)]
@@ -173,6 +194,7 @@ def test_without_claims_there_are_no_errors_to_report(spark, empty_source):
     assert_same_rows(models.price_forest_backtest(spark, empty_source), quarters)
     assert_same_rows(models.price_forest_tuning(spark, empty_source), [])
     assert_same_rows(models.price_stacked_model(spark, empty_source), [])
+    assert_same_rows(models.price_model_release(spark, empty_source), [])
     assert_same_rows(models.payment_model_calibration(spark, empty_source), [])
 
 
@@ -209,3 +231,23 @@ def test_payment_model_without_two_kinds_of_decision(spark, awkward_source, deci
     outcomes = FolderStore(spark, awkward_source).read("invoice_outcomes").where(decisions)
     scored = payment_likelihood(ClaimInputs.read(spark, awkward_source, providers=None), outcomes)
     assert {row.probability for row in scored.collect()} == {probability}
+
+
+def test_every_member_year_has_its_spend_its_label_and_a_probability(spark, any_source):
+    risks = models.member_high_cost_risk(spark, any_source)
+    assert_as_defined(risks.drop("split", "probability"), any_source, "member_year_spend")
+    for row in risks.collect():
+        assert 0 <= row.probability <= 1 and (row.split == "test") == is_held_out(row.member_id)
+
+
+def test_high_costs_are_predicted_from_the_base_year_alone(spark, tmp_path):
+    def risks(name: str, stays_ill) -> dict:
+        visits = [(2 * member + n, 1, "V", datetime(2023 + n, 5, 1), member) for member in range(200) for n in (0, 1)]
+        ill = [stays_ill(member) if day.year == 2024 else member % 4 == 0 for *_, day, member in visits]
+        invoices = [(n, 1, "INPATIENT", None, day, n, 60_000.0 if ill[n] else 90.0) for n, *_, day, _ in visits]
+        rows = models.member_high_cost_risk(spark, write_tables(tmp_path / name, encounters=visits, invoices=invoices))
+        return dict(rows_of(rows.where("base_year = 2023 AND split = 'test'").select("member_id", "probability")))
+
+    found = risks("plain", lambda member: member % 4 == 0)
+    assert all((probability > 0.5) == (member % 4 == 0) for member, probability in found.items())
+    assert risks("other", lambda member: member % 4 == 0 or is_held_out(member)) == pytest.approx(found)
