@@ -29,7 +29,7 @@ class CurrentCards:
     """The stored card table. Its rows compete by a fixed order, so deliveries may come in any order, or twice."""
 
     def __init__(self, target: FolderStore):
-        self.table = VersionedTable(target.spark, target.path("cards_current"), CURRENT_CARDS, CARD_KEY)
+        self.table = VersionedTable(target.spark, target.path("cards_current"), CURRENT_CARDS, CARD_KEY, ordered=True)
 
     def upsert(self, delivery: DataFrame) -> None:
         """Any update beats the card file, a later update an earlier one, then the greater status and type."""
@@ -38,11 +38,11 @@ class CurrentCards:
 
 
 def cards_upsert(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
-    """Upsert later card deliveries into the card table; rows without a key go to `cards_quarantine`."""
+    """Upsert the card file and later deliveries into the card table; rows without a key go to `cards_quarantine`."""
     store, output = open_store(spark, source), open_target_folder(spark, target, source)
-    cards, updates = as_delivery(store.read("cards"), "cards"), as_delivery(store.read("card_updates"), "update")
-    output.replace("cards_quarantine", stack([cards, updates]).where(~has_key()))
+    delivered = stack([as_delivery(store.read("cards"), "cards"), as_delivery(store.read("card_updates"), "update")])
+    output.replace("cards_quarantine", delivered.where(~has_key()))
 
     current = CurrentCards(output)
-    current.upsert(updates if current.table.exists() else stack([cards, updates]))
+    current.upsert(delivered)
     return current.table.read()

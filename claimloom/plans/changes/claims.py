@@ -17,7 +17,7 @@ from claimloom.operators.joins import join_summary
 from claimloom.operators.rules import names_that_apply
 from claimloom.plans.changes.invoices import CHANGE_ORDER, INVOICE_STATE, latest_states, live_invoices, states_after
 from claimloom.plans.claims import INVOICE_COLUMNS, ClaimInputs, build_claims, claimed_invoices, claims_of
-from claimloom.scratch import materialize
+from claimloom.scratch import materialize, release
 from claimloom.sinks.folders import exists, marking_writer, replace_parquet, replacing_writer
 from claimloom.sinks.versioned import VersionedTable
 from claimloom.sources.stores import FolderStore, Location, open_store, open_target_folder
@@ -26,7 +26,7 @@ BACKFILL_MONTHS = ("2024-10", "2024-11", "2024-12")
 
 
 def claims_incremental_refresh(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
-    """Apply the invoice change log to the stored claims, recomputing only the invoices that it names.
+    """Apply the invoice change log to the stored claims, recomputing only the invoices that it changes.
 
     The first run stores the claims of the dumped invoices. Returns the updated table as read back.
     """
@@ -40,14 +40,17 @@ def claims_incremental_refresh(spark: SparkSession, source: Location, target: Lo
 
 
 def apply_changes(claims: VersionedTable, target: FolderStore, inputs: ClaimInputs, changes: DataFrame) -> None:
-    """Replace the claims of the invoices named in one delivery of the log.
+    """Replace the claims of those invoices for which a delivery of the log holds a newer change than was applied.
 
-    The newest state seen of each invoice is kept in `invoices_changed`, so a late delivery cannot undo
-    a newer one. Both writes set final values, so repeating them after a stop does no harm.
+    The changes applied are kept in `invoices_changed`, so a late or repeated delivery changes nothing. That
+    table is written after the claims, so what a stopped run left half done is applied again.
     """
-    seen = VersionedTable(target.spark, target.path("invoices_changed"), INVOICE_STATE, ["id"])
-    named = seen.merge(states_after(changes), keep_greatest=CHANGE_ORDER)
-    claims.upsert(claims_of(live_invoices(named), inputs), remove=named.select(F.col("id").alias("invoiceid")))
+    applied = VersionedTable(target.spark, target.path("invoices_changed"), INVOICE_STATE, ["id"], ordered=True)
+    newer = materialize(applied.improvements(states_after(changes), keep_greatest=CHANGE_ORDER))
+    if not newer.isEmpty():
+        claims.upsert(claims_of(live_invoices(newer), inputs), remove=newer.select(F.col("id").alias("invoiceid")))
+        applied.upsert(newer)
+    release(newer)
 
 
 def refresh_diff(inputs: ClaimInputs, changes: DataFrame) -> DataFrame:

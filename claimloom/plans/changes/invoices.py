@@ -49,7 +49,7 @@ class MergedInvoices:
     """
 
     def __init__(self, target: FolderStore):
-        self.table = VersionedTable(target.spark, target.path("invoices_merged"), INVOICE_STATE, ["id"])
+        self.table = VersionedTable(target.spark, target.path("invoices_merged"), INVOICE_STATE, ["id"], ordered=True)
 
     def land(self, invoices: DataFrame) -> None:
         """Start the table from a dump, unless it exists. Any change is newer than the dump."""
@@ -58,7 +58,7 @@ class MergedInvoices:
             self.table.replace(invoices.withColumns(origin))
 
     def merge(self, changes: DataFrame) -> None:
-        """Merge one delivery of the log, writing only the invoices that it names."""
+        """Merge one delivery of the log, writing only the invoices that it changes."""
         self.table.merge(states_after(changes), keep_greatest=CHANGE_ORDER)
 
     def read(self) -> DataFrame:

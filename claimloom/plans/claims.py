@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.operators.joins import join_summary
+from claimloom.operators.keys import KeyFilter
 from claimloom.plans.invoices import line_totals
 from claimloom.scratch import materialize
 from claimloom.session import side_by_side
@@ -117,23 +118,31 @@ def claim_headers(inputs: ClaimInputs) -> DataFrame:
     return invoices.join(inputs.encounter_rows, "encounter_id").join(inputs.card_rows, "member_id")
 
 
+def _in_claims_order(claims: DataFrame) -> DataFrame:
+    present = claims.columns
+    return claims.select([name for name in dict.fromkeys([*CLAIM_COLUMNS, *present]) if name in present])
+
+
 def attach_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The claims rows of `lines`, which are source rows and may be a stream; other header columns come last.
+    """The claims rows of `lines`, which are source rows; other header columns come last.
 
     If either side is small, as for a few changed invoices or a batch of new lines, the other is not shuffled.
     """
-    claims = _renamed(lines, LINE_COLUMNS, invoiceid="invoice_id").join(headers, "invoiceid")
-    present = claims.columns
-    return claims.select([name for name in dict.fromkeys([*CLAIM_COLUMNS, *present]) if name in present])
+    return _in_claims_order(_renamed(lines, LINE_COLUMNS, invoiceid="invoice_id").join(headers, "invoiceid"))
 
 
-def with_all_lines(inputs: ClaimInputs, headers: DataFrame) -> DataFrame:
-    """Attach the lines to the headers of all invoices. The lines, by far the largest input, are shuffled once.
+def join_lines(line_rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """Join all lines to the headers of all invoices. The lines, by far the largest input, are shuffled once.
 
     A sort-merge join spills instead of failing on a huge invoice, and leaves each file sorted by invoice,
     which compresses the repeated header values well.
     """
-    return attach_lines(inputs.lines, headers.hint("merge"))
+    return line_rows.join(headers.hint("merge"), "invoiceid")
+
+
+def with_all_lines(inputs: ClaimInputs, headers: DataFrame) -> DataFrame:
+    """The claims rows of the headers of all invoices; other header columns come last."""
+    return _in_claims_order(join_lines(inputs.line_rows, headers))
 
 
 def build_claims(inputs: ClaimInputs) -> DataFrame:
@@ -142,8 +151,9 @@ def build_claims(inputs: ClaimInputs) -> DataFrame:
 
 
 def claims_of(invoices: DataFrame, inputs: ClaimInputs) -> DataFrame:
-    """The claims rows of some invoices, which stand in for those of the inputs."""
-    return attach_lines(inputs.lines, materialize(claim_headers(replace(inputs, invoices=invoices))))
+    """The claims rows of some invoices, which stand in for those of the inputs. Few other lines reach the join."""
+    headers = materialize(claim_headers(replace(inputs, invoices=invoices)))
+    return attach_lines(KeyFilter.of(headers, "invoiceid").narrow(inputs.lines, "invoice_id"), headers)
 
 
 def single_headers(inputs: ClaimInputs, providers: DataFrame, members: DataFrame) -> DataFrame:

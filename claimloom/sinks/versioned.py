@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from claimloom.operators.frames import empty_frame, last_per_key, stack
 from claimloom.operators.joins import join_summary
+from claimloom.operators.keys import KeyFilter
 from claimloom.sinks.folders import find, marking_writer, next_version, size_in_bytes
 
 # Readers have to combine the patches, so beyond this many they are merged. The whole table is
@@ -25,17 +26,22 @@ MAX_PATCHES = 16
 MAX_PATCH_SHARE = 0.25
 
 _REMOVED = "_removed"
+_STORED = "_stored"
 _VERSION = "_version"
 
 
 class VersionedTable:
-    """The table under `folder`. Several rows may share a `key`; they are then replaced together."""
+    """The table under `folder`. Several rows may share a `key`; they are then replaced together.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str]):
+    An `ordered` table is stored in key order, which costs a sort on each write and lets lookups skip most of it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str], ordered: bool = False):
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.key = list(key)
+        self.ordered = ordered
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -46,9 +52,14 @@ class VersionedTable:
         return self._current(lambda rows: rows)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows of some keys. Few keys are found by a scan, without shuffling the table."""
-        keys = keys.select(self.key).distinct()
-        return self._current(lambda rows: join_summary(rows, keys, self.key, "left_semi", nulls_equal=True))
+        """The current rows that agree with a row of `keys` in all key columns that it has, of which the first is one.
+
+        That first column is an integer. Rows are filtered by it as they are read, before any shuffle.
+        """
+        columns, wanted = [name for name in self.key if name in keys.columns], KeyFilter.of(keys, self.key[0])
+        keys = keys.select(columns).distinct()
+        near = self._current(lambda rows: wanted.narrow(rows, self.key[0]))
+        return join_summary(near, keys, columns, "left_semi", nulls_equal=True)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
@@ -65,9 +76,16 @@ class VersionedTable:
         self._limit_patches()
         return stored.where(~F.col(_REMOVED)).drop(_REMOVED)
 
+    def improvements(self, rows: DataFrame, keep_greatest: Sequence[Column | str]) -> DataFrame:
+        """For each key the greatest of its `rows`, unless the table has one that is at least as great."""
+        if not self.exists():
+            return last_per_key(rows, self.key, keep_greatest)
+        competing = stack([rows.withColumn(_STORED, F.lit(False)), self.lookup(rows).withColumn(_STORED, F.lit(True))])
+        return last_per_key(competing, self.key, [*keep_greatest, _STORED]).where(~F.col(_STORED)).drop(_STORED)
+
     def merge(self, rows: DataFrame, keep_greatest: Sequence[Column | str]) -> DataFrame:
-        """For each key in `rows`, keep the greatest of its rows there and in the table; return those kept."""
-        return self.upsert(last_per_key(stack([rows, self.lookup(rows)]), self.key, keep_greatest))
+        """Write the `improvements` among `rows`, and return them as stored."""
+        return self.upsert(self.improvements(rows, keep_greatest))
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs: older versions, and what stopped jobs left before the newest."""
@@ -117,5 +135,5 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         folder = f"{next_version(self.spark, self.folder)}.{kind}"
-        marking_writer(rows).parquet(folder)
+        marking_writer(rows.orderBy(self.key) if self.ordered else rows).parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)

@@ -1,19 +1,43 @@
 """Turning arriving invoice lines into claims rows, and pricing them.
 
-The other tables stand still for the length of a run: they are joined once at its start, and each
-batch of lines meets that stored result in a single join.
+The other tables stand still for the length of a run: they are joined once, when its first lines arrive,
+and stored in invoice order. Each batch then reads only the ranges of invoices that it names.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.plans.claims import ClaimInputs, attach_lines, claim_headers, with_all_lines
+from claimloom.operators.keys import KeyFilter
+from claimloom.plans.claims import ClaimInputs, attach_lines, build_claims, claim_headers, with_all_lines
+from claimloom.plans.models.forest import ForestSettings
 from claimloom.plans.models.price import MODEL_FOLDER, SCORE_KEYS, PriceModel, SavedModels
 from claimloom.scratch import materialize
+from claimloom.sources.schemas import ID, NUMBER, schema_of
 from claimloom.sources.stores import Location
 from claimloom.streaming.runs import FILES_PER_BATCH, StreamRun
 
+_SCORES = schema_of(**dict.fromkeys(SCORE_KEYS, ID), price=NUMBER, predicted_price=NUMBER)
+
+
+@dataclass
+class StandingHeaders:
+    """The claim headers of all invoices, which are not built until they are needed."""
+
+    inputs: ClaimInputs
+
+    @cached_property
+    def stored(self) -> DataFrame:
+        """All headers, stored in invoice order."""
+        return materialize(claim_headers(self.inputs).orderBy("invoiceid"))
+
+    def claims_of(self, lines: DataFrame) -> DataFrame:
+        """The claims rows of a cached batch of lines."""
+        return attach_lines(lines, KeyFilter.of(lines, "invoice_id").narrow(self.stored, "invoiceid"))
+
 
 def stream_claims_enrichment(
     spark: SparkSession,
@@ -26,7 +50,7 @@ def stream_claims_enrichment(
     """Append the claims of arriving lines to `claims_live`, instead of waiting for the next full refresh."""
     run = StreamRun(spark, source, target, "claims_live", files_per_batch, interval)
     inputs = ClaimInputs.read(spark, source, lines=run.read("invoice_lines"))
-    return run.append(attach_lines(inputs.lines, materialize(claim_headers(inputs))))
+    return run.append_batches(inputs.lines, StandingHeaders(inputs).claims_of, build_claims(inputs).schema)
 
 
 def stream_price_scoring(
@@ -36,6 +60,7 @@ def stream_price_scoring(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
+    forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Append the saved model's price for the claims of arriving lines to `prices_live`.
 
@@ -43,9 +68,13 @@ def stream_price_scoring(
     """
     run = StreamRun(spark, source, target, "prices_live", files_per_batch, interval)
     inputs, models = ClaimInputs.read(spark, source), SavedModels(spark, run.target.path(MODEL_FOLDER))
-    headers = materialize(claim_headers(inputs))
+    headers = StandingHeaders(inputs)
     if not models.versions():
-        models.save(PriceModel.train(with_all_lines(inputs, headers)))
-    # A batch may be a single file, and walking all trees costs far more than dealing its rows out.
-    claims = attach_lines(run.read("invoice_lines"), headers).repartition(*SCORE_KEYS)
-    return run.append(models.latest().score(claims))
+        models.save(PriceModel.train(materialize(with_all_lines(inputs, headers.stored)), forest))
+    model = models.latest()
+
+    def score(lines: DataFrame) -> DataFrame:
+        # A batch may be a single file, and walking all trees costs far more than dealing its rows out.
+        return model.score(headers.claims_of(lines).repartition(*SCORE_KEYS))
+
+    return run.append_batches(run.read("invoice_lines"), score, _SCORES)

@@ -1,8 +1,9 @@
 """Matching invoices to their encounters while both arrive, in any order and however late.
 
 An outer join of two streams needs a watermark, which drops late rows, and it keeps all invoices of
-one encounter in one task. Here the state is two tables instead, and every batch is an ordinary join
-that Spark can split where one encounter is hot.
+one encounter in one task. Here the state is two tables in encounter order instead: the visits seen, and the
+invoices still waiting for theirs. A batch reads only its own ranges of them, never reads the matches written
+so far, and is an ordinary join that Spark can split where one encounter is hot.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.dates import SECONDS_PER_DAY, seconds_between
 from claimloom.operators.frames import stack
 from claimloom.operators.joins import join_summary
+from claimloom.scratch import materialize, release
 from claimloom.sinks.versioned import VersionedTable
 from claimloom.sources.schemas import FLAG, ID, TIME, schema_of
 from claimloom.sources.stores import Location
@@ -22,32 +24,35 @@ MATCH_DAYS = 30
 
 INVOICE_COLUMNS = dict(invoice_id=ID, encounter_id=ID, invoice_date=TIME)
 VISITS = schema_of(visit_id=ID, member_id=ID, started_on=TIME)
+WAITING = schema_of(**INVOICE_COLUMNS)
 MATCHES = schema_of(**INVOICE_COLUMNS, matched=FLAG, member_id=ID, started_on=TIME)
 
 
 def match_invoices(invoices: DataFrame, visits: DataFrame) -> DataFrame:
-    """Each invoice with its encounter, if that started no more than 30 days before the invoice date."""
+    """Each invoice with its encounter, if that started in the 30 days before it, and whether it `waits` for one."""
     in_time = seconds_between(F.col("started_on"), F.col("invoice_date")).between(0, MATCH_DAYS * SECONDS_PER_DAY)
-    rows = join_summary(invoices, visits.withColumnRenamed("visit_id", "encounter_id"), ["encounter_id"], "left")
+    rows = join_summary(invoices, visits.withColumn("encounter_id", F.col("visit_id")), ["encounter_id"], "left")
     details = [F.when(in_time, F.col(name)).alias(name) for name in ("member_id", "started_on")]
-    return rows.select(*INVOICE_COLUMNS, in_time.eqNullSafe(True).alias("matched"), *details)
+    waits = F.col("encounter_id").isNotNull() & F.col("visit_id").isNull()
+    return rows.select(*INVOICE_COLUMNS, in_time.eqNullSafe(True).alias("matched"), *details, waits.alias("waits"))
 
 
-def take_in(arrivals: DataFrame, visits: VersionedTable, matches: VersionedTable) -> None:
-    """Store one batch's encounters, then match its invoices and those that were waiting for these encounters."""
+def take_in(arrivals: DataFrame, visits: VersionedTable, waiting: VersionedTable, matches: VersionedTable) -> None:
+    """Store one batch's encounters, then match its invoices and those that were waiting for these encounters.
+
+    Invoices stop waiting only after their matches are written, so a batch can be repeated after a stop.
+    """
+    arrivals = materialize(arrivals)
     arrived = visits.upsert(arrivals.dropna(subset="visit_id")).select(F.col("visit_id").alias("encounter_id"))
-    invoices = arrivals.dropna(subset="invoice_id").select(*INVOICE_COLUMNS)
-    if matches.exists():
-        waiting = matches.read().where(~F.col("matched")).join(arrived, "encounter_id", "left_semi")
-        # A batch that is repeated after a stop finds its own invoices among the waiting ones.
-        invoices = invoices.unionByName(waiting.select(*INVOICE_COLUMNS)).distinct()
-    try:
-        # Once cached, the invoices have a known size, and few of them are looked up without shuffling all visits.
-        if invoices.persist().count():
-            named = visits.lookup(invoices.select(F.col("encounter_id").alias("visit_id")))
-            matches.upsert(match_invoices(invoices, named))
-    finally:
-        invoices.unpersist()
+    woken = materialize(waiting.lookup(arrived))
+    invoices = arrivals.dropna(subset="invoice_id").select(*INVOICE_COLUMNS).unionByName(woken)
+    if not invoices.isEmpty():
+        named = visits.lookup(invoices.select(F.col("encounter_id").alias("visit_id")))
+        results = materialize(match_invoices(invoices, named))
+        matches.upsert(results)
+        waiting.upsert(results.where("waits"), remove=woken)
+        release(results)
+    release(arrivals, woken)
 
 
 def stream_invoice_encounter_match(
@@ -60,9 +65,11 @@ def stream_invoice_encounter_match(
 ) -> DataFrame:
     """Keep one row per invoice in `invoice_matches`, which tells whether it has a visit in the 30 days before."""
     run = StreamRun(spark, source, target, "invoice_matches", files_per_batch, interval)
-    visits = VersionedTable(spark, run.target.path("encounters_seen"), VISITS, ["visit_id"])
+    visits = VersionedTable(spark, run.target.path("encounters_seen"), VISITS, ["visit_id"], ordered=True)
+    by_encounter = ["encounter_id", "invoice_id"]
+    waiting = VersionedTable(spark, run.target.path("invoices_waiting"), WAITING, by_encounter, ordered=True)
     matches = VersionedTable(spark, run.folder, MATCHES, ["invoice_id"])
     invoices = run.read("invoices").withColumnRenamed("id", "invoice_id").select(*INVOICE_COLUMNS)
     encounters = run.read("encounters").withColumnRenamed("id", "visit_id").select(VISITS.names)
-    run.for_each_batch(stack([invoices, encounters]), lambda arrivals: take_in(arrivals, visits, matches))
+    run.for_each_batch(stack([invoices, encounters]), lambda arrivals: take_in(arrivals, visits, waiting, matches))
     return matches.read()

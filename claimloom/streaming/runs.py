@@ -6,7 +6,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from claimloom.operators.frames import empty_frame
+from claimloom.sinks.folders import exists, find, marking_writer, next_version
 from claimloom.sinks.versioned import VersionedTable
 from claimloom.sources.stores import Location, as_folder, open_store, open_target_folder
 
@@ -43,6 +46,25 @@ class StreamRun:
         self._run(rows.writeStream.format("parquet").option("path", self.folder))
         return self.spark.read.schema(rows.schema).parquet(self.folder)
 
+    def append_batches(self, rows: DataFrame, step: Callable[[DataFrame], DataFrame], schema: StructType) -> DataFrame:
+        """Append what `step` makes of each cached batch, as a folder `<batch>/<attempt>`, and return the table.
+
+        Only an attempt that Spark has marked complete counts, and a batch that has one is not written again.
+        """
+
+        def write(batch: DataFrame, number: int) -> None:
+            attempts = f"{self.folder}/{number:010d}"
+            if exists(self.spark, f"{attempts}/*/_SUCCESS"):
+                return
+            try:
+                marking_writer(step(batch.persist())).parquet(next_version(self.spark, attempts))
+            finally:
+                batch.unpersist()
+
+        self._run(rows.writeStream.foreachBatch(write))
+        complete = [marker.removesuffix("/_SUCCESS") for marker in find(self.spark, f"{self.folder}/*/*/_SUCCESS")]
+        return self.spark.read.schema(schema).parquet(*complete) if complete else empty_frame(self.spark, schema)
+
     def upsert(self, figures: DataFrame, key: Sequence[str]) -> DataFrame:
         """Keep a table equal to a streaming aggregate by writing the groups that changed, and return the table.
 

@@ -29,7 +29,7 @@ def test_overlapping_deliveries_in_any_order_equal_the_whole_log(spark, awkward_
     assert_as_defined(result, awkward_source, name)
 
 
-def test_a_stopped_incremental_refresh_is_completed_without_a_rebuild(spark, awkward_source, target, monkeypatch):
+def test_a_stopped_incremental_refresh_is_completed_and_then_writes_nothing(spark, awkward_source, target, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
@@ -45,6 +45,19 @@ def test_a_stopped_incremental_refresh_is_completed_without_a_rebuild(spark, awk
     named = {change[4] for change in awkward_tables()["invoice_changes"]}
     assert {row.invoiceid for row in spark.read.parquet(str(patch)).collect()} == named
 
+    applied = file_states(Path(target))
+    claims_incremental_refresh(spark, awkward_source, target)
+    assert file_states(Path(target)) == applied
+
+
+def test_a_card_that_is_added_to_the_card_file_later_is_upserted(spark, tmp_path, target):
+    cards, updates = [(1, 1, "ACTIVE", "CHIP")], [(1, 1, "LOST", None, None)]
+    source = write_tables(tmp_path / "source", cards=cards, card_updates=updates)
+    cards_upsert(spark, source, target)
+    deliver(source, "cards", [(2, 1, "ACTIVE", "VIRTUAL")])
+    expected = [(1, 1, "LOST", None, None, "update"), (2, 1, "ACTIVE", "VIRTUAL", None, "cards")]
+    assert_same_rows(cards_upsert(spark, source, target), expected)
+
 
 def test_card_rows_without_a_key_are_quarantined(spark, tmp_path, target):
     cards, updates = [(1, 1, "ACTIVE", "CHIP"), (None, 2, "LOST", "CHIP")], [(3, None, "LOST", None, None)]

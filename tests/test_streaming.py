@@ -10,16 +10,17 @@ from pathlib import Path
 
 import pytest
 
+from claimloom.functions.money import is_finite
 from claimloom.jobs import JOBS
 from claimloom.plans.claims import read_claims
 from claimloom.plans.models.forest import ForestSettings
 from claimloom.plans.models.price import MODEL_FOLDER, PriceModel, SavedModels
 from claimloom.sources.schemas import SCHEMAS
-from claimloom.streaming import stream_beneficiaries_load, stream_price_scoring
+from claimloom.streaming import stream_beneficiaries_load, stream_claims_enrichment, stream_price_scoring
 from claimloom.streaming.change_log import first_deliveries
 from claimloom.streaming.runs import StreamRun
 from tests.awkward import awkward_tables
-from tests.support import assert_as_defined, assert_same_rows, deliver, frame_of, rows_of, write_tables
+from tests.support import assert_as_defined, assert_same_rows, deliver, frame_of, is_held_out, rows_of, write_tables
 
 STREAMED_TABLES = {
     "stream_beneficiaries_load": ["beneficiaries"],
@@ -73,6 +74,19 @@ def test_stream_scoring_trains_a_first_model_even_without_claims(spark, empty_so
     assert stream_price_scoring(spark, empty_source).count() == 0
 
 
+def test_the_model_that_stream_scoring_trains_first_beats_the_mean_price(spark, sample_source):
+    rows = stream_price_scoring(spark, sample_source).where(is_finite("price")).toPandas()
+    held_out = rows.invoice_linesid.map(is_held_out)
+    test, mean_price = rows[held_out], rows.price[~held_out].mean()
+    assert ((test.predicted_price - test.price) ** 2).mean() < 0.4 * ((mean_price - test.price) ** 2).mean()
+
+
+def test_enrichment_builds_no_headers_while_no_lines_arrive(spark, awkward_source, target, monkeypatch):
+    stream_claims_enrichment(spark, awkward_source, target)
+    monkeypatch.setattr("claimloom.streaming.claims.materialize", None)
+    assert_as_defined(stream_claims_enrichment(spark, awkward_source, target), awkward_source, "claims")
+
+
 def test_a_flood_of_copies_leaves_one(spark):
     changes = [(n, "D", datetime(2025, 1, 1), datetime(2025, 1, 2), 9, *[None] * 6) for n in (1, 2)]
     flooded = frame_of(spark, SCHEMAS["invoice_changes"].toDDL(), changes[:1] * 25_000 + changes)

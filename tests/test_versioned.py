@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from claimloom.sinks import versioned
 from claimloom.sinks.versioned import VersionedTable
-from tests.support import assert_same_rows, frame_of
+from tests.support import assert_same_rows, frame_of, rows_scanned
 
 COLUMNS = "key bigint, value bigint"
 
@@ -38,12 +38,20 @@ def test_all_rows_of_a_key_are_replaced_together_and_null_is_a_key(table, rows):
     assert_same_rows(table.lookup(rows((2, 0), (3, 0), (3, 0), (None, 0))), [(3, 30), (None, 41)])
 
 
-def test_merge_keeps_the_greatest_row_whenever_it_came(table, rows):
+def test_merge_keeps_the_greatest_row_whenever_it_came_and_writes_only_what_changes(table, rows):
     table.merge(rows((1, 5), (1, 7), (2, 1)), keep_greatest=["value"])
-    assert_same_rows(table.merge(rows((1, 6), (3, 3)), keep_greatest=["value"]), [(1, 7), (3, 3)])
+    assert_same_rows(table.merge(rows((1, 6), (2, 1), (3, 3)), keep_greatest=["value"]), [(3, 3)])
     assert_same_rows(table.read(), [(1, 7), (2, 1), (3, 3)])
 
 
+def test_a_lookup_in_an_ordered_table_reads_only_its_own_ranges(spark, like_a_cluster, target, rows):
+    table = VersionedTable(spark, target, StructType.fromDDL(COLUMNS), ["key"], ordered=True)
+    table.replace(spark.range(800_000).selectExpr("id * 7 % 800000 AS key", "id AS value"))
+    found = table.lookup(rows((7, 0), (14, 0), (700_000, 0)))
+    assert_same_rows(found, [(7, 1), (14, 2), (700_000, 100_000)])
+    assert 0 < rows_scanned(found) <= 40_000
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, rows):
     table.replace(rows((1, 10)))
     with pytest.raises(Exception, match="stopped"):
