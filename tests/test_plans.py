@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimloom.operators.joins import join_summary
 from claimloom.plans.claims import read_claims
+from claimloom.plans.features import claims_feature_table
 from claimloom.plans.reports import claims_spend_rollup, top_items_per_provider
 from claimloom.session import prepare
 from claimloom.sources.schemas import JOIN_KEYS
@@ -39,6 +40,16 @@ def test_bucketed_sources_are_not_shuffled_again(spark, like_a_cluster, small_so
     assert_as_defined(claims, small_source, "claims")
 
 
+def test_a_large_dictionary_shuffles_only_lines_with_rare_names(spark, like_a_cluster, awkward_source, monkeypatch):
+    monkeypatch.setattr("claimloom.operators.joins.BROADCAST_LIMIT_BYTES", 1000)
+    features = claims_feature_table(spark, awkward_source)
+    plan = plan_of(features)
+    by_name = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(invoice_linesname", plan)
+    assert by_name and not any("service_type" in columns for columns in by_name)
+    assert re.search(r"Condition : .*isnull\(_code", plan)
+    assert_as_defined(features, awkward_source, "claims_feature_table")
+
+
 def test_the_rollup_reads_nothing_of_the_lines_but_their_invoice(spark, small_source):
     plan = plan_of(claims_spend_rollup(spark, small_source))
     assert plan.count("invoice_lines.parquet") == 1 and "ReadSchema: struct<invoice_id:bigint>" in plan
