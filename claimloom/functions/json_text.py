@@ -2,13 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark reads a number with a fraction or exponent as a double. So each is first put in quotes, behind a mark made
+# of Unicode noncharacters, which are reserved for such internal use. The pattern steps over strings and integers.
+_NUMBER_MARK = "\ufdd0\ufdd1"
+_UP_TO_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\r\n]*[,\]}])"
+)
+
+
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed only once."""
+    return F.get(F.transform(F.array(value), use), 0)
+
 
 def parse_whole(text: Column, data_type: str) -> Column:
     """The JSON value as `data_type`; null unless the whole text is one valid value of that type.
@@ -17,22 +30,38 @@ def parse_whole(text: Column, data_type: str) -> Column:
     second element behind it, trailing text becomes a syntax error or a wrong length.
     """
     pair = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{data_type}>", _STANDARD_JSON)
-    return F.get(F.transform(F.array(pair), lambda values: F.when(F.size(values) == 2, F.get(values, 0))), 0)
+    return _using(pair, lambda values: F.when(F.size(values) == 2, F.get(values, 0)))
+
+
+def _last_of_repeats(fields: Column) -> Column:
+    """A parsed object with only the last value of any key that it repeats."""
+    keys = F.map_keys(fields)
+    last = F.filter(
+        F.map_entries(fields), lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"])
+    )
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(last)).otherwise(fields)
+
+
+def _unmarked(_: Column, value: Column) -> Column:
+    bare = F.regexp_replace(value, f'"?{_NUMBER_MARK}([^"]*)"?', "$1")
+    return F.when(value.contains(_NUMBER_MARK), bare).otherwise(value)
 
 
 def text_fields(text: Column) -> Column:
     """An object's top-level keys, mapped to strings as they are and other values as compact JSON.
 
-    A key with JSON null maps to null, so it can be told from a missing key. Text that is no JSON
-    object gives an empty map.
+    Numbers stay exactly as written, and of a repeated key the last value counts. A key with JSON null maps
+    to null, so it can be told from a missing key. Text that is no JSON object gives an empty map.
     """
-    return F.coalesce(parse_whole(text, "map<string,string>"), F.create_map().cast("map<string,string>"))
+    parsed = parse_whole(F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{_NUMBER_MARK}$2"'), "map<string,string>")
+    fields = F.transform_values(_using(parsed, _last_of_repeats), _unmarked)
+    return F.coalesce(fields, F.create_map().cast("map<string,string>"))
 
 
 def typed_fields(text: Column, only: Sequence[str] | None = None) -> Column:
-    """An object's top-level keys, or `only` some, with their values as variants; null if the text is no object."""
+    """An object's top-level keys, or `only` some, with their last values as variants; null if the text is no object."""
     if only is None:
-        return parse_whole(text, "map<string,variant>")
+        return _using(parse_whole(text, "map<string,variant>"), _last_of_repeats)
     return parse_whole(text, f"struct<{', '.join(f'{key}: variant' for key in only)}>")
 
 

@@ -11,7 +11,7 @@ from claimloom.plans.beneficiaries.inspection import (
     beneficiaries_local_dates,
 )
 from claimloom.plans.beneficiaries.paging import beneficiaries_page_after_cursor, beneficiaries_page_audit
-from claimloom.plans.beneficiaries.staging import beneficiaries_stage
+from claimloom.plans.beneficiaries.staging import beneficiaries_stage, beneficiaries_typed_stage
 
 __all__ = [
     "beneficiaries_csv_extract",
@@ -23,4 +23,5 @@ __all__ = [
     "beneficiaries_page_after_cursor",
     "beneficiaries_page_audit",
     "beneficiaries_stage",
+    "beneficiaries_typed_stage",
 ]

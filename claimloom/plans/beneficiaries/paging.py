@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.documents import skip_reason
+from claimloom.functions.documents import SKIP_KEY, skip_reason
 from claimloom.operators.ordered import running_sum, scan, with_position
 from claimloom.scratch import materialize
 from claimloom.sources.documents import read_documents, with_fields
@@ -57,8 +57,12 @@ def beneficiaries_page_after_cursor(
 
 
 def _skip_reasons(documents: DataFrame) -> DataFrame:
-    """Each `doc_id` with why it is `skipped`, if it is; stored, so that sorting does not parse twice."""
-    return materialize(with_fields(documents).select("doc_id", skip_reason(F.col("fields")).alias("skipped")))
+    """Each `doc_id` with why it is `skipped`, if it is; stored, so that sorting does not parse twice.
+
+    Only the documents that spell the flag, plainly or with an escaped capital or underscore, are parsed.
+    """
+    suspects = documents.withColumn("doc", F.when(F.col("doc").rlike(rf"{SKIP_KEY}|\\u00[45]"), F.col("doc")))
+    return materialize(with_fields(suspects).select("doc_id", skip_reason(F.col("fields")).alias("skipped")))
 
 
 def page_ledger(documents: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

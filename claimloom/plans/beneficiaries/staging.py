@@ -1,4 +1,4 @@
-"""The whole collection as a table with one column per field."""
+"""The whole collection as a table with one column per field, as text or with a type for each field."""
 
 from __future__ import annotations
 
@@ -7,30 +7,34 @@ import re
 from collections.abc import Iterable
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.documents import STANDARD_FIELDS
-from claimloom.sources.documents import read_documents, with_fields
-from claimloom.sources.stores import Location, open_target
+from claimloom.functions.json_text import json_type
+from claimloom.operators.frames import SchemaError
+from claimloom.sources.documents import field_values, read_documents, with_fields, with_typed_fields
+from claimloom.sources.stores import Location, Store, open_target
 
 log = logging.getLogger(__name__)
 
-# A table cannot have any number of columns. Fields beyond the most common ones go into one map column.
-MAX_FIELD_COLUMNS = 1000
-OTHER_FIELDS = "other_fields"
+# A collection with more keys than this is refused before anything is written. Databases allow far fewer columns.
+MAX_COLUMNS = 100_000
 
+# The types of field that are not stored as text.
+_STORED_TYPES = {"integer": "bigint", "number": "double", "boolean": "boolean"}
 
-def common_fields(documents: DataFrame, at_most: int) -> list[str]:
-    """The top-level keys found in any document, the most frequent first."""
-    keys = with_fields(documents).select(F.explode(F.map_keys("fields")).alias("field"))
-    ranked = keys.groupBy("field").count().orderBy(F.desc("count"), "field").limit(at_most)
-    return [row.field for row in ranked.collect()]
+
+def _all_fields(fields: DataFrame, max_columns: int) -> list[Row]:
+    found = fields.take(max_columns + 1)
+    if len(found) > max_columns:
+        raise SchemaError(f"the documents have more than {max_columns} different keys, and each needs a column")
+    return found
 
 
 def column_names(fields: Iterable[str]) -> dict[str, str]:
     """A column name for each field that any table format accepts and that differs in more than case."""
-    taken, names = {"doc_id", OTHER_FIELDS}, {}
+    taken, names = {"doc_id"}, {}
     # Sorting keeps the names the same from load to load, and gives the plain spelling the plain name.
     for field in sorted(fields, key=lambda field: (not re.fullmatch("[a-z0-9_]+", field), field)):
         stem = re.sub("[^A-Za-z0-9_]", "_", field) or "_"
@@ -40,34 +44,101 @@ def column_names(fields: Iterable[str]) -> dict[str, str]:
     return names
 
 
-def collection_table(documents: DataFrame, max_columns: int = MAX_FIELD_COLUMNS) -> tuple[DataFrame, dict[str, str]]:
-    """The documents as a table, and the name of each field's column.
+def collection_table(documents: DataFrame, max_columns: int = MAX_COLUMNS) -> tuple[DataFrame, dict[str, str]]:
+    """The documents as a table with a column for every key found in any, and the name of each key's column.
 
     Values are text, so that mixed types under one key all fit: strings as they are, the rest as
     compact JSON. Each column's metadata holds its exact key under `field`.
     """
-    found = common_fields(documents, max_columns + 1)
-    names = column_names(found[:max_columns])
-    fields = F.col("fields")
-    columns = [fields[field].alias(name, metadata={"field": field}) for field, name in names.items()]
-    if len(found) > max_columns:
-        others = F.map_filter(fields, lambda key, value: value.isNotNull() & ~key.isin(*names))
-        columns.append(others.alias(OTHER_FIELDS))
+    keys = with_fields(documents).select(F.explode(F.map_keys("fields")).alias("field")).distinct()
+    names = column_names(row.field for row in _all_fields(keys, max_columns))
+    columns = [F.col("fields")[field].alias(name, metadata={"field": field}) for field, name in names.items()]
     return with_fields(documents).select("doc_id", *columns), names
 
 
+def _stage(target: Store, name: str, table: DataFrame) -> DataFrame:
+    staged = target.replace(name, table)
+    log.info("Loaded %d documents into %d columns.", staged.count(), len(staged.columns))
+    return staged
+
+
 def beneficiaries_stage(
-    spark: SparkSession, source: Location, target: Location | None = None, *, max_columns: int = MAX_FIELD_COLUMNS
+    spark: SparkSession, source: Location, target: Location | None = None, *, max_columns: int = MAX_COLUMNS
 ) -> DataFrame:
     """Replace the staged `beneficiaries`; return each document's standard fields and how many fields it fills."""
     table, names = collection_table(read_documents(spark, source), max_columns)
-    staged = open_target(spark, target, source).replace("beneficiaries", table)
-    log.info("Loaded %d documents into %d columns.", staged.count(), len(staged.columns))
-
-    others = F.col(OTHER_FIELDS) if OTHER_FIELDS in staged.columns else F.create_map().cast("map<string,string>")
+    staged = _stage(open_target(spark, target, source), "beneficiaries", table)
 
     def value_of(field: str) -> Column:
-        return (F.col(names[field]) if field in names else others[field]).alias(field)
+        return (F.col(names[field]) if field in names else F.lit(None).cast("string")).alias(field)
 
-    filled = F.size(F.array_compact(F.array(*names.values()))) + F.size(others)
+    filled = F.size(F.array_compact(F.array(*names.values())))
     return staged.select("doc_id", *map(value_of, STANDARD_FIELDS), filled.alias("filled_fields"))
+
+
+def field_types(documents: DataFrame, max_columns: int = MAX_COLUMNS) -> dict[str, str]:
+    """Each key's type over all its values but null: `integer` if all fit 64 bits, their JSON type, or `mixed`."""
+    value = F.col("value")
+    kind = F.when(F.schema_of_variant(value) == "BIGINT", "integer").otherwise(json_type(value))
+    kinds = field_values(documents).groupBy("field").agg(F.collect_set(kind))
+
+    def common(found: set[str]) -> str:
+        if found == {"integer", "number"}:
+            return "number"
+        return "mixed" if len(found) > 1 else next(iter(found), "string")
+
+    return {field: common(set(found) - {"null"}) for field, found in _all_fields(kinds, max_columns)}
+
+
+def typed_table(documents: DataFrame, types: dict[str, str]) -> DataFrame:
+    """The documents with a column of the right type for each field, whose metadata holds its `field` and `type`.
+
+    Arrays, objects and the values of a mixed field are JSON text, in which a string keeps its quotes.
+    """
+
+    def column(field: str) -> Column:
+        text, value = F.col("fields")[field], F.col("typed_fields")[field]
+        if types[field] == "mixed":
+            return F.when(F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(text)
+        return text.cast(_STORED_TYPES.get(types[field], "string"))
+
+    names = column_names(types)
+    columns = [column(key).alias(name, metadata={"field": key, "type": types[key]}) for key, name in names.items()]
+    return with_typed_fields(with_fields(documents)).select("doc_id", *columns)
+
+
+def typed_values(table: DataFrame, types: dict[str, str]) -> DataFrame:
+    """One row for each filled cell of a `typed_table`, with its types and its value in the column for its kind."""
+    names = column_names(types)
+    texts = F.array(*[F.col(name).cast("string") for name in names.values()]).cast("array<string>")
+    place, text, column_type, kind = F.col("place"), F.col("text"), F.col("column_type"), F.col("json_type")
+    cells = table.select("doc_id", F.posexplode(texts).alias("place", "text")).where(text.isNotNull())
+    described = cells.withColumns(
+        {
+            "field": F.lit(list(names)).cast("array<string>")[place],
+            "column_type": F.lit([types[field] for field in names]).cast("array<string>")[place],
+        }
+    )
+    mixed, integer = column_type == "mixed", column_type == "integer"
+    own_type = F.when(mixed, json_type(F.parse_json(text))).when(integer, "number").otherwise(column_type)
+    string = F.when(mixed, F.parse_json(text).cast("string")).otherwise(text)
+    return described.withColumn("json_type", own_type).select(
+        "doc_id",
+        "field",
+        column_type,
+        kind,
+        F.when(integer, text.cast("bigint")).alias("integer_value"),
+        F.when(~integer & (kind == "number"), text.cast("double")).alias("number_value"),
+        F.when(kind == "string", string).alias("text_value"),
+        F.when(kind == "boolean", text == "true").alias("boolean_value"),
+    )
+
+
+def beneficiaries_typed_stage(
+    spark: SparkSession, source: Location, target: Location | None = None, *, max_columns: int = MAX_COLUMNS
+) -> DataFrame:
+    """Replace `beneficiaries_typed`, in which numbers can be summed and told from text; return its filled cells."""
+    documents = read_documents(spark, source)
+    types = field_types(documents, max_columns)
+    staged = _stage(open_target(spark, target, source), "beneficiaries_typed", typed_table(documents, types))
+    return typed_values(staged, types)

@@ -44,9 +44,7 @@ def kept_documents(documents: DataFrame) -> DataFrame:
 
 def field_values(documents: DataFrame) -> DataFrame:
     """One row per document and top-level key: `doc_id`, `field` and its `value` as a variant."""
-    keys = F.explode(F.array_distinct(F.map_keys("typed_fields"))).alias("field")
-    rows = with_typed_fields(documents).select("doc_id", "typed_fields", keys)
-    return rows.select("doc_id", "field", F.col("typed_fields")[F.col("field")].alias("value"))
+    return with_typed_fields(documents).select("doc_id", F.explode("typed_fields").alias("field", "value"))
 
 
 def document_members(documents: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pathlib import Path
 
 import pytest
 
-from claimloom.plans.beneficiaries import beneficiaries_stage
+from claimloom.operators.frames import SchemaError
+from claimloom.plans.beneficiaries import beneficiaries_stage, beneficiaries_typed_stage
 from claimloom.plans.beneficiaries.extract import ExtractLayout, ResumableExtract, extract_collection
 from claimloom.plans.beneficiaries.inspection import local_dates
 from claimloom.plans.beneficiaries.paging import page_after, page_ledger, pages_up_to_limit
@@ -17,7 +18,8 @@ from claimloom.plans.beneficiaries.staging import collection_table
 from claimloom.sinks.csv import read_extract
 from claimloom.sinks.versioned import VersionedTable
 from claimloom.sources.documents import read_documents
-from tests.support import assert_as_defined, assert_same_rows, defined_rows, file_states, frame_of, rows_of
+from claimloom.sources.stores import FolderStore
+from tests.support import assert_same_rows, defined_rows, file_states, frame_of, rows_of, write_tables
 
 SKIPPED = {"TO_SKIP": None}
 
@@ -144,8 +146,48 @@ def test_keys_that_differ_in_case_or_punctuation_get_columns_of_their_own(collec
     assert {table.schema[column].metadata["field"]: column for column in names.values()} == names
 
 
-def test_fields_beyond_the_column_limit_are_kept_in_a_map(spark, awkward_source):
-    assert_as_defined(beneficiaries_stage(spark, awkward_source, max_columns=2), awkward_source, "beneficiaries_stage")
+def test_every_key_gets_a_column_or_nothing_is_written(spark, tmp_path, target):
+    document = json.dumps({f"key{number}": number for number in range(1099)} | {"always_null": None})
+    source, staging = write_tables(tmp_path / "source", beneficiaries=[("a", document)]), FolderStore(spark, target)
+    with pytest.raises(SchemaError, match="more than 1099"):
+        beneficiaries_stage(spark, source, staging, max_columns=1099)
+    assert not staging.has("beneficiaries")
+    assert beneficiaries_stage(spark, source, staging).first().filled_fields == 1099
+    assert len(staging.load("beneficiaries").drop("doc_id").columns) == 1100
+
+
+def test_each_field_gets_the_type_of_all_its_values(spark, tmp_path, target):
+    documents = [
+        ("a", '{"n": "x", "n": 1, "copay": 2, "big": 1, "ok": true, "code": 276, "tags": [1.50], "none": null}'),
+        ("b", '{"n": null, "copay": 0.5, "big": 9223372036854775808, "code": "276", "Code": "é\\n"}'),
+        ("c", '{"code": false, "cover": {"z": 1, "a": 2}}'),
+        ("d", "[]"),
+    ]
+    cells = beneficiaries_typed_stage(spark, write_tables(tmp_path / "source", beneficiaries=documents), target)
+    expected = [
+        ("a", "n", "integer", "number", 1, None, None, None),
+        ("a", "copay", "number", "number", None, 2.0, None, None),
+        ("a", "big", "number", "number", None, 1.0, None, None),
+        ("a", "ok", "boolean", "boolean", None, None, None, True),
+        ("a", "code", "mixed", "number", None, 276.0, None, None),
+        ("a", "tags", "array", "array", None, None, None, None),
+        ("b", "copay", "number", "number", None, 0.5, None, None),
+        ("b", "big", "number", "number", None, 2.0**63, None, None),
+        ("b", "code", "mixed", "string", None, None, "276", None),
+        ("b", "Code", "string", "string", None, None, "é\n", None),
+        ("c", "code", "mixed", "boolean", None, None, None, False),
+        ("c", "cover", "object", "object", None, None, None, None),
+    ]
+    assert_same_rows(cells, expected)
+    stored = FolderStore(spark, target).load("beneficiaries_typed").select("n", "copay", "ok", "tags", "none")
+    assert [kind for _, kind in stored.dtypes] == ["bigint", "double", "boolean", "string", "string"]
+    assert stored.count() == 4 and (1, 2.0, True, "[1.50]", None) in rows_of(stored)
+
+
+def test_the_typed_table_has_a_cell_for_every_value(spark, any_source):
+    cells = defined_rows(any_source, "document_values")
+    values = [(cell["doc_id"], cell["field"]) for cell in cells if cell["value"] != "null"]
+    assert_same_rows(beneficiaries_typed_stage(spark, any_source).select("doc_id", "field"), values)
 
 
 def test_dates_follow_the_zone_argument(collection):
