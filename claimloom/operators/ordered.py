@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from claimloom.scratch import materialize_measured
+from claimloom.scratch import materialize, materialize_measured
 
 # monotonically_increasing_id() holds the partition in its upper bits and the row in these lower ones.
 _ROW_BITS = 33
@@ -23,6 +23,10 @@ _ROW = "_row_id"
 _SLICE = "_slice"
 _PART = "_part"
 
+# A group of up to this many rows goes through one task, as does any below this share of all rows.
+GROUP_ROWS = 1_000_000
+_GROUP_SHARE = 1e-5
+
 
 def index_in_partition() -> Column:
     """A row's position, from 0, in its partition."""
@@ -104,17 +108,20 @@ def following(column: str) -> Step:
     return Step(F.lead(boxed).over, F.min_by(boxed, _ROW), lambda s, parts: F.lead(s).over(parts), _own_else_carried)
 
 
-def scan(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], **steps: Step) -> DataFrame:
-    """Add one column per step, computed over the groups `by` in an `order` that has no ties."""
+def _scan_groups(frame: DataFrame, by: Sequence[str], order: Sequence, steps: dict[str, Step]) -> DataFrame:
+    in_group = Window.partitionBy(*by).orderBy(*order)
+    return frame.withColumns({n: step.combine(step.within_part(in_group), F.lit(None)) for n, step in steps.items()})
+
+
+def _scan_slices(frame: DataFrame, by: Sequence[str], order: Sequence, steps: dict[str, Step]) -> DataFrame:
     rows, _, last_slice = _sliced(frame, [*by, *order])
+    if not last_slice:
+        return _scan_groups(rows, [_SLICE, *by], [_ROW], steps).drop(_SLICE, _ROW)
 
     in_part = Window.partitionBy(_SLICE, *by).orderBy(_ROW)
     own = rows.withColumns(
         {_PART: F.first(_ROW).over(in_part)} | {name: step.within_part(in_part) for name, step in steps.items()}
     )
-    if not last_slice:
-        return own.select(*frame.columns, *[step.combine(F.col(n), F.lit(None)).alias(n) for n, step in steps.items()])
-
     parts = rows.groupBy(_SLICE, *by).agg(
         F.min(_ROW).alias(_PART), *[step.part_summary.alias(name) for name, step in steps.items()]
     )
@@ -130,3 +137,21 @@ def scan(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], **s
         *frame.columns,
         *[step.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, step in steps.items()],
     )
+
+
+def scan(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], **steps: Step) -> DataFrame:
+    """Add one column per step, computed over the groups `by` in an `order` that has no ties.
+
+    Groups of ordinary size are shuffled once, into a plain window. Only the few larger ones are sliced.
+    """
+    if not by:
+        return _scan_slices(frame, by, order, steps)
+    rows, found = materialize_measured(frame, rows=F.count("*"))
+    if (found["rows"] or 0) <= GROUP_ROWS:
+        return _scan_groups(rows, by, order, steps)
+
+    sizes = rows.groupBy(F.struct(*by).alias("_group")).count()
+    large = materialize(sizes.where(F.col("count") > max(GROUP_ROWS, _GROUP_SHARE * found["rows"])))
+    is_large = F.struct(*by) == F.col("_group")
+    ordinary, sliced = (rows.join(F.broadcast(large), is_large, how) for how in ("left_anti", "left_semi"))
+    return _scan_groups(ordinary, by, order, steps).unionByName(_scan_slices(sliced, by, order, steps))

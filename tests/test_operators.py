@@ -6,6 +6,7 @@ import math
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -17,11 +18,12 @@ from claimloom.operators import joins
 from claimloom.operators.baskets import frequent_pairs
 from claimloom.operators.frames import first_per_key, last_per_key
 from claimloom.operators.graph import connected_components
+from claimloom.operators.keys import KeyFilter
 from claimloom.operators.labels import LabelCodes, learn_classes
 from claimloom.operators.linear import conjugate_gradient
 from claimloom.operators.ordered import following, group_sum, previous, running_sum, scan, with_position
 from claimloom.operators.quantiles import cumulative_histogram, quantile
-from claimloom.scratch import materialize
+from claimloom.scratch import materialize, shared_folder
 from tests.support import assert_same_rows, frame_of, plan_of, rows_of
 
 
@@ -32,8 +34,9 @@ def readings(spark):
     return frame_of(spark, "key bigint, n bigint, value bigint", random.sample(rows, len(rows)))
 
 
-@pytest.mark.parametrize("one_slice", ["true", "false"])
-def test_scan_equals_window_functions(configure, readings, one_slice):
+@pytest.mark.parametrize("one_slice, group_rows", [("true", 0), ("false", 0), ("false", 100), ("false", 1000)])
+def test_scan_equals_window_functions(configure, monkeypatch, readings, one_slice, group_rows):
+    monkeypatch.setattr("claimloom.operators.ordered.GROUP_ROWS", group_rows)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": one_slice})
     value, group = F.coalesce("value", F.lit(0)), Window.partitionBy("key")
     in_order = group.orderBy("n")
@@ -61,6 +64,21 @@ def test_quantiles_are_exact(like_a_cluster, readings, few_values):
     assert_same_rows(histogram.groupBy("key").agg(*[quantile("value", share) for share in shares]), expected)
 
 
+@pytest.mark.parametrize("keys", [[], [None, 5], [-(2**63), 0, 2**63 - 1], [n * n - 9000 for n in range(150)]])
+def test_a_key_filter_passes_its_keys_and_hardly_any_others(spark, keys):
+    table = frame_of(spark, "id bigint", zip({*range(-10_000, 20_000), None, *keys}))
+    wanted = KeyFilter.of(frame_of(spark, "key bigint", zip(keys)), "key")
+    passed = {key for (key,) in rows_of(wanted.narrow(table, "id"))}
+    assert passed >= set(keys) and len(passed) <= len(keys) + 2
+
+
+def test_an_iteration_leaves_only_its_last_step_in_the_scratch_folder(spark):
+    folder = Path(shared_folder(spark))
+    before = set(folder.iterdir())
+    connected_components(spark.range(30).selectExpr("id", "id + 1"))
+    assert len(set(folder.iterdir()) - before) == 1
+
+
 def test_one_row_per_key_sorts_null_lowest(spark):
     rows = frame_of(spark, "key int, rank int, text string", [(1, 2, "b"), (1, None, "a"), (None, 5, "c")])
     assert_same_rows(first_per_key(rows, ["key"], ["rank"]), [(1, None, "a"), (None, 5, "c")])
