@@ -15,17 +15,21 @@ from pyspark.sql import functions as F
 from claimloom.functions.dates import month_of
 from claimloom.functions.money import invoiced_total, ratio, total
 from claimloom.functions.text import SERVICE_TYPES, category
+from claimloom.operators.joins import join_summary
 from claimloom.plans.invoices import with_visit
 from claimloom.scratch import materialize
 from claimloom.sources.stores import Location, open_store
 
-# Billing that comes later than this many months after the visit is counted in the last of them.
-HORIZON_MONTHS = 12
-
 
 def _months_after_visit(month: Column) -> Column:
-    months = F.months_between(month, "visit_month").cast("int")
-    return F.least(F.greatest(months, F.lit(0)), F.lit(HORIZON_MONTHS))
+    return F.greatest(F.months_between(month, "visit_month").cast("int"), F.lit(0))
+
+
+def as_entered(invoices: DataFrame, entries: DataFrame) -> DataFrame:
+    """The invoices, each dated when the insurer first knew of it: the later of its date and its first entry."""
+    first_entries = entries.groupBy(F.col("invoice_id").alias("id")).agg(F.min("entered_at").alias("entered_at"))
+    entered = join_summary(invoices, first_entries, ["id"], "left")
+    return entered.withColumn("invoice_date", F.greatest("invoice_date", "entered_at")).drop("entered_at")
 
 
 def billing_triangle(invoices: DataFrame, encounters: DataFrame, last_month: date) -> DataFrame:
@@ -66,6 +70,9 @@ def chain_ladder(triangle: DataFrame) -> DataFrame:
 
 
 def unbilled_claims_reserve(spark: SparkSession, source: Location, *, month: str = "2024-12") -> DataFrame:
-    """Estimate per service type and visit month how much was still to be billed at the end of `month`."""
-    invoices, encounters = open_store(spark, source).read_all("invoices", "encounters")
-    return chain_ladder(billing_triangle(invoices, encounters, date.fromisoformat(f"{month}-01")))
+    """Estimate per service type and visit month how much was still to be billed at the end of `month`.
+
+    An invoice that was entered late counts from its entry, so the reserve also covers those not entered yet.
+    """
+    invoices, entries, encounters = open_store(spark, source).read_all("invoices", "invoice_entries", "encounters")
+    return chain_ladder(billing_triangle(as_entered(invoices, entries), encounters, date.fromisoformat(f"{month}-01")))

@@ -32,6 +32,7 @@ SCHEMAS = {
     "board_responses": schema_of(fetch_id=ID, fetched_at=TIME, body=TEXT),
     "invoice_changes": schema_of(change_id=ID, op=TEXT, changed_at=TIME, received_at=TIME, id=ID, **INVOICE_VALUES),
     "invoice_outcomes": schema_of(invoice_id=ID, decided_on=TIME, paid=FLAG),
+    "invoice_entries": schema_of(invoice_id=ID, entered_at=TIME),
 }
 
 # The column by which each table enters the claims join.

@@ -172,6 +172,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "invoice_outcomes": with_repeats(
             [(random.randint(1, 220), _time(random), random.choice([True, True, False, None])) for _ in range(220)]
         ),
+        "invoice_entries": with_repeats([(random.randint(1, 220), _time(random)) for _ in range(100)]),
     }
 
 

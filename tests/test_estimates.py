@@ -72,3 +72,14 @@ def test_the_reserve_applies_the_growth_of_older_months(spark, tmp_path):
         estimates.unbilled_claims_reserve(spark, source, month="2024-03").drop("service_type"),
         [(date(2024, 1, 1), 220, 1.0, 0.0), (date(2024, 2, 1), 400, 1.1, 40.0), (date(2024, 3, 1), 40, 1.65, 26.0)],
     )
+
+
+def test_the_reserve_allows_for_an_invoice_that_was_entered_fourteen_months_late(spark, tmp_path):
+    visits = [(1, 1, "VS", datetime(2023, 1, 5), 1), (2, 1, "VS", datetime(2023, 2, 5), 1)]
+    billing = [(1, 100.0), (1, 50.0), (2, 200.0)]
+    invoices = [(n, 1, "DENTAL", None, datetime(2023, visit, 9), visit, due) for n, (visit, due) in enumerate(billing)]
+    source = write_tables(tmp_path, encounters=visits, invoices=invoices, invoice_entries=[(1, datetime(2024, 3, 1))])
+    assert_same_rows(
+        estimates.unbilled_claims_reserve(spark, source, month="2024-03").drop("service_type"),
+        [(date(2023, 1, 1), 150, 1.0, 0.0), (date(2023, 2, 1), 200, 1.5, 100.0)],
+    )
