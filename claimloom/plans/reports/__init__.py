@@ -1,6 +1,7 @@
 """Exact reports on spending, providers, billed items and members."""
 
 from claimloom.plans.reports.decisions import open_invoice_aging, provider_appeal_outcomes
+from claimloom.plans.reports.growth import spend_growth_drivers
 from claimloom.plans.reports.items import (
     item_price_distribution,
     items_billed_together,
@@ -37,6 +38,7 @@ __all__ = [
     "provider_appeal_outcomes",
     "provider_monthly_trend",
     "provider_payment_rates",
+    "spend_growth_drivers",
     "spend_without_active_card",
     "top_items_per_provider",
 ]

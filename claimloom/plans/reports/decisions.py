@@ -17,12 +17,16 @@ AGE_BANDS = {"1-30": 30, "31-60": 60, "61-90": 90, "91-180": 180}
 
 
 def open_by_age(invoices: DataFrame, outcomes: DataFrame, as_of: date) -> DataFrame:
-    """Per provider and age band, the invoices dated before `as_of` that had not been paid or refused by then."""
+    """Per provider and age band, the invoices dated before `as_of` that had not been paid or refused by then.
+
+    Those without a date have no age, and form the band `undated`.
+    """
     decided = outcomes.where(F.col("paid").isNotNull() & ~(day_of("decided_on") >= as_of).eqNullSafe(True))
     age = F.datediff(F.lit(as_of), day_of("invoice_date"))
-    band = first_that_applies({name: age <= days for name, days in AGE_BANDS.items()} | {"older": F.lit(True)})
+    dated_bands = {name: age <= days for name, days in AGE_BANDS.items()}
+    band = first_that_applies({"undated": age.isNull(), **dated_bands, "older": F.lit(True)})
     return (
-        invoices.where(age > 0)
+        invoices.where(age.isNull() | (age > 0))
         .join(decided.select(F.col("invoice_id").alias("id")).distinct(), "id", "left_anti")
         .groupBy("provider", band.alias("age_band"))
         .agg(F.count("*").alias("invoices"), invoiced_total(), F.max(age).alias("oldest_days"))
