@@ -1,5 +1,6 @@
 """The claims dashboard: its figures as a table, and a page that shows them."""
 
 from claimloom.plans.dashboard.figures import claims_dashboard
+from claimloom.plans.dashboard.star import claims_star_schema
 
-__all__ = ["claims_dashboard"]
+__all__ = ["claims_dashboard", "claims_star_schema"]

@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
+from claimloom.operators.frames import SchemaError
 from claimloom.plans.audits import claims_join_losses, source_validation
-from claimloom.plans.claims import CLAIM_COLUMNS
+from claimloom.plans.claims import CLAIM_COLUMNS, stored_claims
 from claimloom.plans.refresh import (
     claims_csv_export,
+    claims_preview,
     claims_refresh_four_tables,
     claims_with_beneficiaries,
     provider_board_stage,
     relational_sources_ingest,
+    stored_table_preview,
 )
 from claimloom.plans.refresh.full import refresh_claims
 from claimloom.plans.refresh.staging import IncompleteLoadError
 from claimloom.sources.board import BoardError
-from claimloom.sources.stores import CatalogStore, FolderStore
+from claimloom.sources.stores import CatalogStore, FolderStore, JsonStore
 from tests.awkward import board_body, board_entry
-from tests.support import assert_as_defined, assert_same_rows, defined_rows, deliver, write_tables
+from tests.support import assert_as_defined, assert_same_rows, defined_rows, deliver, frame_of, rows_of, write_tables
 
 
 class LossyStore(FolderStore):
@@ -31,13 +36,75 @@ class LossyStore(FolderStore):
         return super().replace(name, rows.limit(1))
 
 
-def test_a_rerun_completes_a_failed_refresh_and_publishes_to_the_catalog(spark, awkward_source, target, tmp_path):
-    with pytest.raises(IncompleteLoadError):
-        refresh_claims(spark, awkward_source, target, warehouse=LossyStore(spark, tmp_path / "lossy"))
-    refresh = refresh_claims(spark, awkward_source, target, warehouse=CatalogStore(spark, "default"))
+@pytest.mark.parametrize("failure", [IncompleteLoadError, PySparkException])
+@pytest.mark.parametrize("kind", ["folder", "catalog"])
+def test_a_failed_refresh_leaves_the_old_copy_and_a_rerun_completes_it(
+    spark, awkward_source, target, monkeypatch, kind, failure
+):
+    warehouse = FolderStore(spark, target) if kind == "folder" else CatalogStore(spark, "default")
+    publish = warehouse.publish
+    publish("warehouse_claims", spark.range(2))
+
+    def fail(name, rows, check):
+        stopping = rows.where("assert_true(invoiceid < 50, 'stopped') IS NULL")
+        return publish(name, rows.limit(1) if failure is IncompleteLoadError else stopping, check)
+
+    with monkeypatch.context() as during_the_write, pytest.raises(failure):
+        during_the_write.setattr(warehouse, "publish", fail)
+        refresh_claims(spark, awkward_source, target, warehouse=warehouse)
+    assert_same_rows(warehouse.load("warehouse_claims"), [(0,), (1,)])
+
+    refresh = refresh_claims(spark, awkward_source, target, warehouse=warehouse)
     assert refresh.loaded_rows == len(defined_rows(awkward_source, "claims")) > 0
-    assert_as_defined(spark.sql("SELECT * FROM warehouse_claims"), awkward_source, "claims")
-    assert sorted(path.stem for path in Path(target).iterdir()) == ["cards", "claims", "providers"]
+    assert_as_defined(warehouse.load("warehouse_claims"), awkward_source, "claims")
+
+
+def test_a_json_source_that_lacks_a_key_fails_before_the_warehouse_is_touched(spark, awkward_source, target, tmp_path):
+    files, landed = FolderStore(spark, awkward_source), JsonStore(spark, tmp_path / "landed")
+    for name in ("invoices", "invoice_lines", "encounters", "cards", "board_responses"):
+        landed.replace(name, files.read(name).drop("encounter_id"))
+    FolderStore(spark, target).publish("warehouse_claims", spark.range(1))
+    for job in (refresh_claims, source_validation):
+        with pytest.raises(SchemaError, match="encounter_id"):
+            job(spark, landed, target)
+    assert_same_rows(FolderStore(spark, target).load("warehouse_claims"), [(0,)])
+
+
+def test_landing_keeps_extra_columns_and_exact_types(spark, empty_source, tmp_path, target):
+    files, database = FolderStore(spark, empty_source), FolderStore(spark, tmp_path / "database")
+    for name in ("invoices", "encounters"):
+        database.replace(name, files.read(name))
+    columns = "id int, invoice_id long, provider long, name string, quantity float, price decimal(20,2), `a.b` string"
+    lines = frame_of(spark, columns, [(1, 2, 3, "Zinc", 1.0, Decimal("123456789012345678.91"), None)])
+    database.replace("invoice_lines", lines)
+    assert ("invoice_lines", 1, 1, 1, 1, 1) in rows_of(relational_sources_ingest(spark, database, target))
+    landed = FolderStore(spark, target).load("invoice_lines")
+    assert (landed.dtypes, rows_of(landed)) == (lines.dtypes, rows_of(lines))
+
+
+def test_a_preview_shows_the_first_cells_of_any_stored_table(spark, target):
+    columns = "key string, `a.b` int, price double, day date"
+    rows = [("b", 3, 0.5, None), ("B", None, 1.5, date(2024, 3, 10)), ("c", 5, 2.5, None)]
+    FolderStore(spark, target).replace("any", frame_of(spark, columns, rows))
+    expected = [
+        ("any", 1, 1, "key", "string", None, None, "B", None),
+        ("any", 1, 2, "a.b", "int", None, None, None, None),
+        ("any", 1, 3, "price", "double", None, 1.5, None, None),
+        ("any", 1, 4, "day", "date", None, None, None, datetime(2024, 3, 10)),
+        ("any", 2, 1, "key", "string", None, None, "b", None),
+        ("any", 2, 2, "a.b", "int", 3, None, None, None),
+        ("any", 2, 3, "price", "double", None, 0.5, None, None),
+        ("any", 2, 4, "day", "date", None, None, None, None),
+    ]
+    assert_same_rows(stored_table_preview(spark, target, tables=["any"], rows=2), expected)
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+        stored_table_preview(spark, target, tables=["claims"])
+
+
+def test_stored_claims_are_previewed_without_the_sources(spark, awkward_source, empty_source, target):
+    assert claims_preview(spark, empty_source, target).count() == stored_table_preview(spark, empty_source).count() == 0
+    stored_claims(spark, awkward_source, target)
+    assert_as_defined(claims_preview(spark, empty_source, target), awkward_source, "claims_preview")
 
 
 def test_an_incomplete_landing_fails(spark, awkward_source, target):
