@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.dates import hour_of
 from claimloom.functions.documents import extract_text, instant, local_time_text, skip_reason
-from claimloom.functions.json_text import json_type, text_fields
+from claimloom.functions.json_text import json_type, text_fields, typed_fields
 from claimloom.functions.money import cents, line_value
 from claimloom.functions.splits import fold_of, split_of
 from claimloom.functions.text import item, whole_number
@@ -90,6 +90,20 @@ def test_extract_text_marks_missing_keys_and_compacts_other_values(check):
     check(extract_text(text_fields(F.col("x")), "a"), "string", texts)
 
 
+def test_numbers_stay_as_they_were_written(check):
+    exact = ["1234567890123456789.25", "1e400", "12345678.5", "-0.10", "1" * 50, '[1.50,{"b":2E-3},"3.0\\"",-7]']
+    # The broken JSON is made up for the test.
+    broken = dict.fromkeys(['{"a": 01.5}', '{"a": 1.}', '{1.5: 2, "a": 1}'])
+    texts = {f'{{"z": "\\\\", "a": {number} }}': number for number in exact} | {'{"a": "x: 1.50,"}': "x: 1.50,"}
+    check(text_fields(F.col("x"))["a"], "string", texts | broken)
+
+
+def test_the_last_value_of_a_repeated_key_counts_in_every_reading(check):
+    repeated = {'{"id": 1, "b": 2, "id": 3}': "3", '{"id": 1, "id": null}': None}
+    for fields in (text_fields(F.col("x")), typed_fields(F.col("x")), typed_fields(F.col("x"), ["id"])):
+        check(fields["id"].cast("string"), "string", repeated)
+
+
 def test_json_types(check):
     types = {'"7"': "string", "7": "number", "7e300": "number", "true": "boolean", "[]": "array", "{}": "object"}
     check(json_type(F.parse_json("x")), "string", types | {"null": "null"})
