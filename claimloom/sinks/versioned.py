@@ -56,6 +56,8 @@ class VersionedTable:
 
         That first column is an integer. Rows are filtered by it as they are read, before any shuffle.
         """
+        if not self.exists():
+            return self.read()
         columns, wanted = [name for name in self.key if name in keys.columns], KeyFilter.of(keys, self.key[0])
         keys = keys.select(columns).distinct()
         near = self._current(lambda rows: wanted.narrow(rows, self.key[0]))
