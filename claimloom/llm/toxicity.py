@@ -67,19 +67,19 @@ class ToxicityModel:
     bias: float
     leak: float
 
-    def judge(self, spark: SparkSession, text: Column | str) -> Column:
+    def assess(self, spark: SparkSession, text: Column | str) -> Column:
         """A struct of the whole text's `score` and its `offending` sentences, as spans of code points from 0.
 
         A null or empty text, like any without cues, scores the leak and has no offending sentence.
         """
         fields = "score double, offending array<struct<start: int, end: int, score: double>>"
-        return text_function(spark, self._judge, fields)(text)
+        return text_function(spark, self._assess, fields)(text)
 
     @cached_property
     def _index(self) -> HashIndex:
         return HashIndex(self.cues)
 
-    def _judge(self, texts: pa.Array) -> Arrays:
+    def _assess(self, texts: pa.Array) -> Arrays:
         words = Words(texts)
         sentences = words.sections(_SENTENCE_END)
         sentence, cue = _cues_by_sentence(words, sentences, self._index)
@@ -184,11 +184,11 @@ def train_toxicity(
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """For every row, repeated or without id too: `doc_id`, `score`, `predicted` (1 from `threshold`), `offending`."""
-    judged = documents.select("doc_id", model.judge(documents.sparkSession, "text").alias("judged"))
-    predicted = (F.col("judged.score") >= threshold).cast("int").alias("predicted")
-    return judged.select("doc_id", "judged.score", predicted, "judged.offending")
+    assessed = documents.select("doc_id", model.assess(documents.sparkSession, "text").alias("assessed"))
+    predicted = (F.col("assessed.score") >= threshold).cast("int").alias("predicted")
+    return assessed.select("doc_id", "assessed.score", predicted, "assessed.offending")
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, unchanged, whose text scores below `threshold`."""
-    return documents.where(model.judge(documents.sparkSession, "text")["score"] < threshold)
+    return documents.where(model.assess(documents.sparkSession, "text")["score"] < threshold)
