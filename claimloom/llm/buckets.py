@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.operators.graph import connected_components
+from claimloom.llm.components import linked_components
 from claimloom.operators.joins import join_summary
 from claimloom.scratch import materialize, release
 
@@ -27,17 +27,25 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return both.where(shared >= needed - _SLACK).select("key", "other")
 
 
-def _pairs_with_leaders(members: DataFrame) -> DataFrame:
+def _pairs_with_leaders(sets: DataFrame) -> DataFrame:
+    members = sets.select("key", "centrality", F.explode("buckets").alias("bucket"))
     leaders = members.groupBy("bucket").agg(F.max_by("key", F.struct("centrality", "key")).alias("other"))
     return join_summary(members, leaders, ["bucket"]).where(F.col("key") != F.col("other"))
 
 
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The `key` and `component` of the members of buckets in which a pair was neither compared nor connected."""
-    placed = members.select("key", "bucket").join(components, "key")
+def with_component(sets: DataFrame, components: DataFrame) -> DataFrame:
+    """Add to every set its `component`, which is its own key if `components` has no row for it."""
+    joined = sets.join(components.toDF("key", "component"), "key", "left")
+    return joined.withColumn("component", F.coalesce("component", "key"))
+
+
+def _unsettled(sets: DataFrame, components: DataFrame) -> DataFrame:
+    """The sets, with their `component`, of the buckets in which a pair was neither compared nor connected."""
+    members = with_component(sets, components).select("key", "component", F.explode("buckets").alias("bucket"))
     mixed = (F.min("component") != F.max("component")) & (F.count("*") > 2)
-    buckets = placed.groupBy("bucket").agg(mixed.alias("mixed")).where("mixed")
-    return join_summary(placed, buckets, ["bucket"]).select("key", "component").distinct()
+    buckets = members.groupBy("bucket").agg(mixed.alias("mixed")).where("mixed")
+    concerned = join_summary(members, buckets, ["bucket"]).groupBy("key").agg(F.min("component").alias("component"))
+    return concerned.join(sets, "key")
 
 
 def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
@@ -71,25 +79,15 @@ def _pairs_across_components(prefixes: DataFrame, threshold: float) -> DataFrame
     return found.where(F.col("own") != F.col("component"))
 
 
-def _components(sets: DataFrame, links: DataFrame) -> DataFrame:
-    links = materialize(links)
-    linked = connected_components(links).withColumnRenamed("node", "key")
-    labelled = join_summary(sets.select("key"), linked, ["key"], "left")
-    components = materialize(labelled.select("key", F.coalesce("component", "key").alias("component")))
-    release(links)
-    return components
-
-
 def cluster_colliding(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each set's `key` and `component`, the lowest key connected to it by similarities of `threshold` or more.
+    """A stored table of each key, as `node`, and its `component`: the lowest key that links of `threshold` reach.
 
-    `sets` is a stored table with one row per `key`: its distinct `elements`, the `buckets` it shares with
-    others, and a `centrality` that is highest for the sets likely to resemble most others.
+    That lowest key itself has no row. `sets` is a stored table with one row per `key`: its distinct `elements`,
+    the `buckets` it shares with others, and a `centrality` that is highest for the sets likely to resemble most others.
     """
-    members = sets.select("key", "centrality", F.explode("buckets").alias("bucket"))
-    first = _components(sets, _verified(_pairs_with_leaders(members), sets, threshold))
-    prefixes = materialize(_prefixes(sets.join(_unsettled(members, first), "key"), threshold))
+    first = linked_components(_verified(_pairs_with_leaders(sets), sets, threshold))
+    prefixes = materialize(_prefixes(_unsettled(sets, first), threshold))
     bridges = _verified(_pairs_across_components(prefixes, threshold), sets, threshold)
-    components = _components(sets, first.union(bridges))
-    release(first, prefixes)
+    components = first if prefixes.isEmpty() else linked_components(first.union(bridges))
+    release(prefixes)
     return components

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.buckets import cluster_colliding
+from claimloom.llm.buckets import cluster_colliding, with_component
 from claimloom.llm.tasks import Arrays, lists_of, map_slices
 from claimloom.llm.words import SpanHasher, Words, character_class, ranges, runs, scramble
 from claimloom.operators.joins import join_summary
@@ -119,38 +119,31 @@ class _Cutter:
         }
 
     def wanted_shingles(self) -> Arrays:
-        """The shingles of the paragraphs whose keys are in the batch's column `wanted`, once per key."""
-        firsts, lasts = self.paragraphs()
+        """The paragraphs that the batch's column `wanted` lists, once per key, with their shingles."""
+        (firsts, lasts), wanted = self.paragraphs(), self.batch["wanted"].flatten()
         keys = self.hash_words(firsts, lasts + 1).view(np.int64)
-        keys, chosen, _ = np.intersect1d(keys, self.batch["wanted"].flatten().to_numpy(), return_indices=True)
+        _, chosen, listed = np.intersect1d(keys, wanted.field("key").to_numpy(), return_indices=True)
         shingles, offsets = self.shingles(firsts[chosen], lasts[chosen])
-        return {"key": keys, "elements": pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64))}
+        elements = pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64))
+        return {"paragraph": wanted.take(listed), "elements": elements}
 
 
 def _colliding_paragraphs(texts: DataFrame, units: DataFrame, rules: PassageRules) -> DataFrame:
     """The distinct paragraphs that share a band with another, with their shingles and their first and last document."""
-    paragraphs = materialize(
-        units.where(F.size("bands") > 0)
-        .groupBy("key")
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.any_value("bands").alias("bands"))
-    )
-    members = paragraphs.select("key", F.explode("bands").alias("bucket"))
+    ends = [F.min("doc_id").alias("first"), F.max("doc_id").alias("last")]
+    paragraphs = materialize(units.where(F.size("bands") > 0).groupBy("key", "bands").agg(*ends))
+    members = paragraphs.select("key", "first", "last", F.explode("bands").alias("bucket"))
     crowded = members.groupBy("bucket").count().where(F.col("count") > 1)
-    colliding = materialize(
-        join_summary(members, crowded, ["bucket"])
-        .groupBy("key")
-        .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
-        .join(paragraphs.drop("bands"), "key")
-    )
-    release(paragraphs)
-
-    wanted = colliding.groupBy(F.col("first").alias("doc_id")).agg(F.collect_list("key").alias("wanted"))
-    holders = join_summary(texts, wanted, ["doc_id"])
-    columns = "key long, elements array<long>"
-    shingled = map_slices(holders, lambda batch: _Cutter(batch, rules).wanted_shingles(), columns)
-    once = shingled.dropDuplicates(["key"]).withColumn("elements", F.array_distinct("elements"))
-    sets = materialize(colliding.join(once, "key"))
-    release(colliding)
+    by_paragraph = join_summary(members, crowded, ["bucket"]).groupBy("key", "first", "last")
+    colliding = by_paragraph.agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
+
+    # Shingles would double the stored units, so they are made again, from the first document of each of these few.
+    by_document = colliding.groupBy(F.col("first").alias("doc_id"))
+    wanted = materialize(by_document.agg(F.collect_list(F.struct("*")).alias("wanted")))
+    columns = f"paragraph {colliding.schema.simpleString()}, elements array<long>"
+    shingled = map_slices(texts.join(wanted, "doc_id"), lambda batch: _Cutter(batch, rules).wanted_shingles(), columns)
+    sets = materialize(shingled.select("paragraph.*", F.array_distinct("elements").alias("elements")).distinct())
+    release(paragraphs, wanted)
     return sets
 
 
@@ -168,9 +161,9 @@ def repeated_spans(documents: DataFrame, rules: PassageRules = PassageRules()) -
         components = cluster_colliding(sets, rules.threshold)
 
         # A paragraph counts as occurring in the first and the last document of its whole component.
-        ends = F.array(F.min("first"), F.max("last")).alias("ends")
-        reach = components.join(sets, "key").groupBy("component").agg(ends)
-        lent = join_summary(components, reach, ["component"]).select("key", F.explode("ends"))
+        clustered = with_component(sets, components)
+        reach = clustered.groupBy("component").agg(F.array(F.min("first"), F.max("last")).alias("ends"))
+        lent = join_summary(clustered, reach, ["component"]).select("key", F.explode("ends"))
         by_key = units.select("key", "doc_id").union(lent).groupBy("key")
         extents = by_key.agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last"))
         repeated = extents.where(F.col("kept_in") != F.col("last"))
