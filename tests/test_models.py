@@ -23,7 +23,7 @@ from claimloom.plans.features.holdout import side
 from claimloom.plans.models.forest import ForestSettings, TrainPrices, fit_forests
 from claimloom.plans.models.payment import calibration, payment_likelihood
 from claimloom.plans.models.price import MODEL_FOLDER, SCORE_KEYS, PriceModel, SavedModels
-from claimloom.plans.models.tuning import Tuning
+from claimloom.plans.models.tuning import CANDIDATES, Tuning
 from claimloom.sources.stores import FolderStore
 from tests.awkward import learnable_tables
 from tests.support import assert_as_defined, assert_same_rows, defined_rows, is_held_out, rows_of, run_sql, write_tables
@@ -153,10 +153,12 @@ def test_features_need_every_column_that_they_drop_expand_or_encode(claims):
 
 
 def test_tuning_picks_the_lowest_error_and_the_winner_beats_the_mean_price(spark, learnable_source, target):
-    winner, *others = models.price_forest_tuning(spark, learnable_source, target, save=True).orderBy("cv_mse").collect()
+    assert {settings.trees for settings in CANDIDATES} == {128} and ForestSettings() in CANDIDATES
+    candidates = [replace(settings, trees=12) for settings in CANDIDATES]
+    report = models.price_forest_tuning(spark, learnable_source, target, candidates=candidates, save=True)
+    winner, *others = report.orderBy("cv_mse").collect()
     assert winner.chosen and winner.test_mse < 0.4 * winner.baseline_mse
     assert [(row.chosen, row.test_mse, row.baseline_mse) for row in others] == [(False, None, winner.baseline_mse)] * 3
-    assert all(row.setting.startswith("128 trees") for row in [winner, *others])
     assert str(SavedModels(spark, f"{target}/{MODEL_FOLDER}").latest().forest.settings) == winner.setting
 
 

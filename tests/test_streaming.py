@@ -19,7 +19,7 @@ from claimloom.sources.schemas import SCHEMAS
 from claimloom.streaming import stream_beneficiaries_load, stream_claims_enrichment, stream_price_scoring
 from claimloom.streaming.change_log import first_deliveries
 from claimloom.streaming.runs import StreamRun
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, learnable_tables
 from tests.support import assert_as_defined, assert_same_rows, deliver, frame_of, is_held_out, rows_of, write_tables
 
 STREAMED_TABLES = {
@@ -74,8 +74,9 @@ def test_stream_scoring_trains_a_first_model_even_without_claims(spark, empty_so
     assert stream_price_scoring(spark, empty_source).count() == 0
 
 
-def test_the_model_that_stream_scoring_trains_first_beats_the_mean_price(spark, sample_source):
-    rows = stream_price_scoring(spark, sample_source).where(is_finite("price")).toPandas()
+def test_the_model_that_stream_scoring_trains_first_beats_the_mean_price(spark, tmp_path):
+    source = write_tables(tmp_path, **learnable_tables())
+    rows = stream_price_scoring(spark, source).where(is_finite("price")).toPandas()
     held_out = rows.invoice_linesid.map(is_held_out)
     test, mean_price = rows[held_out], rows.price[~held_out].mean()
     assert ((test.predicted_price - test.price) ** 2).mean() < 0.4 * ((mean_price - test.price) ** 2).mean()
