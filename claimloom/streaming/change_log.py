@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,17 +17,8 @@ OPERATIONS = {"inserts": "I", "updates": "U", "deletes": "D"}
 
 
 def first_deliveries(changes: DataFrame) -> DataFrame:
-    """Each change once, however far apart its copies arrive. The state is one `change_id` per change.
-
-    A stream's `dropDuplicates` would send all copies of a change to one task, so each task first
-    thins out the copies among the rows that it reads.
-    """
-
-    def without_nearby_copies(batches):
-        for batch in batches:
-            yield batch.take(np.unique(batch["change_id"], return_index=True)[1])
-
-    return changes.mapInArrow(without_nearby_copies, changes.schema).dropDuplicates(["change_id"])
+    """Each change once, however far apart its copies arrive. The state is one `change_id` per change."""
+    return changes.dropDuplicates(["change_id"])
 
 
 def current_states(changes: DataFrame) -> DataFrame:
