@@ -5,10 +5,14 @@ Cues are words and word stems. A document is toxic if any sentence offends, or b
 for causes the model does not know: its score is their noisy-or, 1 - (1 - leak) * product(1 - sentence score).
 Training maximises the likelihood of the labels under that formula. A penalty on the weights leaves the
 innocent words of toxic documents at zero, because the offending ones already explain the label.
+
+Among the many rare words of a corpus, some occur in toxic examples alone by chance. Cross-validation within the
+examples therefore decides how much evidence a cue needs.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -19,26 +23,37 @@ from pyspark.sql import functions as F
 
 from claimloom.llm.tasks import Arrays, lists_of, map_slices, text_function
 from claimloom.llm.words import HashIndex, Words, runs, scramble
-from claimloom.scratch import materialize_measured, release
+from claimloom.scratch import materialize, release
+
+log = logging.getLogger(__name__)
 
 THRESHOLD = 0.7
 OFFENDING_SENTENCE = 0.5
 
 _SENTENCE_END = r"[.!?\n。！？]"
-_STEM_LETTERS = 5
+_STEM_LETTERS = range(3, 9)
 # A cue occurs in a share of the toxic examples that is at least this many times its share of the clean ones.
 _MIN_LIFT = 9
 
-_PENALTY = 0.02
+# The choices for the least evidence of a cue. The lowest is taken whose error is within this factor of the best:
+# with few examples the errors hardly differ, and a strict choice would leave no cues at all.
+_EVIDENCE_LEVELS = (4.0, 6.0, 8.0, 12.0)
+_ERROR_MARGIN = 1.1
+_FOLDS = 4
+
+_PENALTY = 0.004
 _STEPS = 300
 _FIRST_BIAS = -4.0
 
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Every word and every stem: the index of its word, and its hash."""
-    longer = np.flatnonzero(words.ends - words.starts > _STEM_LETTERS)
-    stems = ~words.hash_characters(words.starts[longer], words.starts[longer] + _STEM_LETTERS)
-    return np.concatenate([np.arange(len(words)), longer]), np.concatenate([words.hashes, stems])
+    word_of, hashes, lengths = [np.arange(len(words))], [words.hashes], words.ends - words.starts
+    for letters in _STEM_LETTERS:
+        word_of.append(np.flatnonzero(lengths >= letters))
+        starts = words.starts[word_of[-1]]
+        hashes.append(~words.hash_characters(starts, starts + letters))
+    return np.concatenate(word_of), np.concatenate(hashes)
 
 
 def _cues_by_sentence(words: Words, sentences: np.ndarray, cues: HashIndex) -> tuple[np.ndarray, np.ndarray]:
@@ -96,66 +111,107 @@ class ToxicityModel:
 
 
 def _count_features(batch: pa.RecordBatch) -> Arrays:
-    """In how many toxic and clean documents of the batch each feature occurs."""
+    """In how many documents of the batch each feature occurs, by fold and label."""
     words = Words(batch["text"])
     word_of, hashes = _features(words)
     owners = words.owners[word_of]
     once = np.unique(hashes ^ scramble(owners.astype(np.uint64)), return_index=True)[1]
-    features, feature, documents = np.unique(hashes[once], return_inverse=True, return_counts=True)
-    toxic = np.bincount(feature, batch["toxic"].to_numpy()[owners[once]])
-    return {"feature": features.view(np.int64), "toxic": toxic, "clean": documents - toxic}
+    hashes, owners = hashes[once], owners[once]
+    fold, toxic = (batch["bag"].to_numpy() % _FOLDS)[owners], batch["toxic"].to_numpy()[owners]
+    kinds = scramble((2 * fold + toxic).astype(np.uint64))
+    _, first, documents = np.unique(hashes ^ kinds, return_index=True, return_counts=True)
+    return {"feature": hashes[first].view(np.int64), "fold": fold[first], "toxic": toxic[first], "documents": documents}
+
+
+def _candidate_cues(examples: DataFrame, toxic_share: float, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features that lean most towards toxic documents, and their log-likelihood ratios against chance.
+
+    Each feature has one ratio for the examples outside every fold, and a last one for all examples.
+    """
+    if not 0 < toxic_share < 1:
+        return np.empty(0, np.uint64), np.empty((0, _FOLDS + 1))
 
+    def evidence_without(fold: int) -> Column:
+        documents = F.when(F.col("fold") != fold, F.col("documents"))
+        toxic, clean = F.sum(documents * F.col("toxic")), F.sum(documents * (1 - F.col("toxic")))
+        share = toxic / (toxic + clean)
+        ratio = toxic * F.log(share / toxic_share) + F.zeroifnull(clean * F.log((1 - share) / (1 - toxic_share)))
+        leans = (toxic >= 2) & (toxic * (1 - toxic_share) > _MIN_LIFT * clean * toxic_share)
+        return F.when(leans, ratio).otherwise(0.0)
 
-def _candidate_cues(examples: DataFrame, toxic_share: float, max_cues: int) -> np.ndarray:
-    """The features that lean most towards toxic documents, by their likelihood ratio against chance."""
-    counts = map_slices(examples, _count_features, "feature long, toxic double, clean double")
-    counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    toxic, clean = F.col("toxic"), F.col("clean")
-    share = toxic / (toxic + clean)
-    evidence = toxic * F.log(share / toxic_share) + F.zeroifnull(clean * F.log((1 - share) / (1 - toxic_share)))
-    leaning = counts.where((toxic >= 2) & (toxic * (1 - toxic_share) > _MIN_LIFT * clean * toxic_share))
-    best = leaning.orderBy(evidence.desc(), "feature").limit(max_cues)
-    return best.toArrow()["feature"].to_numpy().view(np.uint64)
+    counts = map_slices(examples, _count_features, "feature long, fold byte, toxic byte, documents int")
+    weighed = counts.groupBy("feature").agg(F.array(*map(evidence_without, range(_FOLDS + 1))).alias("evidence"))
+    strongest = F.array_max("evidence")
+    best = weighed.where(strongest > 0).orderBy(strongest.desc(), "feature").limit(max_cues).toArrow()
+    return best["feature"].to_numpy().view(np.uint64), np.reshape(best["evidence"].to_pylist(), (-1, _FOLDS + 1))
 
 
-def _bags(cues: HashIndex, batch: pa.RecordBatch) -> Arrays:
+def _sightings(cues: HashIndex, batch: pa.RecordBatch) -> Arrays:
     """Reduce documents to the cues of their sentences; a sentence is known by where it starts."""
     words = Words(batch["text"])
     sentences = words.sections(_SENTENCE_END)
     sentence, cue = _cues_by_sentence(words, sentences, cues)
     firsts = runs(sentences)[0][sentence]
-    owners = batch.select(["bag", "toxic"]).take(words.owners[firsts])
-    return {"bag": owners["bag"], "toxic": owners["toxic"], "start": words.spans(firsts, firsts)[0], "cue": cue}
-
-
-def _maximise_likelihood(cues: np.ndarray, bags: pa.Table, toxic_count: int, clean_count: int) -> ToxicityModel:
-    """Fit the noisy-or by Adam steps over all examples, keeping the weights from going negative."""
-    bags = bags.sort_by([(name, "ascending") for name in ("bag", "start", "cue")])
-    bag_key, label, start, cue = (bags[name].to_numpy() for name in ("bag", "toxic", "start", "cue"))
-    firsts, lasts = runs(bag_key, start)
-    sentence_of_row = np.repeat(np.arange(len(firsts)), lasts - firsts + 1)
-    _, first_sentence, bag_of_sentence = np.unique(bag_key[firsts], return_index=True, return_inverse=True)
-    toxic = label[firsts[first_sentence]] == 1
-    # Two more bags stand for the examples without cues. A few assumed ones keep the leak within bounds.
-    copies = np.append(np.ones(len(toxic)), [toxic_count - toxic.sum() + 0.1, clean_count - (~toxic).sum() + 1])
-    toxic = np.append(toxic, [True, False])
-
-    values = np.append(np.zeros(len(cues)), [_FIRST_BIAS, _FIRST_BIAS])
-    drift, spread = np.zeros_like(values), np.zeros_like(values)
-    for step in range(1, _STEPS + 1):
-        weights, bias, leak = values[:-2], values[-2], values[-1]
-        hazards = _hazard(bias + np.bincount(sentence_of_row, weights[cue]))
-        totals = _hazard(leak) + np.bincount(bag_of_sentence, hazards, len(toxic))
-        by_bag = copies * np.where(toxic, 1 - 1 / _probability(totals), 1.0)
-        by_sentence = by_bag[bag_of_sentence] * _probability(hazards)
-        by_weight = np.bincount(cue, by_sentence[sentence_of_row], len(cues)) + _PENALTY
-        gradient = np.append(by_weight, [by_sentence.sum(), by_bag.sum() * _probability(_hazard(leak))])
-
-        drift, spread = 0.9 * drift + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
-        values -= 0.5 * (1 - step / _STEPS) * drift / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
-        values[:-2] = values[:-2].clip(min=0)
-    used = values[:-2] > 0
-    return ToxicityModel(cues[used], values[:-2][used], float(values[-2]), float(values[-1]))
+    return {"bag": batch["bag"].take(words.owners[firsts]), "start": words.spans(firsts, firsts)[0], "cue": cue}
+
+
+class _Bags:
+    """Examples as bags of sentences, from the sorted number of the bag, sentence start and cue of each sighting.
+
+    A model's `values` are the weights of all cues, followed by the bias and the leak.
+    """
+
+    def __init__(self, toxic: np.ndarray, bag: np.ndarray, start: np.ndarray, cue: np.ndarray):
+        firsts, lasts = runs(bag, start)
+        self.toxic, self.cue, self.bag_of_sentence = toxic, cue, bag[firsts]
+        self.sentence = np.repeat(np.arange(len(firsts)), lasts - firsts + 1)
+
+    def only(self, bags: np.ndarray, cues: np.ndarray) -> _Bags:
+        """The bags and the cues that two masks choose."""
+        bag = self.bag_of_sentence[self.sentence]
+        kept = bags[bag] & cues[self.cue]
+        return _Bags(self.toxic[bags], (np.cumsum(bags) - 1)[bag[kept]], self.sentence[kept], self.cue[kept])
+
+    def _hazards(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sentences = _hazard(values[-2] + np.bincount(self.sentence, values[self.cue]))
+        return sentences, _hazard(values[-1]) + np.bincount(self.bag_of_sentence, sentences, len(self.toxic))
+
+    def squared_error(self, values: np.ndarray) -> float:
+        """How far the scores are from the labels. A wrong label adds at most 1, unlike to the likelihood."""
+        return float(np.square(_probability(self._hazards(values)[1]) - self.toxic).sum())
+
+    def fit(self, cue_count: int) -> np.ndarray:
+        """The likeliest values, by Adam steps over all bags that keep the weights from going negative."""
+        values = np.append(np.zeros(cue_count), [_FIRST_BIAS, _FIRST_BIAS])
+        drift, spread = np.zeros_like(values), np.zeros_like(values)
+        for step in range(1, _STEPS + 1):
+            hazards, totals = self._hazards(values)
+            by_bag, leak = 1 - self.toxic / _probability(totals), _probability(_hazard(values[-1]))
+            by_sentence = by_bag[self.bag_of_sentence] * _probability(hazards)
+            by_weight = np.bincount(self.cue, by_sentence[self.sentence], cue_count) + _PENALTY
+            # One assumed clean example and a tenth of a toxic one keep the leak within bounds.
+            gradient = np.append(by_weight, [by_sentence.sum(), (by_bag.sum() + 1.1) * leak - 0.1])
+
+            drift, spread = 0.9 * drift + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
+            values -= 0.5 * (1 - step / _STEPS) * drift / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
+            values[:-2] = values[:-2].clip(min=0)
+        return values
+
+
+def _cross_validated(bags: _Bags, folds: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """The values of all bags, at a level of evidence with which each fold is predicted well from the others."""
+
+    def fit_without(fold: int, level: float) -> np.ndarray:
+        return bags.only(folds != fold, evidence[:, fold] >= level).fit(len(evidence))
+
+    def error_on(fold: int, level: float) -> float:
+        values = fit_without(fold, level)
+        return bags.only(folds == fold, values[:-2] > 0).squared_error(values)
+
+    errors = {level: sum(error_on(fold, level) for fold in range(_FOLDS)) for level in _EVIDENCE_LEVELS}
+    chosen = min(level for level, error in errors.items() if error <= _ERROR_MARGIN * min(errors.values()))
+    log.info("Cues need an evidence of %s; the cross-validated squared errors are %s.", chosen, errors)
+    return fit_without(_FOLDS, chosen)
 
 
 def train_toxicity(
@@ -170,16 +226,17 @@ def train_toxicity(
     labelled = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = labelled.join(documents, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_examples)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples, found = materialize_measured(
-        texts.select(F.xxhash64("text", "toxic").alias("bag"), "toxic", "text").distinct(),
-        toxic=F.count_if(F.col("toxic") == 1),
-        clean=F.count_if(F.col("toxic") == 0),
-    )
-    toxic, clean = found["toxic"] or 0, found["clean"] or 0
-    cues = _candidate_cues(examples, toxic / (toxic + clean), max_cues) if toxic and clean else np.empty(0, np.uint64)
-    bags = map_slices(examples, partial(_bags, HashIndex(cues)), "bag long, toxic int, start int, cue int").toArrow()
+    examples = materialize(texts.select(F.xxhash64("text", "toxic").alias("bag"), "toxic", "text").distinct())
+    keys, toxic = (column.to_numpy() for column in examples.select("bag", "toxic").toArrow().sort_by("bag").columns)
+    cues, evidence = _candidate_cues(examples, int(toxic.sum()) / max(len(toxic), 1), max_cues)
+    seen = map_slices(examples, partial(_sightings, HashIndex(cues)), "bag long, start int, cue int").toArrow()
     release(examples)
-    return _maximise_likelihood(cues, bags, toxic, clean)
+
+    in_order = seen.sort_by([(name, "ascending") for name in seen.column_names])
+    key, start, cue = (column.to_numpy().astype(np.int64) for column in in_order.columns)
+    values = _cross_validated(_Bags(toxic, np.searchsorted(keys, key), start, cue), keys % _FOLDS, evidence)
+    used = values[:-2] > 0
+    return ToxicityModel(cues[used], values[:-2][used], float(values[-2]), float(values[-1]))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

@@ -55,6 +55,25 @@ def test_length_alone_is_not_toxic_and_the_last_sentence_counts(spark, model):
     assert_same_rows(kept, rows_of(documents_of(spark, clean)))
 
 
+def test_wrong_labels_do_not_make_innocent_words_offend(spark):
+    random = Random(19)
+    texts = [". ".join(sentences(random, n % 10 == 0)) for n in range(3000)]
+    labels = [(n, None, int(n % 10 == 0 or n % 20 == 1)) for n in range(1500)]
+    model = train_toxicity(documents_of(spark, enumerate(texts)), table(spark, "labels", labels))
+    scored = score_toxicity(documents_of(spark, enumerate(texts)), model)
+    assert_same_rows(scored.where("predicted = 1").select("doc_id"), [(n,) for n in range(0, 3000, 10)])
+
+
+def test_short_and_long_stems_carry_over_to_unseen_word_forms(spark):
+    random = Random(20)
+    stems = ["zug", "grumpkin", "grumpkey", "grumpy", "zum", *["fine"] * 15]
+    texts = [f"{prose(random, 9)} {stems[n % 20]}{n}" for n in range(1000)]
+    labels = [(n, None, int(n % 20 < 2)) for n in range(600)]
+    model = train_toxicity(documents_of(spark, enumerate(texts)), table(spark, "labels", labels))
+    scored = score_toxicity(documents_of(spark, enumerate(texts)), model)
+    assert_same_rows(scored.select("doc_id", "predicted"), [(n, int(n % 20 < 2)) for n in range(1000)])
+
+
 def test_held_out_sample_documents_are_ranked_well(spark, sample_source):
     scored = toxicity_scores(spark, sample_source).join(spark.read.parquet(f"{sample_source}/labels.parquet"), "doc_id")
     rows = scored.where("held_out").toPandas()
