@@ -35,15 +35,15 @@ _STEM_LETTERS = range(3, 9)
 # A cue occurs in a share of the toxic examples that is at least this many times its share of the clean ones.
 _MIN_LIFT = 9
 
-# The choices for the least evidence of a cue. The lowest is taken whose error is within this factor of the best:
-# with few examples the errors hardly differ, and a strict choice would leave no cues at all.
+# The choices for the least evidence of a cue.
 _EVIDENCE_LEVELS = (4.0, 6.0, 8.0, 12.0)
-_ERROR_MARGIN = 1.1
 _FOLDS = 4
 
-_PENALTY = 0.004
+_PENALTY = 0.02
 _STEPS = 300
 _FIRST_BIAS = -4.0
+# The bias alone must not explain a label, because cues without weight are left out of the model.
+_MAX_BIAS = -1.0
 
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -176,25 +176,29 @@ class _Bags:
         sentences = _hazard(values[-2] + np.bincount(self.sentence, values[self.cue]))
         return sentences, _hazard(values[-1]) + np.bincount(self.bag_of_sentence, sentences, len(self.toxic))
 
-    def squared_error(self, values: np.ndarray) -> float:
-        """How far the scores are from the labels. A wrong label adds at most 1, unlike to the likelihood."""
-        return float(np.square(_probability(self._hazards(values)[1]) - self.toxic).sum())
+    def squared_errors(self, values: np.ndarray) -> np.ndarray:
+        """How far each score is from its label. A wrong label costs at most 1, unlike in the likelihood."""
+        return np.square(_probability(self._hazards(values)[1]) - self.toxic)
 
-    def fit(self, cue_count: int) -> np.ndarray:
-        """The likeliest values, by Adam steps over all bags that keep the weights from going negative."""
-        values = np.append(np.zeros(cue_count), [_FIRST_BIAS, _FIRST_BIAS])
+    def fit(self, evidence: np.ndarray) -> np.ndarray:
+        """The likeliest values, by Adam steps over all bags that keep the weights from going negative.
+
+        A cue's steps are in proportion to its `evidence`, so strong cues explain a label before weak ones can.
+        """
+        values = np.append(np.zeros(len(evidence)), [_FIRST_BIAS, _FIRST_BIAS])
+        pace = 0.5 * np.append(evidence / evidence.max(initial=1), [1, 1])
         drift, spread = np.zeros_like(values), np.zeros_like(values)
         for step in range(1, _STEPS + 1):
             hazards, totals = self._hazards(values)
             by_bag, leak = 1 - self.toxic / _probability(totals), _probability(_hazard(values[-1]))
             by_sentence = by_bag[self.bag_of_sentence] * _probability(hazards)
-            by_weight = np.bincount(self.cue, by_sentence[self.sentence], cue_count) + _PENALTY
+            by_weight = np.bincount(self.cue, by_sentence[self.sentence], len(evidence)) + _PENALTY
             # One assumed clean example and a tenth of a toxic one keep the leak within bounds.
             gradient = np.append(by_weight, [by_sentence.sum(), (by_bag.sum() + 1.1) * leak - 0.1])
 
             drift, spread = 0.9 * drift + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
-            values -= 0.5 * (1 - step / _STEPS) * drift / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
-            values[:-2] = values[:-2].clip(min=0)
+            values -= pace * (1 - step / _STEPS) * drift / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
+            values[:-2], values[-2] = values[:-2].clip(min=0), min(values[-2], _MAX_BIAS)
         return values
 
 
@@ -202,15 +206,18 @@ def _cross_validated(bags: _Bags, folds: np.ndarray, evidence: np.ndarray) -> np
     """The values of all bags, at a level of evidence with which each fold is predicted well from the others."""
 
     def fit_without(fold: int, level: float) -> np.ndarray:
-        return bags.only(folds != fold, evidence[:, fold] >= level).fit(len(evidence))
+        return bags.only(folds != fold, evidence[:, fold] >= level).fit(evidence[:, fold])
 
-    def error_on(fold: int, level: float) -> float:
+    def errors_on(fold: int, level: float) -> np.ndarray:
         values = fit_without(fold, level)
-        return bags.only(folds == fold, values[:-2] > 0).squared_error(values)
-
-    errors = {level: sum(error_on(fold, level) for fold in range(_FOLDS)) for level in _EVIDENCE_LEVELS}
-    chosen = min(level for level, error in errors.items() if error <= _ERROR_MARGIN * min(errors.values()))
-    log.info("Cues need an evidence of %s; the cross-validated squared errors are %s.", chosen, errors)
+        return bags.only(folds == fold, values[:-2] > 0).squared_errors(values)
+
+    errors = np.block([[errors_on(fold, level) for fold in range(_FOLDS)] for level in _EVIDENCE_LEVELS])
+    # A level is passed over only if it is worse than the best by two standard errors and by a whole mistake.
+    # Otherwise chance could leave a model of few examples without cues.
+    excess = errors - errors[errors.sum(axis=1).argmin()]
+    chosen = _EVIDENCE_LEVELS[np.argmax(excess.sum(axis=1) <= np.maximum(2 * np.linalg.norm(excess, axis=1), 1))]
+    log.info("Cues need an evidence of %s; the levels' cross-validated errors are %s.", chosen, errors.sum(axis=1))
     return fit_without(_FOLDS, chosen)
 
 

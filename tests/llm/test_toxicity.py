@@ -81,6 +81,12 @@ def test_held_out_sample_documents_are_ranked_well(spark, sample_source):
     assert (np.sign(toxic[:, None] - clean).mean() + 1) / 2 > 0.85 and (rows.predicted == rows.toxic).mean() > 0.93
 
 
+def test_a_handful_of_toxic_examples_still_teach_cues(spark, small_source):
+    scored = toxicity_scores(spark, small_source).join(spark.read.parquet(f"{small_source}/labels.parquet"), "doc_id")
+    learned = scored.where("NOT held_out AND toxic = 1").toPandas()
+    assert learned.predicted.mean() > 0.8
+
+
 def test_held_out_labels_are_not_learned(spark, tmp_path):
     held_out = {n: crc32(str(n).encode()) % 3 == 1 for n in range(60)}
     documents = [(n, f"blorp {n}" if held else f"fine {n}", None) for n, held in held_out.items()]
