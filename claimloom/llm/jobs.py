@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,9 @@ from claimloom.sources.stores import Location, open_store, open_target_folder
 
 SHARDS = 8
 
-# The share of the training tokens that each language should have, and the weight of any other.
+# The share of the training tokens that each language should have, and the weight of any other domain.
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
-OTHER_LANGUAGE_WEIGHT = 0.05
+OTHER_WEIGHT = 0.05
 
 # The number of folds, and the one that each model is not trained on.
 LANGUAGE_HOLD_OUT = (4, 2)
@@ -39,12 +40,20 @@ def toxicity_model(spark: SparkSession, source: Location, documents: DataFrame)
     return toxicity.train_toxicity(documents, read_table(spark, source, "labels").where(~in_fold(*TOXICITY_HOLD_OUT)))
 
 
-def language_mixture(spark: SparkSession, source: Location, documents: DataFrame, seed: int = 0) -> DataFrame:
-    """The mixture of these documents by language. The source's documents that are rated good are the examples."""
+def domain_mixture(
+    spark: SparkSession,
+    source: Location,
+    documents: DataFrame,
+    domain: str = "lang",
+    weights: Mapping[str, float] = LANGUAGE_WEIGHTS,
+    other_weight: float = OTHER_WEIGHT,
+    seed: int = 0,
+) -> DataFrame:
+    """The mixture of these documents by `domain`, a column that is learned from the source's documents rated good."""
     rated_good = read_table(spark, source, "labels").where(F.col("quality") == 1)
-    labelled = read_table(spark, source, "documents").join(rated_good, "doc_id", "left_semi")
-    classifier = DomainClassifier.train(labelled.withColumnRenamed("lang", "domain"))
-    return plan_mixture(documents, classifier, LANGUAGE_WEIGHTS, other_weight=OTHER_LANGUAGE_WEIGHT, seed=seed)
+    known = read_table(spark, source, "documents", domain).withColumnRenamed(domain, "domain")
+    classifier = DomainClassifier.train(known.join(rated_good, "doc_id", "left_semi"))
+    return plan_mixture(documents, classifier, weights, other_weight=other_weight, seed=seed)
 
 
 def shard_manifest(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -72,14 +81,27 @@ def nearest_embeddings(
     return BlockIndex.build(vectors).search(vectors.where(F.col("vec_id") % query_every == 0), k)
 
 
-def mixture_rates(spark: SparkSession, source: Location, *, seed: int = 0) -> DataFrame:
-    """Give each document the rate and the copies with which the languages get their target shares of tokens."""
-    return language_mixture(spark, source, read_table(spark, source, "documents"), seed)
+def mixture_rates(
+    spark: SparkSession,
+    source: Location,
+    *,
+    domain: str = "lang",
+    weights: Sequence[str] = tuple(f"{name}={weight}" for name, weight in LANGUAGE_WEIGHTS.items()),
+    other_weight: float = OTHER_WEIGHT,
+    seed: int = 0,
+) -> DataFrame:
+    """Give each document the rate and the copies with which the domains get their target shares of tokens.
+
+    The domains are the values of a text column of `documents`, such as `lang` or `source`. `weights` are written
+    as in en=0.5, and a domain that they do not name has `other_weight`.
+    """
+    by_name = {name: float(weight) for name, weight in (entry.rsplit("=", 1) for entry in weights)}
+    return domain_mixture(spark, source, read_table(spark, source, "documents"), domain, by_name, other_weight, seed)
 
 
 def document_languages(spark: SparkSession, source: Location) -> DataFrame:
     """Learn the languages from the documents outside the hold-out, and label every document and its spans."""
-    documents, held_out = read_table(spark, source, "documents"), in_fold(*LANGUAGE_HOLD_OUT)
+    documents, held_out = read_table(spark, source, "documents", "lang"), in_fold(*LANGUAGE_HOLD_OUT)
     labelled = identify_languages(documents, train_languages(documents.where(~held_out)))
     return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
 

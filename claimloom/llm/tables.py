@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from claimloom.sources.schemas import ID, TEXT, schema_of
 from claimloom.sources.stores import Location, open_store
 
 CORPUS_SCHEMAS = {
-    "documents": schema_of(doc_id=ID, text=TEXT, lang=TEXT),
+    "documents": schema_of(doc_id=ID, text=TEXT),
     "labels": schema_of(doc_id=ID, quality=ID, toxic=ID),
     "benchmark": schema_of(item_id=ID, text=TEXT),
     "pages": schema_of(page_id=ID, url=TEXT, html=TEXT),
@@ -16,6 +17,7 @@ CORPUS_SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, source: Location, name: str) -> DataFrame:
-    """A table of the corpus, checked against its expected columns and reduced to them."""
-    return open_store(spark, source).read(name, CORPUS_SCHEMAS[name])
+def read_table(spark: SparkSession, source: Location, name: str, *text_columns: str) -> DataFrame:
+    """A corpus table, checked against its expected columns and any further `text_columns`, and reduced to them."""
+    further = schema_of(**dict.fromkeys(text_columns, TEXT))
+    return open_store(spark, source).read(name, StructType([*CORPUS_SCHEMAS[name], *further]))

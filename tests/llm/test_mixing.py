@@ -7,9 +7,10 @@ from random import Random
 import numpy as np
 import pytest
 
+from claimloom.llm.jobs import mixture_rates
 from claimloom.llm.mixing import DomainClassifier, fit_rates, plan_mixture
 from claimloom.llm.selection import apply_copies
-from tests.llm.corpus import SYLLABLES, documents_of, table
+from tests.llm.corpus import SYLLABLES, documents_of, table, write_corpus
 from tests.support import assert_same_rows, frame_of, plan_of, rows_of
 
 WEIGHTS = {"en": 2, "de": 5, "fr": 3}
@@ -54,6 +55,17 @@ def test_a_lopsided_corpus_is_mixed_to_its_weights_without_python_on_the_executo
         assert sum(share * found[n].copies for n, share in shares.items()) == pytest.approx(weight / 10, abs=0.03)
 
 
+def test_the_job_mixes_by_any_column_to_the_weights_it_is_given(spark, tmp_path):
+    random, styles = Random(8), {"web": "en", "books": "de"}
+    names = random.choices(list(styles), [9, 1], k=300)
+    rows = [(n, text_in(random, styles[name]), name) for n, name in enumerate(names)]
+    frame_of(spark, "doc_id long, text string, source string", rows).write.parquet(str(tmp_path / "documents.parquet"))
+    corpus = write_corpus(spark, tmp_path, labels=[(n, 1, 0) for n in range(150)])
+    plan = mixture_rates(spark, corpus, domain="source", weights=["books=3"], other_weight=1).collect()
+    books = sum(row.tokens * row.rate for row in plan if names[row.doc_id] == "books")
+    assert books / sum(row.tokens for row in plan) == pytest.approx(0.75, abs=0.01)
+
+
 def test_a_very_long_text_is_counted_whole(spark, classifier):
     row = classifier.memberships(documents_of(spark, [(1, "the " * 100_000 + "sch " * 200_000)])).first()
     assert row.tokens == 300_000 and row.posteriors[0] > 0.99
