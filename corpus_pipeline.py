@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.llm.decontamination import drop_contaminated
-from claimloom.llm.jobs import language_mixture, shard_manifest, toxicity_model
+from claimloom.llm.jobs import domain_mixture, shard_manifest, toxicity_model
 from claimloom.llm.selection import apply_copies
 from claimloom.llm.simhash import drop_near_duplicates
 from claimloom.llm.tables import read_table
@@ -39,7 +39,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat rows until each language has its target share of the same number of tokens."""
-    return apply_copies(docs, language_mixture(spark, sf_dir, docs))
+    return apply_copies(docs, domain_mixture(spark, sf_dir, docs))
 
 
 def pack_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
