@@ -6,7 +6,8 @@ value in the item is the same in the document, and what differs, differs. Window
 as well, so that a verbatim copy counts in any case of letters.
 
 A Bloom filter of bounded size keeps nearly all windows of the documents out of the shuffle. It only saves work:
-the benchmark may be of any size.
+the benchmark may be of any size. A stock phrase that many items share does not pair a document with all of them:
+it is looked up only for the items that a rarer window has already tied to that document.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.llm.selection import apply_copies
@@ -23,7 +24,7 @@ from claimloom.llm.tasks import Arrays, map_slices
 from claimloom.llm.templates import Tokens
 from claimloom.llm.words import SpanHasher, Words
 from claimloom.operators.joins import join_summary
-from claimloom.scratch import materialize_measured
+from claimloom.scratch import materialize, materialize_measured, release
 
 # The filter has at most 2 to this power of 64-bit cells, which is 16 MB.
 _MAX_FILTER_BITS = 21
@@ -49,6 +50,10 @@ class MatchRules:
     min_coverage: float = 0.7
     min_consistency: float = 0.85
 
+    def suffices(self, matched: Column, words: Column) -> Column:
+        """Whether so many `matched` of an item's `words` make a leak."""
+        return (matched >= self.min_words) | (matched / words >= self.min_coverage)
+
 
 def _marks(hashes: np.ndarray) -> np.ndarray:
     """The three bits that each hash sets in its cell of the filter."""
@@ -121,29 +126,57 @@ def _union_of(lists: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(lists)))
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
-    """The pairs of a `doc_id` and the `item_id` of a benchmark `text` that it holds.
+def _with_stock_phrases(windows: DataFrame, rules: MatchRules) -> DataFrame:
+    """Mark as `stock` each item's most widely shared windows, as far as together they are too few for a leak."""
+    frequencies = windows.groupBy("hash").agg(F.count("*").alias("frequency"))
+    commonest_first = Window.partitionBy("id").orderBy(F.desc("frequency"), "position", "verbatim")
+    # At most two windows start at a word, so a full frame always suffices and need not reach further back.
+    so_far = commonest_first.rowsBetween(-2 * rules.min_words, Window.currentRow)
+    covered = F.size(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")).over(so_far))))
+    stock = (F.col("frequency") > 1) & ~rules.suffices(covered, F.col("words"))
+    return join_summary(windows, frequencies, ["hash"]).withColumn("stock", stock).drop("frequency")
 
-    `matched_words` and `coverage` tell how much of the item was found, and `reworded` whether any of that was
-    found only as a template. Items with equal texts count as the one with the lowest id. Null, empty and very
-    short texts match nothing, rows without `doc_id` are passed over, and repeated rows change nothing.
-    """
+
+def _index_items(benchmark: DataFrame, rules: MatchRules) -> tuple[DataFrame, _Sieve]:
+    """A stored table of the windows of all different items, and their sieve."""
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id")).withColumn("id", F.xxhash64("text"))
     cut = map_slices(items, lambda batch: _windows(batch, rules), f"{_WINDOWS}, marks long")
-    wanted, found = materialize_measured(
+    windows, found = materialize_measured(
         cut.join(items.select("id", "item_id"), "id"), rows=F.count("*"), narrowest=F.min("width")
     )
+    wanted = materialize(_with_stock_phrases(windows, rules))
+    release(windows)
     widths = list(range(found["narrowest"] or rules.window, rules.window + 1))
-    sieve = _Sieve.build(wanted, found["rows"] or 0, widths)
+    return wanted, _Sieve.build(wanted, found["rows"] or 0, widths)
+
+
+def matching_windows(documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
+    """Each window of an item with the `doc_id` that has it, where it is `found_at`, and its `found_values`.
+
+    A document and an item that share stock phrases alone are not paired. All others have all their matches.
+    """
+    wanted, sieve = _index_items(benchmark, rules)
     texts = documents.select(F.col("doc_id").alias("id"), "text").where(F.col("id").isNotNull())
-    offered = map_slices(texts, lambda batch: _windows(batch, rules, sieve), _WINDOWS).select(
-        "hash", F.col("id").alias("doc_id"), F.col("position").alias("found_at"), F.col("values").alias("found_values")
-    )
+    passing = map_slices(texts, lambda batch: _windows(batch, rules, sieve), _WINDOWS)
+    names = {"id": "doc_id", "position": "found_at", "values": "found_values"}
+    offered = materialize(passing.select("hash", *names).withColumnsRenamed(names))
+
+    telling = offered.join(wanted.where(~F.col("stock")), "hash")
+    suspects = telling.select("doc_id", "id").distinct()
+    return telling.unionByName(suspects.join(wanted.where("stock"), "id").join(offered, ["doc_id", "hash"]))
 
+
+def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
+    """The pairs of a `doc_id` and the `item_id` of a benchmark `text` that it holds.
+
+    `matched_words` and `coverage` tell how much of the item was found, and `reworded` whether any of that was
+    found only as a template. Items with equal texts count as the one with the lowest id. Null, empty and very
+    short texts match nothing, rows without `doc_id` are passed over, and repeated rows change nothing.
+    """
     offset = F.when(~F.col("verbatim"), F.col("found_at") - F.col("position")).alias("offset")
     pairings = F.filter(F.arrays_zip("values", "found_values"), lambda pair: pair["values"] != 0)
     item = ["doc_id", "id", "item_id", "words"]
-    occurrences = offered.join(wanted, "hash").groupBy(*item, "verbatim", offset).agg(
+    occurrences = matching_windows(documents, benchmark, rules).groupBy(*item, "verbatim", offset).agg(
         _union_of(F.sequence("first", "last")).alias("covered"), _union_of(pairings).alias("pairings")
     )
     sides = [F.size(F.array_distinct(f"pairings.{side}")) for side in ("values", "found_values")]
@@ -153,7 +186,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: MatchRules = M
     matched, copied = F.size(_union_of(covered)), F.size(_union_of(F.when(F.col("verbatim"), covered)))
     pairs = consistent.groupBy(*item).agg(matched.alias("matched_words"), (matched > copied).alias("reworded"))
     coverage = F.col("matched_words") / F.col("words")
-    leaks = pairs.where((F.col("matched_words") >= rules.min_words) | (coverage >= rules.min_coverage))
+    leaks = pairs.where(rules.suffices(F.col("matched_words"), F.col("words")))
     return leaks.select("doc_id", "item_id", "matched_words", coverage.alias("coverage"), "reworded")
 
 
