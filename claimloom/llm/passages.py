@@ -6,12 +6,13 @@ into connected components. A component stays in the document with the lowest id
 
 A passage that is pasted into a longer paragraph, or spread over short ones, is no paragraph of its own. So texts
 are also cut into overlapping pieces at places that their content decides (winnowing; Schleimer and others,
-2003), and equal pieces are clustered like equal paragraphs.
+2003), and equal pieces are clustered like equal paragraphs. Cuts then grow to the passage's first and last word.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm.buckets import cluster_colliding, with_component
+from claimloom.llm.margins import widened, with_kept_margins
 from claimloom.llm.tasks import Arrays, lists_of, map_slices
-from claimloom.llm.words import SpanHasher, Words, character_class, ranges, runs, scramble
+from claimloom.llm.words import SpanHasher, Words, ranges, runs, scramble
 from claimloom.operators.joins import join_summary
 from claimloom.scratch import materialize, release, short_lived_shuffles
 
@@ -57,6 +59,11 @@ class PassageRules:
         if not 0 < self.threshold <= 1:
             raise ValueError(f"the threshold must be above 0 and at most 1, not {self.threshold!r}")
 
+    @property
+    def margin(self) -> int:
+        """By how many words the pieces of a passage can fall short of either end."""
+        return self.sure_words - self.min_words
+
 
 class _Cutter:
     """The paragraphs and pieces of a batch of documents, each as its first and last word."""
@@ -73,7 +80,7 @@ class _Cutter:
 
     def pieces(self) -> tuple[np.ndarray, np.ndarray]:
         """Of the runs of `min_words` within any `sure_words`, that with the lowest hash; and each text's two ends."""
-        width, choices = self.rules.min_words, self.rules.sure_words - self.rules.min_words + 1
+        width, choices = self.rules.min_words, self.rules.margin + 1
         starts = self.words.windows(width)
         hashes = np.full(len(self.words) + 2 * choices, np.iinfo(np.uint64).max)
         hashes[starts + choices] = self.hash_words(starts, starts + width)
@@ -103,11 +110,7 @@ class _Cutter:
         """All paragraphs, with their band keys, and all pieces, with none. A span takes in its closing punctuation."""
         words, paragraphs = self.words, self.paragraphs()
         firsts, lasts = (np.concatenate(edges) for edges in zip(paragraphs, self.pieces()))
-        start, end = words.spans(firsts, lasts)
-        spaces = np.flatnonzero(character_class(r"\s")[words.codes])
-        next_space = spaces[np.searchsorted(spaces, words.ends[lasts])]
-        end += np.minimum(next_space, np.append(words.starts, len(words.codes))[lasts + 1]) - words.ends[lasts]
-
+        start, end = words.punctuated_spans(firsts, lasts)
         keys = self.band_keys(*paragraphs)
         offsets = np.arange(len(firsts) + 1, dtype=np.int32).clip(max=len(keys)) * keys.shape[1]
         return {
@@ -150,8 +153,9 @@ def _colliding_paragraphs(texts: DataFrame, units: DataFrame, rules: PassageRule
 def repeated_spans(documents: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Every paragraph and piece whose cluster occurs in several documents; they may overlap.
 
-    The columns are `doc_id`, `start` and `end` in code points from 0, and `kept_in`, the cluster's lowest id.
-    Repeats within one document do not count, and neither do rows without id or repeats of a row.
+    The columns are `doc_id`, `start` and `end` in code points from 0, the `key` that equal words share, and
+    `kept_in`, the cluster's lowest id. Repeats within one document do not count, and neither do rows without id
+    or repeats of a row.
     """
     texts = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     columns = "doc_id long, start int, end int, key long, bands array<long>"
@@ -167,7 +171,7 @@ def repeated_spans(documents: DataFrame, rules: PassageRules = PassageRules()) -
         by_key = units.select("key", "doc_id").union(lent).groupBy("key")
         extents = by_key.agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last"))
         repeated = extents.where(F.col("kept_in") != F.col("last"))
-        spans = materialize(join_summary(units, repeated, ["key"]).select("doc_id", "start", "end", "kept_in"))
+        spans = materialize(join_summary(units, repeated, ["key"]).select("doc_id", "start", "end", "key", "kept_in"))
         release(units, sets, components)
     return spans
 
@@ -179,9 +183,11 @@ def _merged(owners: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.
     return firsts, np.maximum.reduceat(end, firsts)
 
 
-def _cut_out(batch: pa.RecordBatch) -> Arrays:
+def _cut_out(margin: int, batch: pa.RecordBatch) -> Arrays:
     spans, owners = batch["spans"].flatten(), batch["spans"].value_parent_indices().to_numpy()
-    start, end, kept_in = (spans.field(name).to_numpy() for name in ("start", "end", "kept_in"))
+    start, end = widened(batch["text"], owners, spans, margin)
+    order = np.lexsort((start, owners))
+    start, end, kept_in = start[order], end[order], spans.field("kept_in").to_numpy()[order]
     firsts, ends = _merged(owners, start, end)
     shared_chars = np.bincount(owners[firsts], ends - start[firsts], len(batch))
 
@@ -193,7 +199,7 @@ def _cut_out(batch: pa.RecordBatch) -> Arrays:
     texts = batch["text"].to_pylist()
     for first, last in zip(*runs(owners)):
         text, cuts = texts[owners[first]], slice(first, last + 1)
-        texts[owners[first]] = "".join(text[a:b] for a, b in zip([0, *end[cuts]], [*start[cuts], None]))
+        texts[owners[first]] = text and "".join(text[a:b] for a, b in zip([0, *end[cuts]], [*start[cuts], None]))
     return {
         "doc_id": batch["doc_id"],
         "text": pa.array(texts, pa.large_string()),
@@ -208,13 +214,15 @@ def remove_repeated_passages(documents: DataFrame, rules: PassageRules = Passage
 
     `removed` lists the cuts, as spans of the original text with the lowest id in which a part of each is
     `kept_in`, and `removed_chars` adds them up. `shared_chars` also counts the repeats that stay in this document.
-    At each end of a pasted passage up to `sure_words` less `min_words` words may be left. Null, empty and short
+    A cut reaches as far as the words agree with the document that keeps that end of it. Null, empty and short
     texts and rows without id come back unchanged. Repeats of a row are each returned, with the same result.
     """
-    in_order = F.sort_array(F.collect_set(F.struct("start", "end", "kept_in")))
-    spans = repeated_spans(documents, rules).groupBy("doc_id").agg(in_order.alias("spans"))
+    texts = documents.select("doc_id", "text")
+    with short_lived_shuffles(documents.sparkSession):
+        repeats = with_kept_margins(repeated_spans(documents, rules), texts, rules.margin)
+    spans = repeats.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end", "kept_in", "margins")).alias("spans"))
     columns = (
         "doc_id long, text string, shared_chars long, removed_chars long, "
         "removed array<struct<start: int, end: int, kept_in: long>>"
     )
-    return map_slices(join_summary(documents.select("doc_id", "text"), spans, ["doc_id"], "left"), _cut_out, columns)
+    return map_slices(join_summary(texts, spans, ["doc_id"], "left"), partial(_cut_out, rules.margin), columns)

@@ -121,6 +121,19 @@ class Words:
         origins = self.text_starts[self.owners[firsts]]
         return self.starts[firsts] - origins, self.ends[lasts] - origins
 
+    def punctuated_spans(self, firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like `spans`, with the punctuation that closes each run."""
+        start, end = self.spans(firsts, lasts)
+        spaces = np.flatnonzero(character_class(r"\s")[self.codes])
+        next_space = spaces[np.searchsorted(spaces, self.ends[lasts])]
+        next_word = np.append(self.starts, len(self.codes))[lasts + 1]
+        return start, end + np.minimum(next_space, next_word) - self.ends[lasts]
+
+    def within(self, owners: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and the last word of each span of the texts `owners`; the reverse of `spans`."""
+        origins = self.text_starts[owners]
+        return np.searchsorted(self.starts, origins + start), np.searchsorted(self.starts, origins + end) - 1
+
 
 class HashIndex:
     """Finds 64-bit hashes in a fixed list of distinct ones. It is quickest where most are absent."""

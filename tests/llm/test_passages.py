@@ -11,7 +11,7 @@ from claimloom.llm.buckets import cluster_colliding
 from claimloom.llm.passages import PassageRules, remove_repeated_passages, tune_bands
 from claimloom.scratch import materialize
 from tests.llm.corpus import documents_of, edited, lowest_connected, prose
-from tests.support import frame_of, rows_of
+from tests.support import assert_same_rows, frame_of, rows_of
 
 RANDOM = Random(3)
 PARAGRAPHS = [prose(RANDOM, 60) for _ in range(40)]
@@ -57,11 +57,23 @@ def test_similar_paragraphs_are_cut_whole_from_later_documents(cleaned):
         assert cleaned[doc_id].text == f"{before}\n\n{after}" and cleaned[doc_id].removed[0].kept_in == 0
 
 
-def test_a_passage_is_found_inside_paragraphs_of_any_length(cleaned):
+def test_a_passage_is_cut_whole_from_inside_paragraphs_of_any_length(cleaned):
     for doc_id in range(301, 321):
         (cut,) = cleaned[doc_id].removed
-        removed = dict(ROWS)[doc_id][cut.start : cut.end]
-        assert removed in PASSAGE and len(removed.split()) >= 40 and cut.kept_in == 300
+        assert (dict(ROWS)[doc_id][cut.start : cut.end], cut.kept_in) == (PASSAGE, 300)
+
+
+def test_cuts_end_exactly_where_the_documents_begin_to_differ(spark, like_a_cluster):
+    random = Random(5)
+    passages = [f"{prose(random, length, 'ru')}." for length in range(50, 90)]
+    surroundings = ["{} und {}", "davor {} danach {}", "{1} é {0}"]
+    originals = [(n, f"{prose(random, 30)} before {text} after {prose(random, n)}") for n, text in enumerate(passages)]
+    frames = {100 + n: surroundings[n % 3].format("{}", prose(random, n, "de")) for n in range(120)}
+    pasted = [(doc_id, frame.format(passages[doc_id % 40])) for doc_id, frame in frames.items()]
+    namesakes = [(0, "short"), (101, None)]
+    cleaned = remove_repeated_passages(documents_of(spark, originals + pasted + namesakes))
+    expected = [(doc_id, frame.format("")) for doc_id, frame in frames.items()]
+    assert_same_rows(cleaned.select("doc_id", "text"), originals + expected + namesakes)
 
 
 def test_copies_are_emptied(cleaned):
