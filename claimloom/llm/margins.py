@@ -40,8 +40,8 @@ def _read_margins(width: int, batch: pa.RecordBatch) -> Arrays:
 
 
 def _outermost(spans: DataFrame) -> DataFrame:
-    """The spans with which a run of overlapping ones begins or ends."""
-    in_document = Window.partitionBy("doc_id").rangeBetween(Window.unboundedPreceding, -1)
+    """The spans with which a run of overlapping pieces, or of overlapping paragraphs, begins or ends."""
+    in_document = Window.partitionBy("doc_id", F.col("lines") > 0).rangeBetween(Window.unboundedPreceding, -1)
     reached = F.max("end").over(in_document.orderBy("start")) > F.col("start")
     continued = F.min("start").over(in_document.orderBy(F.desc("end"))) < F.col("end")
     return spans.withColumn("inner", reached & continued).where(~F.col("inner").eqNullSafe(True))

@@ -1,10 +1,11 @@
 """Removing the passages that repeat across documents, by MinHash banding of paragraphs.
 
-Paragraphs are the lines of a text. Equal ones are reduced to one, whose MinHash signature is cut into bands.
+Paragraphs are the lines of a text, of any length, and each run of adjacent short lines taken as one; so a short
+text is a paragraph too. Equal ones are reduced to one, whose MinHash signature is cut into bands.
 Paragraphs that collide in a band are verified by the exact Jaccard similarity of their shingles and clustered
 into connected components. A component stays in the document with the lowest id and is cut from all others.
 
-A passage that is pasted into a longer paragraph, or spread over short ones, is no paragraph of its own. So texts
+A passage that is pasted into a longer paragraph, or that spans several, is no paragraph of its own. So texts
 are also cut into overlapping pieces at places that their content decides (winnowing; Schleimer and others,
 2003), and equal pieces are clustered like equal paragraphs. Cuts then grow to the passage's first and last word.
 """
@@ -12,7 +13,7 @@ are also cut into overlapping pieces at places that their content decides (winno
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,11 @@ from claimloom.llm.buckets import cluster_colliding, with_component
 from claimloom.llm.margins import widened, with_kept_margins
 from claimloom.llm.tasks import Arrays, lists_of, map_slices
 from claimloom.llm.words import SpanHasher, Words, ranges, runs, scramble
-from claimloom.operators.joins import join_summary
-from claimloom.scratch import materialize, release, short_lived_shuffles
+from claimloom.operators.joins import broadcast_if_small, join_summary
+from claimloom.scratch import materialize, materialize_measured, release, short_lived_shuffles
+
+# The bands of short lines outweigh their text, so only this many are shuffled at a time.
+_BANDS_AT_ONCE = 5
 
 
 def tune_bands(threshold: float, recall: float, max_hashes: int = 64) -> tuple[int, int]:
@@ -43,8 +47,10 @@ def tune_bands(threshold: float, recall: float, max_hashes: int = 64) -> tuple[i
 class PassageRules:
     """What counts as a repeat. Case and punctuation never matter.
 
-    Paragraphs of `min_words` or more repeat if their shingles are `threshold` alike; a pair at that threshold
-    is found with probability `recall`. A verbatim passage of `sure_words` or more is found wherever it stands.
+    Paragraphs repeat if their shingles are `threshold` alike; a pair at that threshold is found with probability
+    `recall`. Adjacent lines that are each under `min_words`, the width of a piece, are also compared as one paragraph.
+    A verbatim passage of `sure_words` or more is found wherever it stands. A repeat of at most `stock_words` that
+    touches no other, such as a heading or a footer, is no passage and stays, unless it is the whole text.
     """
 
     shingle_words: int = 5
@@ -52,6 +58,7 @@ class PassageRules:
     recall: float = 0.999
     min_words: int = 40
     sure_words: int = 50
+    stock_words: int = 15
 
     def __post_init__(self):
         if not (1 <= self.shingle_words <= self.min_words <= self.sure_words <= 2 * self.min_words - 1):
@@ -72,11 +79,15 @@ class _Cutter:
         self.batch, self.rules = batch, rules
         self.words = Words(batch["text"])
         self.hash_words = SpanHasher(self.words.hashes)
+        self.line_of = self.words.sections(r"\n")
 
     def paragraphs(self) -> tuple[np.ndarray, np.ndarray]:
-        firsts, lasts = runs(self.words.sections(r"\n"))
-        long_enough = lasts - firsts + 1 >= self.rules.min_words
-        return firsts[long_enough], lasts[long_enough]
+        """Every line, and every run of several lines of one text that are all under `min_words`."""
+        firsts, lasts = runs(self.line_of)
+        short = lasts - firsts + 1 < self.rules.min_words
+        top, bottom = runs(short, self.words.owners[firsts])
+        joined = short[top] & (top < bottom)
+        return np.append(firsts, firsts[top[joined]]), np.append(lasts, lasts[bottom[joined]])
 
     def pieces(self) -> tuple[np.ndarray, np.ndarray]:
         """Of the runs of `min_words` within any `sure_words`, that with the lowest hash; and each text's two ends."""
@@ -92,33 +103,44 @@ class _Cutter:
         return firsts, firsts + width - 1
 
     def shingles(self, firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of all shingles of the paragraphs, and the offsets at which each paragraph's begin and end."""
-        counts = lasts - firsts + 2 - self.rules.shingle_words
+        """The hashes of all shingles of the paragraphs, and the offsets at which each paragraph's begin and end.
+
+        A paragraph that is shorter than a shingle is its own only one.
+        """
+        widths = np.minimum(lasts - firsts + 1, self.rules.shingle_words)
+        counts = lasts - firsts + 2 - widths
         starts = ranges(firsts, counts)
-        return self.hash_words(starts, starts + self.rules.shingle_words), np.append(0, np.cumsum(counts))
+        return self.hash_words(starts, starts + np.repeat(widths, counts)), np.append(0, np.cumsum(counts))
 
-    def band_keys(self, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    def band_keys(self, firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The band keys of all paragraphs, and the offsets at which each paragraph's begin and end."""
         bands, rows = tune_bands(self.rules.threshold, self.rules.recall)
         shingles, offsets = self.shingles(firsts, lasts)
         multipliers = scramble(np.arange(1, bands * rows + 1, dtype=np.uint64)).reshape(bands, rows) | 1
         keys = np.zeros((bands, len(firsts)), np.uint64)
         for band, row in np.ndindex(bands, rows):
             keys[band] = scramble(keys[band] ^ np.minimum.reduceat(shingles * multipliers[band, row], offsets[:-1]))
-        return keys.T
+
+        # A set that one more shingle takes below the threshold is only like equal sets, and one band finds those.
+        counts = np.diff(offsets)
+        needed = np.where(counts / (counts + 1) < self.rules.threshold, 1, bands)
+        return keys.T[np.arange(bands) < needed[:, None]], np.append(0, np.cumsum(needed))
 
     def units(self) -> Arrays:
         """All paragraphs, with their band keys, and all pieces, with none. A span takes in its closing punctuation."""
         words, paragraphs = self.words, self.paragraphs()
         firsts, lasts = (np.concatenate(edges) for edges in zip(paragraphs, self.pieces()))
         start, end = words.punctuated_spans(firsts, lasts)
-        keys = self.band_keys(*paragraphs)
-        offsets = np.arange(len(firsts) + 1, dtype=np.int32).clip(max=len(keys)) * keys.shape[1]
+        keys, offsets = self.band_keys(*paragraphs)
+        pieces = len(firsts) - len(paragraphs[0])
+        offsets = np.pad(offsets, (0, pieces), "edge").astype(np.int32)
         return {
             "doc_id": self.batch["doc_id"].take(words.owners[firsts]),
             "start": start,
             "end": end,
             "key": self.hash_words(firsts, lasts + 1).view(np.int64),
-            "bands": pa.ListArray.from_arrays(offsets, keys.ravel().view(np.int64)),
+            "lines": np.pad(self.line_of[paragraphs[1]] - self.line_of[paragraphs[0]] + 1, (0, pieces)),
+            "bands": pa.ListArray.from_arrays(offsets, keys.view(np.int64)),
         }
 
     def wanted_shingles(self) -> Arrays:
@@ -131,13 +153,33 @@ class _Cutter:
         return {"paragraph": wanted.take(listed), "elements": elements}
 
 
+def _crowded_members(paragraphs: DataFrame, rules: PassageRules) -> DataFrame:
+    """A stored table of the paragraphs in each `bucket` that holds several, with their `count`.
+
+    A run of lines resembles those very lines, so a bucket that lies within one document needs two lines.
+    """
+    crowded_by = (F.min("first") != F.max("last")) | (F.count_if("is_line") > 1)
+    parts = []
+    for band in range(0, tune_bands(rules.threshold, rules.recall)[0], _BANDS_AT_ONCE):
+        bucket = F.explode(F.slice("bands", band + 1, _BANDS_AT_ONCE)).alias("bucket")
+        members = paragraphs.select("key", "first", "last", "is_line", bucket)
+        buckets = members.groupBy("bucket").agg(F.when(crowded_by, F.count("*")).alias("count"))
+        crowded, found = materialize_measured(buckets.where(F.col("count") > 1), rows=F.count("*"))
+        parts.append(materialize(members.join(broadcast_if_small(crowded, 16 * (found["rows"] or 0)), "bucket")))
+        release(crowded)
+    stored = materialize(reduce(DataFrame.union, parts))
+    release(*parts)
+    return stored
+
+
 def _colliding_paragraphs(texts: DataFrame, units: DataFrame, rules: PassageRules) -> DataFrame:
     """The distinct paragraphs that share a band with another, with their shingles and their first and last document."""
     ends = [F.min("doc_id").alias("first"), F.max("doc_id").alias("last")]
-    paragraphs = materialize(units.where(F.size("bands") > 0).groupBy("key", "bands").agg(*ends))
-    members = paragraphs.select("key", "first", "last", F.explode("bands").alias("bucket"))
-    crowded = members.groupBy("bucket").count().where(F.col("count") > 1)
-    by_paragraph = join_summary(members, crowded, ["bucket"]).groupBy("key", "first", "last")
+    is_line = (F.min("lines") == 1).alias("is_line")
+    paragraphs = materialize(units.where(F.col("lines") > 0).groupBy("key", "bands").agg(*ends, is_line))
+    members = _crowded_members(paragraphs, rules)
+    release(paragraphs)
+    by_paragraph = members.groupBy("key", "first", "last")
     colliding = by_paragraph.agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
 
     # Shingles would double the stored units, so they are made again, from the first document of each of these few.
@@ -146,19 +188,19 @@ def _colliding_paragraphs(texts: DataFrame, units: DataFrame, rules: PassageRule
     columns = f"paragraph {colliding.schema.simpleString()}, elements array<long>"
     shingled = map_slices(texts.join(wanted, "doc_id"), lambda batch: _Cutter(batch, rules).wanted_shingles(), columns)
     sets = materialize(shingled.select("paragraph.*", F.array_distinct("elements").alias("elements")).distinct())
-    release(paragraphs, wanted)
+    release(members, wanted)
     return sets
 
 
 def repeated_spans(documents: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Every paragraph and piece whose cluster occurs in several documents; they may overlap.
 
-    The columns are `doc_id`, `start` and `end` in code points from 0, the `key` that equal words share, and
-    `kept_in`, the cluster's lowest id. Repeats within one document do not count, and neither do rows without id
-    or repeats of a row.
+    The columns are `doc_id`, `start` and `end` in code points from 0, the `key` that equal words share, the number
+    of `lines`, which is 0 for a piece, and `kept_in`, the cluster's lowest id. Repeats within one document do not
+    count, and neither do rows without id or repeats of a row.
     """
     texts = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    columns = "doc_id long, start int, end int, key long, bands array<long>"
+    columns = "doc_id long, start int, end int, key long, lines int, bands array<long>"
     with short_lived_shuffles(documents.sparkSession):
         units = materialize(map_slices(texts, lambda batch: _Cutter(batch, rules).units(), columns))
         sets = _colliding_paragraphs(texts, units, rules)
@@ -171,7 +213,8 @@ def repeated_spans(documents: DataFrame, rules: PassageRules = PassageRules()) -
         by_key = units.select("key", "doc_id").union(lent).groupBy("key")
         extents = by_key.agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last"))
         repeated = extents.where(F.col("kept_in") != F.col("last"))
-        spans = materialize(join_summary(units, repeated, ["key"]).select("doc_id", "start", "end", "key", "kept_in"))
+        found = join_summary(units, repeated, ["key"])
+        spans = materialize(found.select("doc_id", "start", "end", "key", "lines", "kept_in"))
         release(units, sets, components)
     return spans
 
@@ -183,15 +226,45 @@ def _merged(owners: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.
     return firsts, np.maximum.reduceat(end, firsts)
 
 
-def _cut_out(margin: int, batch: pa.RecordBatch) -> Arrays:
+class _Stretches:
+    """The repeated spans of some texts, as the words that they cover."""
+
+    def __init__(self, texts: pa.Array, owners: np.ndarray, spans: pa.StructArray):
+        concerned, text_of = np.unique(owners, return_inverse=True)
+        self.words = Words(texts.take(concerned))
+        # Where different texts share an id, a span of one may reach beyond another.
+        lengths = np.diff(self.words.text_starts)[text_of] - 1
+        start, end = (np.minimum(spans.field(name).to_numpy(), lengths) for name in ("start", "end"))
+        self.firsts, self.lasts = self.words.within(text_of, start, end)
+
+    def covered(self, chosen: np.ndarray) -> np.ndarray:
+        """For each word, whether one of the `chosen` spans holds it."""
+        tally = partial(np.bincount, minlength=len(self.words) + 1)
+        return np.cumsum(tally(self.firsts[chosen]) - tally(self.lasts[chosen] + 1))[:-1] > 0
+
+    def passages(self, chosen: np.ndarray, stock_words: int) -> np.ndarray:
+        """Which `chosen` spans exceed `stock_words`, or add words to a stretch that does or that is a whole text."""
+        words, covered = self.words, self.covered(chosen)
+        firsts, lasts = runs(covered, words.owners)
+        lengths = lasts - firsts + 1
+        is_passage = covered[firsts] & ((lengths > stock_words) | (lengths == words.counts[words.owners[firsts]]))
+        long = chosen & (self.lasts - self.firsts + 1 > stock_words)
+        added = np.append(0, np.cumsum(np.repeat(is_passage, lengths) & ~self.covered(long)))
+        return long | (chosen & (added[self.lasts + 1] > added[self.firsts]))
+
+
+def _cut_out(rules: PassageRules, batch: pa.RecordBatch) -> Arrays:
     spans, owners = batch["spans"].flatten(), batch["spans"].value_parent_indices().to_numpy()
-    start, end = widened(batch["text"], owners, spans, margin)
+    kept_in, stretches = spans.field("kept_in").to_numpy(), _Stretches(batch["text"], owners, spans)
+    is_later = stretches.passages(kept_in != batch["doc_id"].take(owners).to_numpy(), rules.stock_words)
+    is_shared = is_later | stretches.passages(np.ones(len(spans), bool), rules.stock_words)
+
+    start, end = widened(batch["text"], owners, spans, rules.margin)
     order = np.lexsort((start, owners))
-    start, end, kept_in = start[order], end[order], spans.field("kept_in").to_numpy()[order]
-    firsts, ends = _merged(owners, start, end)
-    shared_chars = np.bincount(owners[firsts], ends - start[firsts], len(batch))
+    shared, later = order[is_shared[order]], order[is_later[order]]
+    firsts, ends = _merged(owners[shared], start[shared], end[shared])
+    shared_chars = np.bincount(owners[shared[firsts]], ends - start[shared[firsts]], len(batch))
 
-    later = kept_in != batch["doc_id"].take(owners).to_numpy()
     owners, start, end, kept_in = owners[later], start[later], end[later], kept_in[later]
     firsts, end = _merged(owners, start, end)
     owners, start, kept_in = owners[firsts], start[firsts], np.minimum.reduceat(kept_in, firsts)
@@ -214,8 +287,8 @@ def remove_repeated_passages(documents: DataFrame, rules: PassageRules = Passage
 
     `removed` lists the cuts, as spans of the original text with the lowest id in which a part of each is
     `kept_in`, and `removed_chars` adds them up. `shared_chars` also counts the repeats that stay in this document.
-    A cut reaches as far as the words agree with the document that keeps that end of it. Null, empty and short
-    texts and rows without id come back unchanged. Repeats of a row are each returned, with the same result.
+    A cut reaches as far as the words agree with the document that keeps that end of it. Texts without words
+    and rows without id come back unchanged. Repeats of a row are each returned, with the same result.
     """
     texts = documents.select("doc_id", "text")
     with short_lived_shuffles(documents.sparkSession):
@@ -225,4 +298,4 @@ def remove_repeated_passages(documents: DataFrame, rules: PassageRules = Passage
         "doc_id long, text string, shared_chars long, removed_chars long, "
         "removed array<struct<start: int, end: int, kept_in: long>>"
     )
-    return map_slices(join_summary(texts, spans, ["doc_id"], "left"), partial(_cut_out, rules.margin), columns)
+    return map_slices(join_summary(texts, spans, ["doc_id"], "left"), partial(_cut_out, rules), columns)
