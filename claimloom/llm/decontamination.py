@@ -12,6 +12,7 @@ it is looked up only for the items that a rarer window has already tied to that
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from claimloom.llm.selection import apply_copies
 from claimloom.llm.tasks import Arrays, map_slices
 from claimloom.llm.templates import Tokens
-from claimloom.llm.words import SpanHasher, Words
+from claimloom.llm.words import SpanHasher, Words, ranges
 from claimloom.operators.joins import join_summary
 from claimloom.scratch import materialize, materialize_measured, release
 
@@ -38,8 +39,8 @@ _WINDOWS = (
 class MatchRules:
     """What counts as a leak.
 
-    Windows have `window` tokens, or all of a shorter item's, and `min_literals` of them are no placeholders;
-    an item with fewer is too general to look for. A document holds an item if matching windows cover
+    Windows have `window` tokens, or all of a shorter item's, and grow until `min_literals` of them are no
+    placeholders; an item with fewer is too general to look for. A document holds an item if matching windows cover
     `min_words` of the item's words, or the share `min_coverage`. An occurrence needs a `min_consistency`:
     the number of different slot values, on the side that has fewer, over the number of different pairings.
     """
@@ -62,20 +63,21 @@ def _marks(hashes: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Sieve:
-    """The widths that the benchmark's windows have, and a Bloom filter of their hashes."""
+    """The least and the greatest width of the benchmark's windows, and a Bloom filter of their hashes."""
 
-    widths: list[int]
+    narrowest: int
+    widest: int
     cells: np.ndarray
     shift: int
 
     @classmethod
-    def build(cls, windows: DataFrame, count: int, widths: list[int]) -> _Sieve:
+    def build(cls, windows: DataFrame, count: int, narrowest: int, widest: int) -> _Sieve:
         shift = 64 - min(count.bit_length() + 3, _MAX_FILTER_BITS)
         by_cell = windows.groupBy(F.shiftrightunsigned("hash", shift).alias("cell"))
         filled = by_cell.agg(F.bit_or("marks").alias("marks")).toArrow()
         cells = np.zeros(1 << 64 - shift, np.int64)
         cells[filled["cell"].to_numpy()] = filled["marks"].to_numpy()
-        return cls(widths, cells.view(np.uint64), shift)
+        return cls(narrowest, widest, cells.view(np.uint64), shift)
 
     def passing(self, hashes: np.ndarray) -> np.ndarray:
         """The indices of the hashes that the benchmark may have."""
@@ -85,6 +87,34 @@ class _Sieve:
         return likely[cells[likely] & marks == marks]
 
 
+def _grown(is_slot: np.ndarray, rules: MatchRules) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the windows with too few literals, grown forwards and, again, backwards to have enough."""
+    literals, before = np.flatnonzero(~is_slot), np.append(0, np.cumsum(~is_slot))
+    starts = np.flatnonzero(before[rules.window :] - before[: -rules.window] < rules.min_literals)
+    ends = starts + rules.window
+    last, first = before[starts] + rules.min_literals - 1, before[ends] - rules.min_literals
+    # Growing backwards from a literal would repeat a window that has grown forwards to it.
+    forwards, backwards = last < len(literals), (first >= 0) & is_slot[ends - 1]
+    return (
+        np.append(starts[forwards], literals[first[backwards]]),
+        np.append(literals[last[forwards]] + 1, ends[backwards]),
+    )
+
+
+def _extents(
+    tokens: Tokens, lengths: np.ndarray, rules: MatchRules, sieve: _Sieve | None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The starts and ends of possible windows in texts of `lengths` tokens. Some span several texts."""
+    for width in range(sieve.narrowest if sieve else 1, rules.window + 1):
+        starts = np.arange(max(len(tokens.hashes) - width + 1, 0))
+        if not sieve:
+            starts = starts[np.repeat(lengths.clip(max=rules.window), lengths)[starts] == width]
+        yield starts, starts + width
+    starts, ends = _grown(tokens.is_slot, rules)
+    fitting = ends - starts <= (sieve.widest if sieve else lengths.max())
+    yield starts[fitting], ends[fitting]
+
+
 def _windows(batch: pa.RecordBatch, rules: MatchRules, sieve: _Sieve | None = None) -> Arrays:
     """The windows of items, or those windows of documents that pass the items' `sieve`."""
     words, found = Words(batch["text"]), []
@@ -93,29 +123,29 @@ def _windows(batch: pa.RecordBatch, rules: MatchRules, sieve: _Sieve | None = No
         hash_tokens, owners = SpanHasher(tokens.hashes), words.owners[tokens.edges[:-1]]
         slots_before = np.append(0, np.cumsum(tokens.is_slot))
         text_edges = np.searchsorted(owners, np.arange(len(batch) + 1))
-        for width in sieve.widths if sieve else range(1, rules.window + 1):
-            starts = np.arange(max(len(owners) - width + 1, 0))
+        for starts, ends in _extents(tokens, np.diff(text_edges), rules, sieve):
             if sieve:
-                starts = sieve.passing(hash_tokens(starts, starts + width))
-            else:
-                starts = starts[np.diff(text_edges).clip(max=rules.window)[owners[starts]] == width]
-            slots = slots_before[starts + width] - slots_before[starts]
-            telling = (width - slots >= rules.min_literals) & (verbatim | (slots > 0))
-            starts = starts[telling & (owners[starts] == owners[starts + width - 1])]
-
-            texts, hashes = owners[starts], hash_tokens(starts, starts + width)
-            values = tokens.values[starts[:, None] + np.arange(width)].view(np.int64)
+                passing = sieve.passing(hash_tokens(starts, ends))
+                starts, ends = starts[passing], ends[passing]
+            slots = slots_before[ends] - slots_before[starts]
+            telling = (ends - starts - slots >= rules.min_literals) & (verbatim | (slots > 0))
+            chosen = telling & (owners[starts] == owners[ends - 1])
+            starts, ends = starts[chosen], ends[chosen]
+
+            texts, hashes, widths = owners[starts], hash_tokens(starts, ends), ends - starts
+            values = tokens.values[ranges(starts, widths)].view(np.int64)
+            offsets = np.append(0, np.cumsum(widths)).astype(np.int32)
             columns = {
                 "id": batch["id"].take(texts),
                 "hash": hashes.view(np.int64),
                 "marks": _marks(hashes).view(np.int64),
                 "verbatim": np.full(len(starts), verbatim),
-                "width": np.full(len(starts), width),
+                "width": widths,
                 "position": starts - text_edges[texts],
                 "first": tokens.edges[starts] - first_words[texts],
-                "last": tokens.edges[starts + width] - 1 - first_words[texts],
+                "last": tokens.edges[ends] - 1 - first_words[texts],
                 "words": words.counts[texts],
-                "values": pa.ListArray.from_arrays(np.arange(len(starts) + 1, dtype=np.int32) * width, values.ravel()),
+                "values": pa.ListArray.from_arrays(offsets, values),
             }
             found.append(pa.record_batch(columns))
     merged = pa.concat_batches(found)
@@ -129,9 +159,9 @@ def _union_of(lists: Column) -> Column:
 def _with_stock_phrases(windows: DataFrame, rules: MatchRules) -> DataFrame:
     """Mark as `stock` each item's most widely shared windows, as far as together they are too few for a leak."""
     frequencies = windows.groupBy("hash").agg(F.count("*").alias("frequency"))
-    commonest_first = Window.partitionBy("id").orderBy(F.desc("frequency"), "position", "verbatim")
-    # At most two windows start at a word, so a full frame always suffices and need not reach further back.
-    so_far = commonest_first.rowsBetween(-2 * rules.min_words, Window.currentRow)
+    commonest_first = Window.partitionBy("id").orderBy(F.desc("frequency"), "position", "verbatim", "width")
+    # At most three windows stem from a word, so a full frame always suffices and need not reach further back.
+    so_far = commonest_first.rowsBetween(-3 * rules.min_words, Window.currentRow)
     covered = F.size(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")).over(so_far))))
     stock = (F.col("frequency") > 1) & ~rules.suffices(covered, F.col("words"))
     return join_summary(windows, frequencies, ["hash"]).withColumn("stock", stock).drop("frequency")
@@ -142,12 +172,12 @@ def _index_items(benchmark: DataFrame, rules: MatchRules) -> tuple[DataFrame, _S
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id")).withColumn("id", F.xxhash64("text"))
     cut = map_slices(items, lambda batch: _windows(batch, rules), f"{_WINDOWS}, marks long")
     windows, found = materialize_measured(
-        cut.join(items.select("id", "item_id"), "id"), rows=F.count("*"), narrowest=F.min("width")
+        cut.join(items.select("id", "item_id"), "id"), rows=F.count("*"), narrowest=F.min("width"), widest=F.max("width")
     )
     wanted = materialize(_with_stock_phrases(windows, rules))
     release(windows)
-    widths = list(range(found["narrowest"] or rules.window, rules.window + 1))
-    return wanted, _Sieve.build(wanted, found["rows"] or 0, widths)
+    narrowest, widest = (found[name] or rules.window for name in ("narrowest", "widest"))
+    return wanted, _Sieve.build(wanted, found["rows"] or 0, narrowest, widest)
 
 
 def matching_windows(documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:

@@ -49,6 +49,22 @@ def test_copies_and_consistent_rewordings_are_found_however_full_the_filter(spar
     assert_same_rows(found.select("doc_id", "contaminated", "item_id", "reworded"), expected)
 
 
+def test_questions_dense_with_numbers_are_found_whole_with_other_parameters(spark):
+    goods = "{} apples, {} pears, {} plums and {} figs for {} dollars"
+    questions = [
+        f"{{name}} buys {goods}. What does {{name}} pay per fruit?",
+        f"Find the mean price if {{name}} sells {goods}.",
+        f"Sort the list {', '.join(['{}'] * 40)} by size.",
+    ]
+    items = [question.format(*range(3, 43), name="Tom") for question in questions]
+    reworded = [question.format(*range(50, 90), name="Ida") for question in questions]
+    inconsistent = [question.format(*[7] * 40, name="Ida") for question in questions]
+    texts = [*reworded, *(f"{FILLER}. {text} {FILLER}" for text in reworded), *inconsistent, goods.format(*range(5))]
+    found = flag_contaminated(documents_of(spark, enumerate(texts)), table(spark, "benchmark", enumerate(items)))
+    expected = [(n, n % 3, 1.0, True) for n in range(6)] + [(n, None, 0.0, False) for n in range(6, 10)]
+    assert_same_rows(found.select("doc_id", "item_id", "coverage", "reworded"), expected)
+
+
 def test_exactly_the_sample_documents_that_hold_an_item_are_flagged(spark, like_a_cluster, sample_source):
     items = [row.text for row in spark.read.parquet(f"{sample_source}/benchmark.parquet").collect()]
     documents = spark.read.parquet(f"{sample_source}/documents.parquet").collect()
