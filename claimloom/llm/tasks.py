@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from claimloom.scratch import new_folder
-from claimloom.sinks.folders import write_file
+from claimloom.shipping import ship_package
 
 # Working arrays take some tens of bytes per character, so texts are handled about this many bytes at a time.
 SLICE_BYTES = 1 << 19
@@ -26,26 +21,6 @@ SLICE_BYTES = 1 << 19
 # What a task's function returns: numpy or Arrow arrays of equal length, by column name.
 Arrays = dict[str, np.ndarray | pa.Array]
 
-_shipping = threading.Lock()
-_supplied_applications: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application, so that it need not be installed there."""
-    context, package = spark.sparkContext, Path(__file__).parents[1]
-    with _shipping:
-        # A package that is no folder came as an archive with the application, and the executors have it.
-        if context.applicationId in _supplied_applications or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        location = f"{new_folder(spark)}/{package.name}.zip"
-        write_file(spark, location, content.getvalue())
-        context.addPyFile(location)
-        _supplied_applications.add(context.applicationId)
-
 
 def arrow_schema(columns: str) -> pa.Schema:
     """The Arrow form of a list of Spark column definitions."""
