@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.money import is_finite, ratio
 from claimloom.functions.numbers import clamp, weighted_mean
 from claimloom.functions.splits import fold_of
+from claimloom.operators.joins import broadcast_if_small
 from claimloom.plans.claims import stored_claims
 from claimloom.plans.features.encoding import LINE_ID, TARGET, learn_codes, to_features
 from claimloom.plans.features.holdout import side
@@ -32,6 +33,13 @@ _FOLDS = 5
 _PRIOR_ROWS = 5
 _MAX_FACTOR = 3.0
 
+# What one row of a tariff takes in a broadcast.
+_ENTRY_BYTES = 48
+
+
+def _for_joins(table: DataFrame) -> DataFrame:
+    return broadcast_if_small(table, table.count() * _ENTRY_BYTES)
+
 
 @dataclass(frozen=True)
 class Tariff:
@@ -49,7 +57,7 @@ class Tariff:
         )
         factors = F.sum(weight * clamp(price / usual, 1 / _MAX_FACTOR, _MAX_FACTOR))
         providers = (
-            examples.join(names.where(usual > 0), _NAME)
+            examples.join(_for_joins(names).where(usual > 0), _NAME)
             .groupBy(_PROVIDER)
             .agg(((factors + _PRIOR_ROWS) / (F.sum(weight) + _PRIOR_ROWS)).alias("factor"))
         )
@@ -57,16 +65,16 @@ class Tariff:
 
     def correct(self, predicted: DataFrame) -> DataFrame:
         """Add the `correction` from the forest's price to the tariff's, scaled down for rarely seen names."""
-        rows = predicted.join(self.names, _NAME, "left").join(self.providers, _PROVIDER, "left")
+        rows = predicted.join(_for_joins(self.names), _NAME, "left").join(_for_joins(self.providers), _PROVIDER, "left")
         gap = F.col("usual_price") * F.coalesce("factor", F.lit(1.0)) - F.col(PREDICTION)
         return rows.withColumn("correction", F.coalesce(gap * F.col("seen") / (F.col("seen") + 1), F.lit(0.0)))
 
 
-def _base_models(features: DataFrame, settings: ForestSettings) -> list:
-    """The forest and the tariff of stored feature rows."""
+def _base_models(features: DataFrame, examples: DataFrame, settings: ForestSettings) -> list:
+    """The forest of stored feature rows, and the tariff of their stored examples."""
     steps = [
         lambda: fit_forests(features, TrainPrices.of(features), [settings])[0],
-        lambda: Tariff.fit(as_examples(features)),
+        lambda: Tariff.fit(examples),
     ]
     return side_by_side(features.sparkSession, steps)
 
@@ -83,12 +91,13 @@ class StackedModel:
     def fit(cls, features: DataFrame, settings: ForestSettings = ForestSettings()) -> StackedModel:
         """Find the share between 0 and 1 with the least squared error on unseen lines, then fit to all priced rows."""
         train, unseen = materialize(features.where(is_finite(TARGET))), fold_of(LINE_ID, _FOLDS) == 0
-        forest, tariff = _base_models(train.where(~unseen), settings)
+        examples = materialize(as_examples(train))
+        forest, tariff = _base_models(train.where(~unseen), examples.where(~unseen), settings)
         correction, residual = F.col("correction"), F.col(TARGET) - F.col(PREDICTION)
         slope = ratio(F.sum(correction * residual), F.sum(correction * correction))
         share = tariff.correct(forest.predict(train.where(unseen))).agg(clamp(slope, 0.0, 1.0)).first()[0]
-        model = cls(*_base_models(train, settings), share)
-        release(train, tariff.names, tariff.providers)
+        model = cls(*_base_models(train, examples, settings), share)
+        release(train, examples, tariff.names, tariff.providers)
         return model
 
     def predict(self, features: DataFrame) -> DataFrame:

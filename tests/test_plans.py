@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from claimloom.operators.joins import join_summary
 from claimloom.plans.claims import read_claims
 from claimloom.plans.features import claims_feature_table
+from claimloom.plans.models.stacking import Tariff
 from claimloom.plans.reports import claims_spend_rollup, top_items_per_provider
 from claimloom.session import prepare
 from claimloom.sources.schemas import JOIN_KEYS
@@ -65,3 +66,9 @@ def test_a_hot_key_is_split_over_many_tasks_when_it_meets_its_summary(spark, lik
     rows = prepare(spark).range(90_000, numPartitions=12).selectExpr("if(id % 3 = 0, -1, id % 997) key", "hash(id) n")
     joined = join_summary(rows, rows.groupBy("key").count(), ["key"]).withColumn("task", F.spark_partition_id())
     assert joined.toPandas().task.value_counts().max() < 90_000 / 6
+
+
+def test_rows_are_not_shuffled_for_a_small_tariff(spark, like_a_cluster):
+    columns = ["id % 9 invoice_linesname", "id % 4 mondayapi_name", "id + 1d price", "1 weight", "5d predicted_price"]
+    rows = spark.range(100).selectExpr(*columns)
+    assert "Exchange" not in steps_of(Tariff.fit(rows).correct(rows))
