@@ -8,10 +8,12 @@ from __future__ import annotations
 import logging
 import time
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.operators.distinct import count_rows
 from claimloom.operators.frames import stack
 from claimloom.plans.claims import ClaimInputs, build_claims
 from claimloom.plans.refresh.staging import cards_stage, check_complete, provider_board_stage
@@ -90,14 +92,11 @@ def claims_refresh_four_tables(spark: SparkSession, source: Location, target: Lo
 
 def claims_load_audit(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Run the full refresh, which fails on an incomplete warehouse copy, and measure the four tables it wrote."""
-    return stack(table_shape(name, table) for name, table in refresh_claims(spark, source, target).tables.items())
+    tables = refresh_claims(spark, source, target).tables
+    return stack(side_by_side(spark, [partial(table_shape, name, table) for name, table in tables.items()]))
 
 
 def table_shape(name: str, table: DataFrame) -> DataFrame:
     """One row with a table's numbers of rows, different rows and columns."""
-    return table.groupBy(table.columns).agg(F.count("*").alias("_copies")).agg(
-        F.lit(name).alias("table_name"),
-        F.coalesce(F.sum("_copies"), F.lit(0)).alias("row_count"),
-        F.count("*").alias("distinct_rows"),
-        F.lit(len(table.columns)).alias("column_count"),
-    )
+    counts = count_rows(table, together_by=table.columns[0])
+    return counts.select(F.lit(name).alias("table_name"), "*", F.lit(len(table.columns)).alias("column_count"))
