@@ -11,8 +11,8 @@ from claimloom.operators.joins import join_summary
 from claimloom.plans.claims import (
     CLAIM_COLUMNS,
     ClaimInputs,
+    build_claims,
     claim_headers,
-    read_claims,
     single_headers,
     with_all_lines,
 )
@@ -20,12 +20,21 @@ from claimloom.sinks.csv import export_table, read_export
 from claimloom.sources.documents import PROFILE_FIELDS, member_profiles, read_documents
 from claimloom.sources.stores import Location, open_target, open_target_folder
 
+# The claims of this many invoice lines take about 300 MB as text, several times their size in any other form.
+MAX_PLAIN_LINES = 1_000_000
 
-def claims_csv_export(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
-    """Replace the folder `claims_csv` with all claims as CSV, and return them as read back with their types."""
-    claims = read_claims(spark, source)
+
+def claims_csv_export(
+    spark: SparkSession, source: Location, target: Location | None = None, *, compression: str | None = None
+) -> DataFrame:
+    """Replace the folder `claims_csv` with all claims as CSV, and return them as read back with their types.
+
+    The files are plain up to a million invoice lines and gzipped beyond, unless `compression` says `none` or `gzip`.
+    """
+    inputs = ClaimInputs.read(spark, source)
+    claims = build_claims(inputs)
     folder = open_target_folder(spark, target, source).path("claims_csv")
-    export_table(claims, folder)
+    export_table(claims, folder, compression or ("gzip" if inputs.lines.count() > MAX_PLAIN_LINES else "none"))
     return read_export(spark, folder, claims.schema)
 
 

@@ -29,9 +29,9 @@ _EXPORT = {**_DIALECT, "header": "true", "lineSep": "\n", "timestampNTZFormat":
 _STRICT_READ = {"multiLine": "true", "mode": "FAILFAST"}
 
 
-def export_table(frame: DataFrame, folder: str) -> None:
+def export_table(frame: DataFrame, folder: str, compression: str = "none") -> None:
     """Replace `folder` with the rows as CSV. Null and the empty string both become an empty field."""
-    replacing_writer(frame, folder).options(**_EXPORT, emptyValue="").csv(folder)
+    replacing_writer(frame, folder).options(**_EXPORT, emptyValue="", compression=compression).csv(folder)
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -154,3 +154,13 @@ def test_lost_lines_and_claimed_lines_make_up_all_lines(spark, awkward_source, t
     claimed = {row["invoice_linesid"] for row in defined_rows(awkward_source, "claims")}
     others = [(row["id"],) for row in defined_rows(awkward_source, "valued_lines") if row["id"] not in claimed]
     assert_same_rows(FolderStore(spark, target).load("lost_lines").select("id"), others)
+
+
+def test_a_large_csv_export_is_gzipped_unless_plain_files_are_asked_for(spark, awkward_source, target, monkeypatch):
+    monkeypatch.setattr("claimloom.plans.refresh.derived.MAX_PLAIN_LINES", 10)
+    folder = Path(target, "claims_csv")
+    plain = rows_of(claims_csv_export(spark, awkward_source, target, compression="none"))
+    plain_bytes = sum(file.stat().st_size for file in folder.glob("*.csv"))
+    assert_same_rows(claims_csv_export(spark, awkward_source, target), plain)
+    assert 0 < sum(file.stat().st_size for file in folder.glob("*.csv.gz")) < plain_bytes / 3
+    assert not list(folder.glob("*.csv"))
