@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.dates import day_of
 from claimloom.functions.text import item
-from claimloom.operators.joins import join_summary
+from claimloom.operators.joins import broadcast_if_small, join_summary
 from claimloom.operators.ordered import with_position
 from claimloom.plans.claims import ClaimInputs
 from claimloom.plans.refresh.derived import preferred_headers
@@ -37,6 +37,9 @@ DIMENSIONS = {
 }
 KEYS = [schema.names[0] for schema in DIMENSIONS.values()]
 
+# What one row of a broadcast dimension takes beside its text.
+_ENTRY_BYTES = 48
+
 
 class MissingDimensionError(RuntimeError):
     """A fact has a provider, member or item that its dimension lacks."""
@@ -47,9 +50,14 @@ def _check_keys(facts: DataFrame) -> None:
         raise MissingDimensionError(f"{FACTS} has rows without a key in every dimension")
 
 
+def _for_joins(dimension: DataFrame) -> DataFrame:
+    size = F.sum(F.octet_length(F.concat_ws("", *dimension.columns[1:])) + _ENTRY_BYTES)
+    return broadcast_if_small(dimension, dimension.agg(size).first()[0] or 0)
+
+
 def _with_key(rows: DataFrame, dimension: DataFrame) -> DataFrame:
     key, value = dimension.columns[:2]
-    return join_summary(rows, dimension.select(key, value), [value], "left", nulls_equal=True)
+    return join_summary(rows, _for_joins(dimension.select(key, value)), [value], "left", nulls_equal=True)
 
 
 @dataclass(frozen=True)
@@ -60,9 +68,9 @@ class StarSchema:
     dataset: Store
 
     def load(self, invoices: DataFrame, lines: DataFrame) -> None:
-        """Add new values to the dimensions, then make the `lines` of these stored `invoices` the facts."""
-        billed = join_summary(invoices, lines.select("invoiceid").distinct(), ["invoiceid"], "left_semi")
-        sources = [billed, billed, lines.join(invoices, "invoiceid", "left_semi")]
+        """Add new values to the dimensions, then make the `lines` of these stored, billed `invoices` the facts."""
+        unknown = _with_key(lines, self._keys("item_dimension").read()).where(F.col("item_key").isNull())
+        sources = [invoices, invoices, unknown.join(invoices, "invoiceid", "left_semi")]
         steps = [partial(self._extend, name, rows) for name, rows in zip(DIMENSIONS, sources)]
         providers, members, items = side_by_side(self.home.spark, steps)
         facts = _with_key(lines, items).join(_with_key(_with_key(invoices, providers), members), "invoiceid")
@@ -71,14 +79,19 @@ class StarSchema:
     def read(self) -> DataFrame:
         """Every fact with the values and details of its dimensions."""
         rows = self.dataset.load(FACTS)
-        for name, key in zip(DIMENSIONS, KEYS):
-            rows = rows.join(self.dataset.load(name), key)
+        # The members are the likeliest to need a shuffle, so they join while the rows are still narrow.
+        for name in ("member_dimension", "item_dimension", "provider_dimension"):
+            rows = rows.join(_for_joins(self.dataset.load(name)), DIMENSIONS[name].names[0])
         return rows.select(*MEASURES, *KEYS, *[name for schema in DIMENSIONS.values() for name in schema.names[1:]])
 
+    def _keys(self, name: str) -> VersionedTable:
+        schema = DIMENSIONS[name]
+        return VersionedTable(self.home.spark, self.home.path(f"dimension_keys/{name}"), schema, [schema.names[1]])
+
     def _extend(self, name: str, rows: DataFrame) -> DataFrame:
         """Give the new values in `rows` the next keys, bring the others' details up to date, and publish all."""
         key, value, *details = DIMENSIONS[name].names
-        table = VersionedTable(self.home.spark, self.home.path(f"dimension_keys/{name}"), DIMENSIONS[name], [value])
+        table = self._keys(name)
         known = table.read()
         changed = materialize(_with_key(rows.select(value, *details).subtract(known.drop(key)), known))
         if not changed.isEmpty():
@@ -90,12 +103,13 @@ class StarSchema:
 
 
 def star_rows(inputs: ClaimInputs, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored invoices that can reach claims, with their provider and member, and all lines with their item."""
+    """The stored invoices that reach claims, with their provider and member, and all lines with their item."""
     headers = join_summary(preferred_headers(inputs), member_profiles(documents), ["member_id"], "left")
     described = ["provider", "mondayapi_name", "member_id", "gender", "payer_code"]
     invoices = headers.withColumnRenamed("invoiceprovider", "provider")
     lines = inputs.line_rows.withColumn("item", item("invoice_linesname"))
-    return materialize(invoices.select("invoiceid", "invoice_date", "service_type", *described)), lines
+    billed = join_summary(invoices, lines.select("invoiceid").distinct(), ["invoiceid"], "left_semi")
+    return materialize(billed.select("invoiceid", "invoice_date", "service_type", *described)), lines
 
 
 def claims_star_schema(

@@ -8,7 +8,7 @@ from claimloom.plans.dashboard import claims_star_schema
 from claimloom.plans.dashboard.star import DIMENSIONS, FACTS, KEYS, MissingDimensionError, StarSchema
 from claimloom.sources.stores import FolderStore
 from tests.awkward import awkward_tables
-from tests.support import assert_as_defined, assert_same_rows, rows_of, write_tables
+from tests.support import assert_as_defined, assert_same_rows, plan_of, rows_of, write_tables
 
 
 def test_keys_survive_reloads_and_every_line_is_a_fact(spark, awkward_source, tmp_path, target):
@@ -40,3 +40,8 @@ def test_facts_are_not_published_without_their_dimension_rows(spark, awkward_sou
 
 def test_no_claims_give_no_facts(spark, empty_source):
     assert claims_star_schema(spark, empty_source).count() == 0
+
+
+def test_facts_are_not_shuffled_for_small_dimensions(spark, configure, awkward_source):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert "hashpartitioning" not in plan_of(claims_star_schema(spark, awkward_source))
