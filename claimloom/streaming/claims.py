@@ -10,12 +10,14 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimloom.operators.keys import KeyFilter
 from claimloom.plans.claims import ClaimInputs, attach_lines, build_claims, claim_headers, with_all_lines
+from claimloom.plans.features.encoding import IDENTIFIERS, LINE_ID
 from claimloom.plans.models.forest import ForestSettings
 from claimloom.plans.models.price import MODEL_FOLDER, SCORE_KEYS, PriceModel, SavedModels
-from claimloom.scratch import materialize
+from claimloom.scratch import materialize, release
 from claimloom.sources.schemas import ID, NUMBER, schema_of
 from claimloom.sources.stores import Location
 from claimloom.streaming.runs import FILES_PER_BATCH, StreamRun
@@ -53,6 +55,22 @@ def stream_claims_enrichment(
     return run.append_batches(inputs.lines, StandingHeaders(inputs).claims_of, build_claims(inputs).schema)
 
 
+def _first_model(claims: DataFrame, settings: ForestSettings) -> PriceModel:
+    """Train on claims that are stored just for that, and so without the identifiers that no model reads."""
+    unread = {name: F.lit(None) for name in IDENTIFIERS if name != LINE_ID}
+    stored = materialize(claims.drop(*unread))
+    try:
+        return PriceModel.train(stored.withColumns(unread), settings)
+    finally:
+        release(stored)
+
+
+def _is_spread(batch: DataFrame) -> bool:
+    """Whether a cached batch has rows for more than half of the cluster's cores."""
+    filled = batch.select(F.spark_partition_id()).distinct().count()
+    return 2 * filled > batch.sparkSession.sparkContext.defaultParallelism
+
+
 def stream_price_scoring(
     spark: SparkSession,
     source: Location,
@@ -70,11 +88,12 @@ def stream_price_scoring(
     inputs, models = ClaimInputs.read(spark, source), SavedModels(spark, run.target.path(MODEL_FOLDER))
     headers = StandingHeaders(inputs)
     if not models.versions():
-        models.save(PriceModel.train(materialize(with_all_lines(inputs, headers.stored)), forest))
+        models.save(_first_model(with_all_lines(inputs, headers.stored), forest))
     model = models.latest()
 
     def score(lines: DataFrame) -> DataFrame:
-        # A batch may be a single file, and walking all trees costs far more than dealing its rows out.
-        return model.score(headers.claims_of(lines).repartition(*SCORE_KEYS))
+        # The rows of a batch of few files are dealt out, lest a few tasks walk all trees for all of them.
+        claims = headers.claims_of(lines)
+        return model.score(claims if _is_spread(lines) else claims.repartition(*SCORE_KEYS))
 
     return run.append_batches(run.read("invoice_lines"), score, _SCORES)

@@ -7,6 +7,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -15,12 +16,22 @@ from claimloom.jobs import JOBS
 from claimloom.plans.claims import read_claims
 from claimloom.plans.models.forest import ForestSettings
 from claimloom.plans.models.price import MODEL_FOLDER, PriceModel, SavedModels
+from claimloom.scratch import release
 from claimloom.sources.schemas import SCHEMAS
 from claimloom.streaming import stream_beneficiaries_load, stream_claims_enrichment, stream_price_scoring
 from claimloom.streaming.change_log import first_deliveries
 from claimloom.streaming.runs import StreamRun
 from tests.awkward import awkward_tables, learnable_tables
-from tests.support import assert_as_defined, assert_same_rows, deliver, frame_of, is_held_out, rows_of, write_tables
+from tests.support import (
+    assert_as_defined,
+    assert_same_rows,
+    deliver,
+    frame_of,
+    is_held_out,
+    plan_of,
+    rows_of,
+    write_tables,
+)
 
 STREAMED_TABLES = {
     "stream_beneficiaries_load": ["beneficiaries"],
@@ -82,6 +93,24 @@ def test_the_model_that_stream_scoring_trains_first_beats_the_mean_price(spark,
     assert ((test.predicted_price - test.price) ** 2).mean() < 0.4 * ((mean_price - test.price) ** 2).mean()
 
 
+@pytest.mark.parametrize("is_one_file", [True, False])
+def test_scoring_deals_out_only_the_claims_of_a_batch_of_few_files(spark, tmp_path, target, monkeypatch, is_one_file):
+    tables, cores = learnable_tables(), spark.sparkContext.defaultParallelism
+    lines, files = tables.pop("invoice_lines"), 1 if is_one_file else cores
+    source = write_tables(tmp_path / "source", invoice_lines=lines[::files], **tables)
+    for number in range(1, files):
+        deliver(source, "invoice_lines", lines[number::files])
+    score = Mock(wraps=PriceModel.score)
+    monkeypatch.setattr(PriceModel, "score", lambda model, claims: score(model, claims))
+    monkeypatch.setattr("claimloom.streaming.claims.release", released := Mock(wraps=release))
+
+    scores = stream_price_scoring(spark, source, target, forest=ForestSettings(trees=2))
+    assert ("REPARTITION_BY_COL" in plan_of(score.call_args.args[1])) == (files < cores)
+    assert len(released.call_args.args[0].columns) == 12
+    claims = read_claims(spark, source)
+    assert_same_rows(scores, rows_of(PriceModel.train(claims, ForestSettings(trees=2)).score(claims)))
+
+
 def test_enrichment_builds_no_headers_while_no_lines_arrive(spark, awkward_source, target, monkeypatch):
     stream_claims_enrichment(spark, awkward_source, target)
     monkeypatch.setattr("claimloom.streaming.claims.materialize", None)
